@@ -34,3 +34,17 @@ def load_clock(events: DataFrame) -> int | None:
 
 def lake_clock(listing: DataFrame) -> int | None:
     return latest_micros(listing, "modification_time")
+
+
+# The same clocks as DuckDB scalar subqueries over the raw tables.
+ALERT_CLOCK_SQL = "(SELECT max(CAST(alert_timestamp AS TIMESTAMP)) FROM fraud_alerts)"
+LOAD_CLOCK_SQL = "(SELECT max(CAST(processing_timestamp AS TIMESTAMP)) FROM payment_events)"
+LAKE_CLOCK_SQL = "(SELECT max(CAST(modification_time AS TIMESTAMP)) FROM lake_files)"
+
+
+def _sales_clock_sql() -> str:
+    from tillguard.operators.cleaning import EVENT_TIME_SQL
+    return f"(SELECT max({EVENT_TIME_SQL}) FROM payment_events)"
+
+
+SALES_CLOCK_SQL = _sales_clock_sql()

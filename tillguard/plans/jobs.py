@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillguard.operators import cleaning, monitoring, quality, risk, sales
+from tillguard.operators import cleaning, feed, monitoring, quality, risk, rules, sales, windows
 from tillguard.plans import clocks
 from tillguard.session import use_utc
 from tillguard.sources import topic
@@ -205,3 +205,99 @@ def alerts_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alerts_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
     return _with_alert_clock(spark, base_dir, monitoring.alerts_by_device, needs_clean=True)
+
+
+# Rule alerts
+
+def high_amount_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.high_amount_alerts(_clean(spark, base_dir))
+
+
+def repeat_buyer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.repeat_buyer(_events(spark, base_dir)).select(
+        "transaction_id", "user_id", "transaction_timestamp", "repeat_buyer")
+
+
+def rule_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.rule_score(_events(spark, base_dir))
+
+
+def fraud_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.fraud_rate(rules.rule_score(_events(spark, base_dir)))
+
+
+def rapid_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.rapid_bursts(cleaning.history_rows(_events(spark, base_dir)))
+
+
+def combined_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.combined_alerts(_events(spark, base_dir))
+
+
+# Live feed
+
+def recent_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    return feed.recent_feed(events, clocks.sales_clock(events))
+
+
+def processing_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    as_of = clocks.sales_clock(events)
+    return feed.processing_rate(feed.recent_feed(events, as_of), as_of)
+
+
+def running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.running_totals(_events(spark, base_dir))
+
+
+# Window analytics
+
+def live_category_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return windows.live_category_metrics(windows.window_rows(_events(spark, base_dir)))
+
+
+def live_category_metrics_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return windows.live_category_metrics(windows.window_rows(_events(spark, base_dir)), approximate=True)
+
+
+def _flagged(events: DataFrame) -> DataFrame:
+    return windows.flag_fraud(windows.window_rows(events), events)
+
+
+def window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return windows.window_summary(_flagged(_events(spark, base_dir)))
+
+
+def window_distributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return windows.window_distributions(windows.window_rows(_events(spark, base_dir)))
+
+
+def window_top_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    return windows.window_top_categories(windows.window_rows(_events(spark, base_dir)))
+
+
+def window_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return windows.window_top_products(windows.window_rows(_events(spark, base_dir)))
+
+
+def window_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    rows = windows.window_rows(events)
+    return windows.window_kpis(
+        windows.window_summary(windows.flag_fraud(rows, events)),
+        windows.window_top_categories(rows), windows.window_top_products(rows))
+
+
+def anchored_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return windows.anchored_windows(windows.window_rows(_events(spark, base_dir)))
+
+
+def open_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    return windows.open_window_metrics(_flagged(events), clocks.sales_clock(events))
+
+
+def historical_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    return windows.historical_summary(_flagged(events), clocks.sales_clock(events))
