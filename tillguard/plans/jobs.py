@@ -8,10 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillguard.operators import cleaning, feed, monitoring, quality, risk, rules, sales, windows
-from tillguard.plans import clocks
-from tillguard.session import use_utc
-from tillguard.sources import topic
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from tillguard.operators import (
+    cleaning,
+    feed,
+    health,
+    monitoring,
+    quality,
+    risk,
+    rules,
+    sales,
+    storage,
+    windows,
+)
+from tillguard.plans import clocks, etl, reports, warehouse
+from tillguard.session import run_dir, use_utc
+from tillguard.sources import lake, result_files, topic
 from tillguard.sources.tables import read_table
 
 
@@ -301,3 +316,196 @@ def open_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def historical_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     events = _events(spark, base_dir)
     return windows.historical_summary(_flagged(events), clocks.sales_clock(events))
+
+
+# Lake, topic and result files
+
+def _files(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, base_dir, "result_files")
+
+
+def _listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, base_dir, "lake_files")
+
+
+def _date_of(micros: int) -> dt.date:
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).date()
+
+
+def _stamp(micros: int) -> str:
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).strftime("%Y%m%dT%H%M%S")
+
+
+def read_lake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last seven processing days of the lake, pruned by partition."""
+    events = _events(spark, base_dir)
+    last = _date_of(clocks.load_clock(events))
+    return lake.read_lake(events, last - dt.timedelta(days=6), last).select(
+        "transaction_id", "user_id", "amount", "timestamp", "kafka_timestamp",
+        "processing_timestamp", "year", "month", "day", "hour")
+
+
+def read_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    files = _files(spark, base_dir)
+    result_files.unparsable_files(files).write.mode("overwrite").json(
+        run_dir(spark, "unparsable-result-files"))
+    return result_files.read_json_records(files)
+
+
+def publish_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = run_dir(spark, "sales-topic")
+    topic.publish_transactions(_events(spark, base_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def publish_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = run_dir(spark, "alert-topic")
+    alerts = rules.combined_alerts(_events(spark, base_dir))
+    topic.encode_alerts(alerts).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def write_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = run_dir(spark, "clean-by-hour")
+    clean = _clean(spark, base_dir).select("transaction_id", "user_id", "amount", "transaction_timestamp")
+    lake.write_partitioned(clean, out)
+    schema = ("transaction_id string, user_id string, amount decimal(10,2), "
+              "transaction_timestamp timestamp, year int, month int, day int, hour int")
+    return spark.read.schema(schema).parquet(out)
+
+
+def conform_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    return warehouse.conform_transactions(events, clocks.load_clock(events))
+
+
+def conform_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return result_files.conform_alerts(_files(spark, base_dir))
+
+
+def conform_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return result_files.conform_windows(_files(spark, base_dir))
+
+
+def apply_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    as_of = clocks.load_clock(events)
+    return warehouse.apply_retention(
+        spark, warehouse.conform_transactions(events, as_of), _alerts(spark, base_dir), as_of,
+        run_dir(spark, "retention"))
+
+
+def expired_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    listing = _listing(spark, base_dir)
+    manifest = storage.expired_files(listing, clocks.lake_clock(listing))
+    out = run_dir(spark, "expired-files")
+    manifest.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def run_etl(spark: SparkSession, base_dir: str) -> DataFrame:
+    return etl.run_etl(spark, _events(spark, base_dir), run_dir(spark, "etl"))
+
+
+def load_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the day of the latest processing time."""
+    events = _events(spark, base_dir)
+    as_of = clocks.load_clock(events)
+    return warehouse.load_day(spark, events, _files(spark, base_dir), _date_of(as_of), as_of,
+                              run_dir(spark, "warehouse"))
+
+
+# Pipeline health
+
+def throughput(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    return health.throughput(events, _alerts(spark, base_dir), clocks.load_clock(events))
+
+
+def lake_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return storage.lake_inventory(_listing(spark, base_dir))
+
+
+def lake_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    listing = _listing(spark, base_dir)
+    return storage.lake_health(listing, clocks.lake_clock(listing))
+
+
+def health_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return health.health_alerts(read_table(spark, base_dir, "health_checks"))
+
+
+def system_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status per component as of the latest load time; alerts and the status
+    document are written alongside."""
+    events = _events(spark, base_dir)
+    as_of = clocks.load_clock(events)
+    checks = read_table(spark, base_dir, "health_checks")
+    listing = _listing(spark, base_dir)
+    status = health.system_health(
+        health.throughput(events, _alerts(spark, base_dir), as_of),
+        storage.lake_health(listing, as_of), checks, as_of)
+    out = run_dir(spark, "system-health")
+    health.health_alerts(checks).write.mode("overwrite").parquet(f"{out}/alerts")
+    reports.write_document(reports.nested(status, ["component"], "components"),
+                           f"{out}/status_{_stamp(as_of)}")
+    return status
+
+
+def _window_records(files: DataFrame) -> DataFrame:
+    return result_files.records(files).where(F.col("zone") == "analytics")
+
+
+def load_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    return health.load_activity(events, _alerts(spark, base_dir),
+                                _window_records(_files(spark, base_dir)), clocks.load_clock(events))
+
+
+def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return health.table_counts(_events(spark, base_dir), _alerts(spark, base_dir),
+                               _window_records(_files(spark, base_dir)), _listing(spark, base_dir))
+
+
+# Reports
+
+def fraud_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    alerts = _alerts(spark, base_dir)
+    as_of = clocks.alert_clock(alerts)
+    report = reports.fraud_report(alerts, _clean(spark, base_dir), as_of)
+    reports.write_document(report, f"{run_dir(spark, 'fraud-report')}/fraud_report_{_stamp(as_of)}")
+    return report
+
+
+def fraud_pattern_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    alerts = _alerts(spark, base_dir)
+    as_of = clocks.alert_clock(alerts)
+    report = reports.fraud_pattern_report(alerts, as_of)
+    reports.write_document(report, f"{run_dir(spark, 'fraud-patterns')}/fraud_patterns_{_stamp(as_of)}")
+    return report
+
+
+def fraud_monitoring_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status row; the pattern report and, when escalating, the notice are written."""
+    alerts = _alerts(spark, base_dir)
+    as_of = clocks.alert_clock(alerts)
+    clean = _clean(spark, base_dir)
+    status = reports.fraud_monitoring_run(alerts, clean, as_of)
+    out = run_dir(spark, "fraud-monitoring")
+    reports.write_document(reports.fraud_pattern_report(alerts, as_of), f"{out}/fraud_patterns_{_stamp(as_of)}")
+    notice = monitoring.critical_escalation(alerts, as_of).where(F.col("escalate"))
+    notice.write.mode("overwrite").json(f"{out}/escalation_{_stamp(as_of)}")
+    return status
+
+
+def analytics_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    as_of = clocks.sales_clock(events)
+    rows = windows.window_rows(events)
+    export = reports.analytics_export(windows.flag_fraud(rows, events), rows, as_of)
+    export.select(F.to_json(F.struct(*export.columns)).alias("value")).write.mode("overwrite").text(
+        f"{run_dir(spark, 'analytics-export')}/analytics_{_stamp(as_of)}")
+    return export

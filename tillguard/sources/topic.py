@@ -210,3 +210,91 @@ def decode_messages(messages: DataFrame, schema: T.StructType) -> DataFrame:
         F.col("key").cast("string").alias("key"),
         F.from_json(F.col("value").cast("string"), schema).alias("v"),
     ).select("key", "v.*")
+
+
+ALERT_MESSAGE_FIELDS = ["transaction_id", "user_id", "amount", "fraud_reason", "fraud_score",
+                        "alert_level", "alert_timestamp"]
+_ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def encode_alerts(alerts: DataFrame) -> DataFrame:
+    """Alerts as alert-topic messages keyed by transaction id; times as ISO-8601 UTC text."""
+    body = F.struct(*[F.col(c) for c in ALERT_MESSAGE_FIELDS])
+    return alerts.select(
+        F.col("transaction_id").cast("binary").alias("key"),
+        F.to_json(body, {"timestampFormat": _ISO_UTC}).cast("binary").alias("value"),
+    )
+
+
+# DuckDB statements over ``topic_messages`` using its JSON functions.
+_NUM_SQL = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+_MSG_SQL = """(SELECT topic, partition, "offset", decode(key) AS kafka_key,
+         CAST("timestamp" AS TIMESTAMP) AS kafka_timestamp,
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+  FROM topic_messages)"""
+
+
+def _str_sql(path: str) -> str:
+    return f"(CASE WHEN json_type(j, '{path}') = 'VARCHAR' THEN j->>'{path}' END)"
+
+
+def _num_sql(path: str) -> str:
+    return f"(CASE WHEN json_type(j, '{path}') IN {_NUM_SQL} THEN CAST(j->>'{path}' AS DOUBLE) END)"
+
+
+def _event_time_sql(text: str) -> str:
+    from tillguard.operators.cleaning import EVENT_TIME_SQL
+    return "(" + EVENT_TIME_SQL.replace('"timestamp"', text) + ")"
+
+
+def _loc_sql(sub: str, number: bool = False) -> str:
+    inner = _num_sql(f"$.location.{sub}") if number else _str_sql(f"$.location.{sub}")
+    return f"(CASE WHEN json_type(j, '$.location') = 'OBJECT' THEN {inner} END)"
+
+
+PARSE_TRANSACTIONS_SQL = f"""
+SELECT topic, partition, "offset", kafka_key, kafka_timestamp,
+       {", ".join(f"{_str_sql('$.' + n)} AS {n}" for n in ("transaction_id", "user_id", "user_email", "product_id",
+                                                          "product_name", "product_category"))},
+       {_num_sql('$.amount')} AS amount,
+       {", ".join(f"{_str_sql('$.' + n)} AS {n}" for n in ("currency", "payment_method", "status"))},
+       {_str_sql('$.timestamp')} AS event_text,
+       {_event_time_sql(_str_sql('$.timestamp'))} AS event_time,
+       {_loc_sql('country')} AS country, {_loc_sql('latitude', True)} AS latitude,
+       {_loc_sql('longitude', True)} AS longitude,
+       {", ".join(f"{_str_sql('$.' + n)} AS {n}" for n in ("device_type", "browser", "ip_address"))}
+FROM {_MSG_SQL}
+"""
+
+
+def _missing_sql(name: str) -> str:
+    p = f"$.{name}"
+    return (f"(json_type(j, '{p}') IS NULL OR json_type(j, '{p}') = 'NULL' "
+            f"OR (json_type(j, '{p}') = 'VARCHAR' AND j->>'{p}' = '') "
+            f"OR (json_type(j, '{p}') IN {_NUM_SQL} AND CAST(j->>'{p}' AS DOUBLE) = 0))")
+
+
+VALIDATE_ROWS_SQL = f"""
+WITH m AS {_MSG_SQL},
+v AS (SELECT topic, partition, "offset", list_filter([
+  {", ".join(f"CASE WHEN {_missing_sql(n)} THEN 'Missing {n}' END" for n in ("transaction_id", "user_id", "amount", "timestamp"))},
+  CASE WHEN json_type(j, '$.amount') IS NOT NULL AND json_type(j, '$.amount') <> 'NULL' THEN
+    CASE WHEN NOT (json_type(j, '$.amount') IN {_NUM_SQL}
+                   OR (json_type(j, '$.amount') = 'VARCHAR' AND regexp_matches(j->>'$.amount', '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)$')))
+         THEN 'Invalid amount type'
+         WHEN TRY_CAST(j->>'$.amount' AS DOUBLE) <= 0 THEN 'Invalid amount value' END END,
+  CASE WHEN json_type(j, '$.timestamp') IS NOT NULL AND json_type(j, '$.timestamp') <> 'NULL'
+            AND NOT (json_type(j, '$.timestamp') = 'VARCHAR' AND j->>'$.timestamp' = '')
+            AND NOT (json_type(j, '$.timestamp') = 'VARCHAR'
+                     AND regexp_matches(j->>'$.timestamp', '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?$'))
+       THEN 'Invalid timestamp format' END], lambda x: x IS NOT NULL) AS issues
+  FROM m)
+SELECT *, len(issues) = 0 AS is_valid FROM v
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT count(*) AS total_records, count(*) FILTER (WHERE is_valid) AS valid_records,
+       count(*) FILTER (WHERE NOT is_valid) AS invalid_records,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE is_valid) / count(*) ELSE 0.0 END AS valid_percent
+FROM ({VALIDATE_ROWS_SQL})
+"""
