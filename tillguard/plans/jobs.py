@@ -27,7 +27,9 @@ from tillguard.operators import (
 from tillguard.plans import clocks, etl, reports, warehouse
 from tillguard.session import run_dir, use_utc
 from tillguard.sources import lake, result_files, topic
-from tillguard.sources.tables import read_table
+from tillguard.sources.tables import read_table, table_path
+from tillguard.streaming import jobs as streams
+from tillguard.streaming import totals as stream_totals
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,7 +265,14 @@ def processing_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed.running_totals(_events(spark, base_dir))
+    """Rule-scored transactions are staged as a table and streamed through the
+    complete-mode totals aggregate with a checkpoint; returns the final totals."""
+    root = run_dir(spark, "running-totals")
+    staged = feed.scored_for_totals(_events(spark, base_dir)).select(
+        "transaction_id", "product_category", "payment_method", "country", "amount", "is_fraud")
+    staged.write.parquet(f"{root}/scored")
+    stream_totals.run_running_totals(spark, f"{root}/scored", f"{root}/totals", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/totals")
 
 
 # Window analytics
@@ -509,3 +518,41 @@ def analytics_export(spark: SparkSession, base_dir: str) -> DataFrame:
     export.select(F.to_json(F.struct(*export.columns)).alias("value")).write.mode("overwrite").text(
         f"{run_dir(spark, 'analytics-export')}/analytics_{_stamp(as_of)}")
     return export
+
+
+# Streams over the sales topic (files of broker records), run to the end of the input
+
+def _topic_path(base_dir: str) -> str:
+    return table_path(base_dir, "topic_messages")
+
+
+def stream_fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    paths = streams.StreamPaths(run_dir(spark, "stream-alerts"))
+    queries = streams.start_alerts(streams.read_topic_stream(spark, _topic_path(base_dir)), paths)
+    streams.await_all(spark, queries)
+    return streams.final_alerts(spark, paths)
+
+
+def stream_live_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    paths = streams.StreamPaths(run_dir(spark, "stream-metrics"))
+    q = streams.start_live_metrics(streams.read_topic_stream(spark, _topic_path(base_dir)), paths)
+    streams.await_all(spark, [q])
+    return streams.final_live_metrics(spark, paths)
+
+
+def stream_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    paths = streams.StreamPaths(run_dir(spark, "stream-archive"))
+    q = streams.start_archive(streams.read_topic_stream(spark, _topic_path(base_dir)), paths)
+    streams.await_all(spark, [q])
+    return streams.read_archive(spark, paths).select(
+        "topic", "partition", "offset", "transaction_id", "amount", "kafka_key", "kafka_timestamp",
+        "year", "month", "day", "hour")
+
+
+def run_streaming(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    paths = streams.StreamPaths(run_dir(spark, "streaming"))
+    return streams.run_streaming(spark, _topic_path(base_dir), paths)

@@ -217,13 +217,20 @@ ALERT_MESSAGE_FIELDS = ["transaction_id", "user_id", "amount", "fraud_reason", "
 _ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def encode_alerts(alerts: DataFrame) -> DataFrame:
-    """Alerts as alert-topic messages keyed by transaction id; times as ISO-8601 UTC text."""
+def message_columns(alerts: DataFrame) -> dict:
+    """``key`` and ``value`` of an alert's message: transaction id, and the alert as
+    JSON with its time as ISO-8601 UTC text."""
     body = F.struct(*[F.col(c) for c in ALERT_MESSAGE_FIELDS])
-    return alerts.select(
-        F.col("transaction_id").cast("binary").alias("key"),
-        F.to_json(body, {"timestampFormat": _ISO_UTC}).cast("binary").alias("value"),
-    )
+    return {
+        "key": F.col("transaction_id").cast("binary"),
+        "value": F.to_json(body, {"timestampFormat": _ISO_UTC}).cast("binary"),
+    }
+
+
+def encode_alerts(alerts: DataFrame) -> DataFrame:
+    """Alerts as alert-topic messages keyed by transaction id."""
+    cols = message_columns(alerts)
+    return alerts.select(cols["key"].alias("key"), cols["value"].alias("value"))
 
 
 # DuckDB statements over ``topic_messages`` using its JSON functions.
