@@ -223,3 +223,21 @@ SELECT count(*) AS total_transactions, count(*) FILTER (WHERE is_fraud) AS fraud
        CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE is_fraud) / count(*) ELSE 0.0 END AS fraud_rate_percent
 FROM ({RULE_SCORE_SQL})
 """
+
+
+def topic_rule_alerts(messages: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """Batch form of the streaming rule alerts over broker records.
+
+    Messages are parsed; rows need an id (non-empty), a user and an event
+    time; a redelivered transaction id counts once (its first delivery).
+    """
+    from tillguard.sources.topic import parse_transactions
+
+    parsed = parse_transactions(messages).where(
+        F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
+        & F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    first = Window.partitionBy("transaction_id").orderBy("kafka_timestamp", "partition", "offset")
+    rows = parsed.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).select(
+        "transaction_id", "user_id", "amount", F.col("event_time").alias("transaction_timestamp"))
+    return high_amount_alerts(rows, cfg).unionByName(
+        burst_alerts(rapid_bursts(rows, cfg.burst_window, cfg)))

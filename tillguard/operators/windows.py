@@ -413,3 +413,24 @@ SELECT make_timestamp(a.start) AS window_start, make_timestamp(b.start) AS windo
        CAST(a.total AS DECIMAL(20,2)) AS total_sales
 FROM w a JOIN w b ON b.win = a.win + 1
 """
+
+
+def topic_live_metrics(messages: DataFrame, cfg: WindowConfig = WindowConfig()) -> DataFrame:
+    """Batch form of the streaming live metrics over broker records (every
+    message with an event time and an amount counts, repeats included)."""
+    from tillguard.sources.topic import parse_transactions
+
+    rows = parse_transactions(messages).where(
+        F.col("event_time").isNotNull() & F.col("amount").isNotNull())
+    agg = rows.groupBy(
+        "product_category", F.window("event_time", cfg.live_window, cfg.live_slide).alias("w")
+    ).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("amount").alias("total_sales"), F.avg("amount").alias("avg_amount"),
+        F.max("amount").alias("max_amount"), F.min("amount").alias("min_amount"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.count_distinct("product_id").alias("unique_products"),
+    )
+    return agg.select("product_category", F.col("w.start").alias("window_start"),
+                      F.col("w.end").alias("window_end"), "transaction_count", "total_sales",
+                      "avg_amount", "max_amount", "min_amount", "unique_users", "unique_products")
