@@ -2,8 +2,10 @@
 
 Each sink has its own checkpoint. Update-mode aggregates go to a changelog
 (one folder per micro-batch) whose final state is the last row per key.
-Watermarks bound state; ``lateness`` is how late an event may arrive and
-still be counted (the default keeps several days of state).
+
+``lateness`` bounds state with an event-time watermark: events later than
+that are dropped. The default (None) counts every event however late, which
+keeps dedup keys and window aggregates in the state store indefinitely.
 """
 
 from __future__ import annotations
@@ -58,12 +60,17 @@ def scorable(messages: DataFrame) -> DataFrame:
     )
 
 
+def _late(rows: DataFrame, lateness: str | None) -> DataFrame:
+    return rows if lateness is None else rows.withWatermark("event_time", lateness)
+
+
 def start_alerts(messages: DataFrame, paths: StreamPaths, cfg: RuleConfig = RuleConfig(),
-                 lateness: str = "7 days", trigger_once: bool = True) -> list[StreamingQuery]:
-    """High-amount alerts (stateless, published as keyed JSON messages) and
-    burst windows (update-mode changelog)."""
-    rows = scorable(messages).withWatermark("event_time", lateness) \
-        .dropDuplicatesWithinWatermark(["transaction_id"])
+                 lateness: str | None = None, trigger_once: bool = True) -> list[StreamingQuery]:
+    """High-amount alerts (published as keyed JSON messages) and burst
+    windows (update-mode changelog); a redelivered transaction counts once."""
+    rows = _late(scorable(messages), lateness)
+    rows = rows.dropDuplicates(["transaction_id"]) if lateness is None \
+        else rows.dropDuplicatesWithinWatermark(["transaction_id"])
     t = cfg.high_amount
     score = F.when(F.col("amount") > 2 * t, F.lit(0.9)).otherwise(F.lit(0.7))
     high = rows.where(F.col("amount") > t).select(
@@ -101,11 +108,10 @@ def final_alerts(spark: SparkSession, paths: StreamPaths, cfg: RuleConfig = Rule
 
 
 def start_live_metrics(messages: DataFrame, paths: StreamPaths, cfg: WindowConfig = WindowConfig(),
-                       lateness: str = "7 days", trigger_once: bool = True) -> StreamingQuery:
+                       lateness: str | None = None, trigger_once: bool = True) -> StreamingQuery:
     """Per category and sliding window, in update mode; distinct counts as set sizes."""
-    rows = parse_transactions(messages).where(
-        F.col("event_time").isNotNull() & F.col("amount").isNotNull()
-    ).withWatermark("event_time", lateness)
+    rows = _late(parse_transactions(messages).where(
+        F.col("event_time").isNotNull() & F.col("amount").isNotNull()), lateness)
     agg = rows.groupBy(
         "product_category", F.window("event_time", cfg.live_window, cfg.live_slide).alias("w")
     ).agg(
