@@ -72,9 +72,12 @@ def typed_double(obj: Column, path: str) -> Column:
     return F.when(_is_number(json_type(obj, path)), F.try_variant_get(obj, path, "double"))
 
 
-def decode_wire(value: Column) -> Column:
-    """Struct of the 18 wire fields; a missing, null or wrongly typed field is null."""
-    obj = message_object(value)
+def decode_wire(value: Column, parsed: bool = False) -> Column:
+    """Struct of the 18 wire fields; a missing, null or wrongly typed field is null.
+
+    ``value`` is the raw message, or with ``parsed`` its VARIANT object.
+    """
+    obj = value if parsed else message_object(value)
     parts = []
     for field in WIRE_SCHEMA.fields:
         path = f"$.{field.name}"
@@ -93,13 +96,18 @@ def decode_wire(value: Column) -> Column:
     return F.struct(*parts)
 
 
+def _with_object(messages: DataFrame) -> DataFrame:
+    """Adds ``_obj``: the value parsed once into a VARIANT object."""
+    return messages.withColumn("_obj", message_object(F.col("value")))
+
+
 def parse_transactions(messages: DataFrame) -> DataFrame:
     """One typed row per broker record; malformed messages keep null fields."""
-    wire = messages.select(
+    wire = _with_object(messages).select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("kafka_key"),
         F.col("timestamp").alias("kafka_timestamp"),
-        decode_wire(F.col("value")).alias("w"),
+        decode_wire(F.col("_obj"), parsed=True).alias("w"),
     )
     return wire.select(
         "topic", "partition", "offset", "kafka_key", "kafka_timestamp",
@@ -117,11 +125,11 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
 
 def wire_events(messages: DataFrame, processing_time: Column | None = None) -> DataFrame:
     """Broker records in the lake's event layout: the 18 wire fields, key and times."""
-    decoded = messages.select(
+    decoded = _with_object(messages).select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("kafka_key"),
         F.col("timestamp").alias("kafka_timestamp"),
-        decode_wire(F.col("value")).alias("w"),
+        decode_wire(F.col("_obj"), parsed=True).alias("w"),
     )
     stamp = processing_time if processing_time is not None else F.col("kafka_timestamp")
     return decoded.select(
@@ -130,11 +138,21 @@ def wire_events(messages: DataFrame, processing_time: Column | None = None) -> D
     )
 
 
-def _missing(obj: Column, name: str) -> Column:
+_CHECKED = ("transaction_id", "user_id", "amount", "timestamp")
+
+
+def _field_facts(obj: Column, name: str) -> list:
+    """Type name, text and number of one field, as separate columns."""
     path = f"$.{name}"
-    kind = json_type(obj, path)
-    text = F.try_variant_get(obj, path, "string")
-    number = F.try_variant_get(obj, path, "double")
+    return [
+        json_type(obj, path).alias(f"{name}__kind"),
+        F.try_variant_get(obj, path, "string").alias(f"{name}__text"),
+        F.try_variant_get(obj, path, "double").alias(f"{name}__num"),
+    ]
+
+
+def _missing(name: str) -> Column:
+    kind, text, number = F.col(f"{name}__kind"), F.col(f"{name}__text"), F.col(f"{name}__num")
     return (
         kind.isNull() | (kind == "VOID")
         | ((kind == "STRING") & (text == ""))
@@ -142,23 +160,15 @@ def _missing(obj: Column, name: str) -> Column:
     )
 
 
-def validation_issues(value: Column) -> Column:
-    """Ordered list of a message's validation issues (empty when clean)."""
-    obj = message_object(value)
-    issues = [
-        F.when(F.coalesce(_missing(obj, f), F.lit(True)), F.lit(f"Missing {f}"))
-        for f in ("transaction_id", "user_id", "amount", "timestamp")
-    ]
-    a_kind = json_type(obj, "$.amount")
-    a_text = F.try_variant_get(obj, "$.amount", "string")
+def _issues() -> Column:
+    issues = [F.when(F.coalesce(_missing(f), F.lit(True)), F.lit(f"Missing {f}")) for f in _CHECKED]
+    a_kind, a_text, a_num = F.col("amount__kind"), F.col("amount__text"), F.col("amount__num")
     a_present = a_kind.isNotNull() & (a_kind != "VOID")
     a_numeric = _is_number(a_kind) | ((a_kind == "STRING") & a_text.rlike(DECIMAL_TEXT))
-    a_value = F.when(_is_number(a_kind), F.try_variant_get(obj, "$.amount", "double")) \
-        .otherwise(a_text.try_cast("double"))
+    a_value = F.when(_is_number(a_kind), a_num).otherwise(a_text.try_cast("double"))
     issues.append(F.when(a_present & ~a_numeric, F.lit("Invalid amount type"))
                   .when(a_present & (a_value <= 0), F.lit("Invalid amount value")))
-    t_kind = json_type(obj, "$.timestamp")
-    t_text = F.try_variant_get(obj, "$.timestamp", "string")
+    t_kind, t_text = F.col("timestamp__kind"), F.col("timestamp__text")
     t_present = t_kind.isNotNull() & (t_kind != "VOID") & ~((t_kind == "STRING") & (t_text == ""))
     t_ok = (t_kind == "STRING") & t_text.rlike(TIMESTAMP_FORM)
     issues.append(F.when(t_present & ~t_ok, F.lit("Invalid timestamp format")))
@@ -166,12 +176,15 @@ def validation_issues(value: Column) -> Column:
 
 
 def validate_rows(messages: DataFrame) -> DataFrame:
-    """Validation issues of every broker record."""
-    return (
-        messages.select("topic", "partition", "offset",
-                        validation_issues(F.col("value")).alias("issues"))
-        .withColumn("is_valid", F.size("issues") == 0)
-    )
+    """Validation issues of every broker record.
+
+    The message is parsed once, each checked field's type, text and number
+    are extracted once, and the issue list is built from those columns.
+    """
+    keys = ["topic", "partition", "offset"]
+    parsed = messages.select(*keys, message_object(F.col("value")).alias("obj"))
+    facts = parsed.select(*keys, *[c for f in _CHECKED for c in _field_facts(F.col("obj"), f)])
+    return facts.select(*keys, _issues().alias("issues")).withColumn("is_valid", F.size("issues") == 0)
 
 
 def validation_summary(messages: DataFrame) -> DataFrame:
