@@ -58,6 +58,15 @@ def clean_transactions(events: DataFrame) -> DataFrame:
     return clean_events(events).select(*CLEAN_COLUMNS)
 
 
+# Copies delivered at the same instant are told apart by their content, in
+# this order, so that the surviving copy is the same on every run.
+ARRIVAL_TIE_BREAK = (
+    "user_id", "transaction_timestamp", "amount", "product_id", "product_name", "product_category",
+    "payment_method", "status", "device_type", "browser", "country", "state", "latitude",
+    "longitude", "user_email", "session_id",
+)
+
+
 def first_arrivals(clean: DataFrame, required: Iterable[str] = ()) -> DataFrame:
     """One row per non-empty ``transaction_id``: its earliest delivery.
 
@@ -71,6 +80,7 @@ def first_arrivals(clean: DataFrame, required: Iterable[str] = ()) -> DataFrame:
     order = Window.partitionBy("transaction_id").orderBy(
         F.col("processing_timestamp").asc_nulls_last(),
         F.col("kafka_timestamp").asc_nulls_last(),
+        *[F.col(c).asc_nulls_first() for c in ARRIVAL_TIE_BREAK],
     )
     return (
         clean.where(cond)
@@ -115,12 +125,15 @@ SELECT {", ".join(CLEAN_COLUMNS)} FROM ({CLEAN_EVENTS_SQL})
 """
 
 
+_TIE_SQL = ", ".join(f"{c} NULLS FIRST" for c in ARRIVAL_TIE_BREAK)
+
+
 def first_arrivals_sql(required: Iterable[str] = ()) -> str:
     cond = " AND ".join(["transaction_id <> ''"] + [f"{c} IS NOT NULL" for c in required])
     return f"""
 SELECT * FROM ({CLEAN_EVENTS_SQL}) WHERE {cond}
 QUALIFY row_number() OVER (PARTITION BY transaction_id
-                           ORDER BY processing_timestamp, kafka_timestamp) = 1
+                           ORDER BY processing_timestamp, kafka_timestamp, {_TIE_SQL}) = 1
 """
 
 

@@ -346,7 +346,7 @@ WHERE rank <= 5
 
 WINDOW_TOP_PRODUCTS_SQL = f"""
 WITH g AS (SELECT ws AS window_start, coalesce(product_id, '') AS product_id,
-                  arg_min(product_name, (transaction_timestamp, transaction_id)) AS product_name,
+                  arg_min_null(product_name, (transaction_timestamp, transaction_id)) AS product_name,
                   CAST(sum(amount) AS DECIMAL(20,2)) AS sales, count(*) AS count FROM {_FLAGGED} GROUP BY 1, 2)
 SELECT window_start, CAST(rank AS INTEGER) AS rank, product_id, product_name, sales, count FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY sales DESC, product_id) AS rank FROM g)
