@@ -187,7 +187,12 @@ RISK_COLUMNS = [
 
 def risk_scores(events: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     """Score, level, reason and context of every history row of the lake events."""
-    feats = history_features(history_rows(events), cfg)
+    return score_history(history_rows(events), cfg)
+
+
+def score_history(rows: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
+    """Score rows that already are one per transaction with user and time."""
+    feats = history_features(rows, cfg)
     points = [
         F.col("_amount_pts"), F.col("_velocity_pts"), F.col("_geo_pts"), F.col("_device_pts"),
         pattern_points(F.col("payment_method"), F.col("product_category"), F.col("amount")),
@@ -310,3 +315,21 @@ FROM t
 """
 
 RISK_ALERTS_SQL = f"SELECT * FROM ({RISK_SCORES_SQL}) WHERE fraud_score >= 0.4"
+
+
+def topic_history_rows(messages: DataFrame) -> DataFrame:
+    """History rows from broker records: parsed, amount in cents above zero,
+    id, user and event time present, first delivery per transaction id."""
+    from tillguard.functions import to_cents
+    from tillguard.sources.topic import parse_transactions
+
+    parsed = parse_transactions(messages).withColumn("amount", to_cents(F.col("amount")))
+    rows = parsed.where(
+        F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
+        & F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & (F.col("amount") > 0))
+    first = Window.partitionBy("transaction_id").orderBy("kafka_timestamp", "partition", "offset")
+    return rows.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).select(
+        "transaction_id", "user_id", "amount", F.col("event_time").alias("transaction_timestamp"),
+        "latitude", "longitude", "device_type", "browser", "payment_method", "product_category",
+        "product_id", "product_name",
+    )

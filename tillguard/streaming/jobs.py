@@ -176,3 +176,36 @@ def run_streaming(spark: SparkSession, topic_path: str, paths: StreamPaths,
     if trigger_once:
         await_all(spark, queries)
     return final_alerts(spark, paths)
+
+
+RISK_ALERT_COLUMNS = ["transaction_id", "user_id", "fraud_score", "alert_level", "fraud_reason",
+                      "transaction_timestamp"]
+
+
+def start_risk_scores(messages: DataFrame, paths: StreamPaths, retained: int = 250,
+                      trigger_once: bool = True) -> StreamingQuery:
+    """Per-user stateful scoring; each micro-batch appends its (re)scores to a
+    changelog and publishes the alerts among them as keyed JSON messages."""
+    from tillguard.streaming.risk_state import score_stream
+
+    scores = score_stream(parse_transactions(messages), retained=retained)
+    log = changelog_writer(paths.sink("risk_scores"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log(batch, batch_id)
+        alerts = batch.where(F.col("fraud_score") >= 0.4)
+        alerts.select(
+            F.col("transaction_id").cast("binary").alias("key"),
+            F.to_json(F.struct(*RISK_ALERT_COLUMNS),
+                      {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).cast("binary").alias("value"),
+        ).write.mode("overwrite").parquet(f"{paths.sink('risk_alert_messages')}/batch={batch_id}")
+
+    return _start(scores, "risk_scores", paths, "append", trigger_once, foreach=write)
+
+
+def final_risk_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return latest_per_key(spark, paths.sink("risk_scores"), ["transaction_id"])
+
+
+def final_risk_alerts(spark: SparkSession, paths: StreamPaths, threshold: float = 0.4) -> DataFrame:
+    return final_risk_scores(spark, paths).where(F.col("fraud_score") >= threshold).select(*RISK_ALERT_COLUMNS)
