@@ -42,3 +42,25 @@ def test_alerts_and_metrics_survive_restart(spark, sf001):
     archive = streams.read_archive(spark, paths)
     assert archive.count() == topic.count()
     assert archive.select("topic", "partition", "offset").distinct().count() == topic.count()
+
+
+def test_stream_risk_and_windows_equal_batch_with_late_events(spark, sf001):
+    from tillguard.operators import risk
+    from tillguard.sources.topic import parse_transactions
+    from tillguard.streaming import window_stream
+
+    root = tempfile.mkdtemp(prefix="stream-risk-test-")
+    landing = os.path.join(root, "landing")
+    paths = streams.StreamPaths(os.path.join(root, "sinks"))
+    pieces, topic = _split_topic(spark, sf001, landing)
+    # Pieces interleave in event time, so later pieces bring events older than scored ones.
+    for n, piece in enumerate(pieces):
+        piece.write.parquet(os.path.join(landing, f"piece={n}"))
+        queries = window_stream.start_window_summaries(spark, read_topic_stream(spark, landing), paths)
+        streams.await_all(spark, queries)
+    scores = risk.score_history(risk.topic_history_rows(topic))
+    got = streams.final_risk_scores(spark, paths).select(*scores.columns)
+    assert got.exceptAll(scores).count() == 0 and scores.exceptAll(got).count() == 0
+    want = window_stream.summaries(window_stream.stream_rows(parse_transactions(topic)), scores)
+    stored = window_stream.final_window_summaries(spark, paths)
+    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0

@@ -556,3 +556,27 @@ def run_streaming(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     paths = streams.StreamPaths(run_dir(spark, "streaming"))
     return streams.run_streaming(spark, _topic_path(base_dir), paths)
+
+
+def stream_risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    paths = streams.StreamPaths(run_dir(spark, "stream-risk"))
+    q = streams.start_risk_scores(streams.read_topic_stream(spark, _topic_path(base_dir)), paths)
+    streams.await_all(spark, [q])
+    return streams.final_risk_alerts(spark, paths)
+
+
+def stream_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window summaries kept by the streaming queries; KPI rows are stored beside them."""
+    from tillguard.streaming import window_stream
+
+    use_utc(spark)
+    paths = streams.StreamPaths(run_dir(spark, "stream-windows"))
+    queries = window_stream.start_window_summaries(
+        spark, streams.read_topic_stream(spark, _topic_path(base_dir)), paths)
+    streams.await_all(spark, queries)
+    stored = window_stream.final_window_summaries(spark, paths)
+    stored.write.mode("overwrite").parquet(paths.sink("windows"))
+    stored = spark.read.parquet(paths.sink("windows"))
+    window_stream.kpis_from_stored(stored).write.mode("overwrite").parquet(paths.sink("kpis"))
+    return stored

@@ -183,7 +183,7 @@ RISK_ALERT_COLUMNS = ["transaction_id", "user_id", "fraud_score", "alert_level",
 
 
 def start_risk_scores(messages: DataFrame, paths: StreamPaths, retained: int = 250,
-                      trigger_once: bool = True) -> StreamingQuery:
+                      trigger_once: bool = True, on_batch=None) -> StreamingQuery:
     """Per-user stateful scoring; each micro-batch appends its (re)scores to a
     changelog and publishes the alerts among them as keyed JSON messages."""
     from tillguard.streaming.risk_state import score_stream
@@ -199,6 +199,8 @@ def start_risk_scores(messages: DataFrame, paths: StreamPaths, retained: int = 2
             F.to_json(F.struct(*RISK_ALERT_COLUMNS),
                       {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).cast("binary").alias("value"),
         ).write.mode("overwrite").parquet(f"{paths.sink('risk_alert_messages')}/batch={batch_id}")
+        if on_batch is not None:
+            on_batch(batch, batch_id)
 
     return _start(scores, "risk_scores", paths, "append", trigger_once, foreach=write)
 
