@@ -56,7 +56,20 @@ def duck(sf001):
     return con
 
 
-def norm(v):
+def norm(v, dtype=None):
+    """A comparable form of a value, guided by the Spark type where nesting is involved."""
+    from pyspark.sql import types as T
+
+    if v is None:
+        return None
+    if isinstance(dtype, T.StructType):
+        if isinstance(v, dict):
+            return tuple(norm(v.get(f.name), f.dataType) for f in dtype.fields)
+        return tuple(norm(x, f.dataType) for x, f in zip(v, dtype.fields))
+    if isinstance(dtype, T.MapType):
+        return tuple(sorted((k, norm(x, dtype.valueType)) for k, x in v.items()))
+    if isinstance(dtype, T.ArrayType):
+        return tuple(norm(x, dtype.elementType) for x in v)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, float):
@@ -65,12 +78,6 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     return v
@@ -92,10 +99,11 @@ def _same(a, b):
 
 def assert_same_rows(df, con, sql):
     """The Spark result equals the DuckDB statement's rows as a multiset."""
-    got = sorted((tuple(norm(x) for x in r) for r in df.collect()), key=_sort_key)
+    types = [f.dataType for f in df.schema.fields]
+    got = sorted((tuple(norm(x, t) for x, t in zip(r, types)) for r in df.collect()), key=_sort_key)
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
-    want = sorted((tuple(norm(x) for x in r) for r in res.fetchall()), key=_sort_key)
+    want = sorted((tuple(norm(x, t) for x, t in zip(r, types)) for r in res.fetchall()), key=_sort_key)
     assert df.columns == cols
     assert len(got) == len(want)
     bad = [(a, b) for a, b in zip(got, want) if not _same(a, b)]

@@ -4,8 +4,9 @@ import pytest
 
 from tests.conftest import assert_same_rows
 from tillguard.operators import cleaning, feed, health, monitoring, quality, risk, rules, sales, storage, windows
-from tillguard.plans import clocks, jobs
-from tillguard.sources import result_files, topic
+from tillguard.plans import clocks, etl, jobs, reports, warehouse
+from tillguard.sources import lake, result_files, topic
+from tillguard.streaming import jobs as streams
 
 A, S, LD, L = clocks.ALERT_CLOCK_SQL, clocks.SALES_CLOCK_SQL, clocks.LOAD_CLOCK_SQL, clocks.LAKE_CLOCK_SQL
 
@@ -71,6 +72,25 @@ CASES = {
     "expired_files": storage.expired_files_sql(L),
     "health_alerts": health.HEALTH_ALERTS_SQL,
     "throughput": health.throughput_sql(LD),
+    "conform_transactions": warehouse.conform_transactions_sql(LD),
+    "conform_alerts": result_files.CONFORM_ALERTS_SQL,
+    "conform_windows": result_files.CONFORM_WINDOWS_SQL,
+    "apply_retention": warehouse.apply_retention_sql(LD),
+    "load_day": warehouse.load_day_sql(f"CAST({LD} AS DATE)"),
+    "load_activity": health.load_activity_sql(LD, result_files.ANALYTICS_RECORDS_SQL),
+    "table_counts": health.table_counts_sql(result_files.ANALYTICS_RECORDS_SQL),
+    "system_health": health.system_health_sql(LD, health.throughput_sql(LD), storage.lake_health_sql(LD)),
+    "read_lake": lake.read_lake_sql(f"CAST({LD} AS DATE) - 6", f"CAST({LD} AS DATE)"),
+    "write_partitioned": lake.WRITE_PARTITIONED_SQL,
+    "run_etl": etl.RUN_ETL_SQL,
+    "fraud_report": reports.fraud_report_sql(A),
+    "fraud_pattern_report": reports.fraud_pattern_report_sql(A),
+    "fraud_monitoring_run": reports.fraud_monitoring_run_sql(A),
+    "stream_fraud_alerts": streams.STREAM_FRAUD_ALERTS_SQL,
+    "run_streaming": streams.STREAM_FRAUD_ALERTS_SQL,
+    "stream_live_metrics": streams.STREAM_LIVE_METRICS_SQL,
+    "stream_archive": streams.STREAM_ARCHIVE_SQL,
+    "stream_risk_alerts": streams.STREAM_RISK_ALERTS_SQL,
 }
 
 

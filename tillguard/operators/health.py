@@ -145,3 +145,50 @@ def table_counts(events: DataFrame, alerts: DataFrame, window_records: DataFrame
     )
     size = listing.agg(F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("total_bytes"))
     return counts.crossJoin(size).withColumn("table_count", F.lit(3).cast("bigint"))
+
+
+def load_activity_sql(as_of_sql: str, analytics_records_sql: str, hours: int = 24) -> str:
+    def span(c: str) -> str:
+        return f"{c} >= {as_of_sql} - INTERVAL {hours} HOUR AND {c} <= {as_of_sql}"
+
+    return f"""
+SELECT 'raw_transactions' AS table_name, count(*) AS record_count, max(t) AS last_updated
+FROM (SELECT CAST(processing_timestamp AS TIMESTAMP) AS t FROM payment_events) WHERE {span('t')}
+UNION ALL
+SELECT 'fraud_alerts', count(*), max(t) FROM (SELECT CAST(created_at AS TIMESTAMP) AS t FROM fraud_alerts) WHERE {span('t')}
+UNION ALL
+SELECT 'analytics_results', count(*), max(t)
+FROM (SELECT CAST(f.modified AS TIMESTAMP) AS t FROM ({analytics_records_sql}) a JOIN result_files f USING (path))
+WHERE {span('t')}
+"""
+
+
+def table_counts_sql(analytics_records_sql: str) -> str:
+    return f"""
+WITH c AS (SELECT 'raw_transactions' AS table_name, count(*) AS row_count FROM payment_events
+           UNION ALL SELECT 'fraud_alerts', count(*) FROM fraud_alerts
+           UNION ALL SELECT 'analytics_results', count(*) FROM ({analytics_records_sql}))
+SELECT table_name, row_count, (SELECT CAST(coalesce(sum(length), 0) AS BIGINT) FROM lake_files) AS total_bytes,
+       CAST(3 AS BIGINT) AS table_count FROM c
+"""
+
+
+def system_health_sql(as_of_sql: str, throughput_sql_text: str, lake_health_sql_text: str) -> str:
+    sev = ("CASE status WHEN 'warning' THEN 1 WHEN 'unhealthy' THEN 2 WHEN 'error' THEN 2 ELSE 0 END")
+    return f"""
+WITH upto AS (SELECT * FROM health_checks WHERE CAST(checked_at AS TIMESTAMP) <= {as_of_sql}),
+run AS (SELECT run_id FROM upto ORDER BY checked_at DESC, run_id DESC LIMIT 1),
+checks AS (SELECT lower(component) AS component, coalesce(lower(status), 'unknown') AS status
+           FROM upto WHERE run_id = (SELECT run_id FROM run)),
+worst AS (SELECT component, status FROM (
+            SELECT *, row_number() OVER (PARTITION BY component ORDER BY {sev} DESC, status) AS r FROM checks)
+          WHERE r = 1),
+parts AS (SELECT 'transaction_volume' AS component,
+                 CASE WHEN (SELECT low_volume FROM ({throughput_sql_text})) THEN 'warning' ELSE 'healthy' END AS status
+          UNION ALL SELECT 'lake_storage', (SELECT status FROM ({lake_health_sql_text}))
+          UNION ALL SELECT component, status FROM worst)
+SELECT * FROM parts
+UNION ALL
+SELECT 'overall', CASE WHEN max({sev}) >= 2 THEN 'unhealthy' WHEN max({sev}) = 1 THEN 'warning' ELSE 'healthy' END
+FROM parts
+"""

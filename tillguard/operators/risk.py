@@ -245,8 +245,13 @@ def scorer_summary(events: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFra
 
 _CENTS = "CAST(round(amount * 100) AS HUGEINT)"
 
-RISK_SCORES_SQL = f"""
-WITH h AS ({HISTORY_ROWS_SQL}),
+def risk_scores_sql(history_sql: str) -> str:
+    """DuckDB statement of the risk scores of the given history rows."""
+    return _RISK_SCORES_TEMPLATE.replace("{history}", history_sql)
+
+
+_RISK_SCORES_TEMPLATE = f"""
+WITH h AS ({{history}}),
 f AS (
   SELECT *,
     row_number() OVER w AS seq,
@@ -314,6 +319,7 @@ SELECT transaction_id, user_id, amount, transaction_timestamp,
 FROM t
 """
 
+RISK_SCORES_SQL = risk_scores_sql(HISTORY_ROWS_SQL)
 RISK_ALERTS_SQL = f"SELECT * FROM ({RISK_SCORES_SQL}) WHERE fraud_score >= 0.4"
 
 

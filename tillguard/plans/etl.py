@@ -41,3 +41,10 @@ def run_etl(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
         spark.read.parquet(f"{out_dir}/tables/analytics_{name}").withColumn("snapshot_date", snapshot) \
             .write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{out_dir}/lake/marts/{name}")
     return stored.select(*ETL_COLUMNS)
+
+
+def _run_etl_sql() -> str:
+    return f"SELECT {', '.join(ETL_COLUMNS)} FROM ({cleaning.CLEAN_EVENTS_SQL})"
+
+
+RUN_ETL_SQL = _run_etl_sql()

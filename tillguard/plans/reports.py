@@ -94,3 +94,50 @@ def fraud_monitoring_run(alerts: DataFrame, clean: DataFrame, as_of) -> DataFram
                       .otherwise(F.lit("ok")))
     return row.select(F.col("healthy").alias("detection_healthy"), "latency_ok", "escalate",
                       status.alias("status"))
+
+
+def fraud_pattern_report_sql(as_of_sql: str) -> str:
+    pats = monitoring.FRAUD_PATTERNS_SQL.replace("{as_of}", as_of_sql)
+    reasons = monitoring.TOP_FRAUD_REASONS_SQL.replace("{as_of}", as_of_sql)
+    return f"""
+SELECT {as_of_sql} AS report_time,
+       (SELECT list(struct_pack(alert_date := alert_date, alert_level := alert_level, alert_count := alert_count,
+                                avg_score := avg_score, affected_users := affected_users)
+                    ORDER BY alert_date DESC, alert_level ASC NULLS FIRST) FROM ({pats})) AS patterns,
+       (SELECT list(struct_pack(rank := rank, fraud_reason := fraud_reason, frequency := frequency,
+                                avg_score := avg_score) ORDER BY rank) FROM ({reasons})) AS top_reasons
+"""
+
+
+def fraud_report_sql(as_of_sql: str) -> str:
+    def q(sql: str) -> str:
+        return sql.replace("{as_of}", as_of_sql)
+
+    def listed(sql: str, cols: list[str], order: str) -> str:
+        fields = ", ".join(f"{c} := {c}" for c in cols)
+        return f"(SELECT list(struct_pack({fields}) ORDER BY {order}) FROM ({q(sql)}))"
+
+    summary_cols = ["total_alerts", "critical_alerts", "high_alerts", "medium_alerts", "low_alerts",
+                    "avg_fraud_score", "affected_users", "active_days"]
+    return f"""
+SELECT {as_of_sql} AS report_time,
+       (SELECT struct_pack({", ".join(f"{c} := {c}" for c in summary_cols)}) FROM ({q(monitoring.FRAUD_SUMMARY_SQL)})) AS summary,
+       {listed(monitoring.FRAUD_HOURLY_SQL, ["hour_of_day", "alert_count", "avg_score"], "hour_of_day")} AS hourly,
+       {listed(monitoring.TOP_FRAUD_USERS_SQL, ["rank", "user_id", "alert_count", "avg_fraud_score", "max_transaction_amount", "total_fraudulent_amount"], "rank")} AS top_users,
+       {listed(monitoring.ALERTS_BY_COUNTRY_SQL, ["rank", "country", "alert_count", "avg_fraud_score"], "rank")} AS by_country,
+       {listed(monitoring.ALERTS_BY_DEVICE_SQL, ["rank", "device_type", "browser", "alert_count", "avg_fraud_score"], "rank")} AS by_device
+"""
+
+
+def fraud_monitoring_run_sql(as_of_sql: str) -> str:
+    def q(sql: str) -> str:
+        return sql.replace("{as_of}", as_of_sql)
+
+    return f"""
+WITH h AS ({q(monitoring.FRAUD_HEALTH_SQL)}), l AS ({q(monitoring.ALERT_LATENCY_SQL)}),
+e AS ({q(monitoring.CRITICAL_ESCALATION_SQL)})
+SELECT h.healthy AS detection_healthy, NOT l.slow_average AND NOT l.slow_maximum AS latency_ok, e.escalate,
+       CASE WHEN e.escalate THEN 'critical'
+            WHEN NOT h.healthy OR NOT (NOT l.slow_average AND NOT l.slow_maximum) THEN 'warning' ELSE 'ok' END AS status
+FROM h, l, e
+"""

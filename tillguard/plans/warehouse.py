@@ -94,3 +94,54 @@ def apply_retention(spark: SparkSession, transactions: DataFrame, alerts: DataFr
         agg = marked.agg(F.count_if("_keep").alias("k"), F.count_if(~F.col("_keep")).alias("d")).first()
         rows.append((name, agg["k"], agg["d"]))
     return spark.createDataFrame(rows, "table_name string, kept_rows bigint, deleted_rows bigint")
+
+
+def conform_transactions_sql(load_time_sql: str) -> str:
+    from tillguard.operators.cleaning import CENTS_SQL, EVENT_TIME_SQL
+
+    return f"""
+SELECT transaction_id, user_id, user_email, user_name, product_id, product_name, product_category,
+       {CENTS_SQL} AS amount, currency, payment_method, status, {EVENT_TIME_SQL} AS transaction_timestamp,
+       location, behavior_pattern, session_id, device_type, browser, ip_address,
+       coalesce(CAST(processing_timestamp AS TIMESTAMP), {load_time_sql}) AS processing_timestamp,
+       {load_time_sql} AS created_at
+FROM payment_events
+"""
+
+
+def apply_retention_sql(as_of_sql: str, days: int = 90) -> str:
+    from tillguard.operators.cleaning import EVENT_TIME_SQL
+
+    cutoff = f"({as_of_sql} - INTERVAL {days} DAY)"
+    return f"""
+SELECT 'raw_transactions' AS table_name,
+       count(*) FILTER (WHERE ts IS NULL OR ts >= {cutoff}) AS kept_rows,
+       count(*) FILTER (WHERE NOT (ts IS NULL OR ts >= {cutoff})) AS deleted_rows
+FROM (SELECT {EVENT_TIME_SQL} AS ts FROM payment_events)
+UNION ALL
+SELECT 'fraud_alerts', count(*) FILTER (WHERE ts IS NULL OR ts >= {cutoff}),
+       count(*) FILTER (WHERE NOT (ts IS NULL OR ts >= {cutoff}))
+FROM (SELECT CAST(alert_timestamp AS TIMESTAMP) AS ts FROM fraud_alerts)
+"""
+
+
+def load_day_sql(day_sql: str) -> str:
+    from tillguard.sources.result_files import _RECORDS_SQL
+
+    path_day = ("make_date(CAST(regexp_extract(path, 'year=(\\d+)', 1) AS INTEGER), "
+                "CAST(regexp_extract(path, 'month=(\\d+)', 1) AS INTEGER), "
+                "CAST(regexp_extract(path, 'day=(\\d+)', 1) AS INTEGER))")
+    zone = "nullif(regexp_extract(path, 'processed/([^/]+)/', 1), '')"
+    return f"""
+WITH e AS (SELECT count(*) AS n FROM payment_events
+           WHERE make_date(year, month, day) = {day_sql}),
+r AS (SELECT zone, count(*) AS n FROM ({_RECORDS_SQL}) WHERE {path_day} = {day_sql} GROUP BY zone),
+f AS (SELECT {zone} AS zone, count(*) AS n FROM result_files WHERE {path_day} = {day_sql} GROUP BY 1)
+SELECT 'raw_transactions' AS table_name, (SELECT n FROM e) AS record_count, (SELECT n FROM e) > 0 AS has_files
+UNION ALL
+SELECT 'fraud_alerts', coalesce((SELECT n FROM r WHERE zone = 'fraud_alerts'), 0),
+       coalesce((SELECT n FROM r WHERE zone = 'fraud_alerts'), 0) > 0 OR coalesce((SELECT n FROM f WHERE zone = 'fraud_alerts'), 0) > 0
+UNION ALL
+SELECT 'analytics_results', coalesce((SELECT n FROM r WHERE zone = 'analytics'), 0),
+       coalesce((SELECT n FROM r WHERE zone = 'analytics'), 0) > 0 OR coalesce((SELECT n FROM f WHERE zone = 'analytics'), 0) > 0
+"""

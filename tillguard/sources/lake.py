@@ -50,3 +50,25 @@ def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def read_lake_sql(first_sql: str, last_sql: str) -> str:
+    return f"""
+SELECT transaction_id, user_id, amount, "timestamp", CAST(kafka_timestamp AS TIMESTAMP) AS kafka_timestamp,
+       CAST(processing_timestamp AS TIMESTAMP) AS processing_timestamp, year, month, day, hour
+FROM payment_events WHERE make_date(year, month, day) BETWEEN {first_sql} AND {last_sql}
+"""
+
+
+def _write_partitioned_sql() -> str:
+    from tillguard.operators.cleaning import CLEAN_EVENTS_SQL
+
+    return f"""
+SELECT transaction_id, user_id, amount, transaction_timestamp,
+       CAST(year(transaction_timestamp) AS INTEGER) AS year, CAST(month(transaction_timestamp) AS INTEGER) AS month,
+       CAST(day(transaction_timestamp) AS INTEGER) AS day, CAST(hour(transaction_timestamp) AS INTEGER) AS hour
+FROM ({CLEAN_EVENTS_SQL})
+"""
+
+
+WRITE_PARTITIONED_SQL = _write_partitioned_sql()

@@ -155,3 +155,49 @@ SELECT path, zone, position,
        CASE WHEN zone = 'fraud_alerts' THEN {_time_sql('alert_timestamp')} ELSE {_time_sql('window_start')} END AS event_time
 FROM ({_RECORDS_SQL})
 """
+
+
+def _typed_sql(field: str, dtype: str) -> str:
+    return f"TRY_CAST(rec->'$.{field}' AS {dtype})"
+
+
+_CONTEXT_SQL = ("STRUCT(amount_risk DOUBLE, velocity_risk DOUBLE, geographic_risk DOUBLE, device_risk DOUBLE, "
+                "pattern_risk DOUBLE, user_transaction_count_today BIGINT, user_total_spent_today DECIMAL(15,2))")
+
+CONFORM_ALERTS_SQL = f"""
+WITH r AS (SELECT *, {_time_sql('alert_timestamp')} AS ts, {_text_sql('transaction_id')} AS tid
+           FROM ({_RECORDS_SQL}) WHERE zone = 'fraud_alerts')
+SELECT path, position,
+       coalesce({_text_sql('alert_id')}, 'alert_' || coalesce(tid, 'unknown') || '_' || CAST(floor(epoch(ts)) AS BIGINT))
+         AS alert_id,
+       tid AS transaction_id, {_text_sql('user_id')} AS user_id,
+       TRY_CAST(rec->>'$.amount' AS DECIMAL(10,2)) AS amount, {_text_sql('fraud_reason')} AS fraud_reason,
+       TRY_CAST(rec->>'$.fraud_score' AS DECIMAL(3,2)) AS fraud_score, {_text_sql('alert_level')} AS alert_level,
+       ts AS alert_timestamp, {_typed_sql('additional_context', _CONTEXT_SQL)} AS additional_context
+FROM r
+"""
+
+CONFORM_WINDOWS_SQL = f"""
+SELECT path, position,
+       coalesce({_text_sql('window_id')}, 'window_' || {_text_sql('window_start')} || '_' || {_text_sql('window_end')}) AS window_id,
+       {_time_sql('window_start')} AS window_start, {_time_sql('window_end')} AS window_end,
+       TRY_CAST(rec->>'$.window_duration_seconds' AS BIGINT) AS window_duration_seconds,
+       TRY_CAST(rec->>'$.total_transactions' AS BIGINT) AS total_transactions,
+       TRY_CAST(rec->>'$.total_sales' AS DECIMAL(15,2)) AS total_sales,
+       TRY_CAST(rec->>'$.average_transaction_amount' AS DECIMAL(10,2)) AS average_transaction_amount,
+       TRY_CAST(rec->>'$.unique_users' AS BIGINT) AS unique_users,
+       TRY_CAST(rec->>'$.unique_products' AS BIGINT) AS unique_products,
+       TRY_CAST(rec->>'$.unique_categories' AS BIGINT) AS unique_categories,
+       {_typed_sql('top_categories', 'STRUCT(category VARCHAR, sales DECIMAL(15,2), count BIGINT)[]')} AS top_categories,
+       {_typed_sql('top_products', 'STRUCT(product_id VARCHAR, product_name VARCHAR, sales DECIMAL(15,2), count BIGINT)[]')} AS top_products,
+       {_typed_sql('payment_method_distribution', 'MAP(VARCHAR, BIGINT)')} AS payment_method_distribution,
+       {_typed_sql('device_type_distribution', 'MAP(VARCHAR, BIGINT)')} AS device_type_distribution,
+       {_typed_sql('geographic_distribution', 'MAP(VARCHAR, BIGINT)')} AS geographic_distribution,
+       TRY_CAST(rec->>'$.fraud_rate' AS DECIMAL(5,4)) AS fraud_rate,
+       TRY_CAST(rec->>'$.conversion_rate' AS DECIMAL(5,4)) AS conversion_rate,
+       TRY_CAST(rec->>'$.revenue_per_user' AS DECIMAL(10,2)) AS revenue_per_user,
+       TRY_CAST(rec->>'$.transactions_per_user' AS DECIMAL(10,2)) AS transactions_per_user
+FROM ({_RECORDS_SQL}) WHERE zone = 'analytics'
+"""
+
+ANALYTICS_RECORDS_SQL = f"SELECT * FROM ({_RECORDS_SQL}) WHERE zone = 'analytics'"

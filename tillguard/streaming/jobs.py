@@ -211,3 +211,70 @@ def final_risk_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def final_risk_alerts(spark: SparkSession, paths: StreamPaths, threshold: float = 0.4) -> DataFrame:
     return final_risk_scores(spark, paths).where(F.col("fraud_score") >= threshold).select(*RISK_ALERT_COLUMNS)
+
+
+# DuckDB statements of the final stream results: the same rules in batch
+# over all broker records.
+def _topic_sql():
+    from tillguard.sources.topic import PARSE_TRANSACTIONS_SQL
+    return PARSE_TRANSACTIONS_SQL
+
+
+_FIRST_SCORABLE_SQL = f"""
+SELECT * FROM ({_topic_sql()})
+WHERE transaction_id IS NOT NULL AND transaction_id <> '' AND user_id IS NOT NULL AND event_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_timestamp, partition, "offset") = 1
+"""
+
+STREAM_FRAUD_ALERTS_SQL = f"""
+WITH r AS ({_FIRST_SCORABLE_SQL}),
+b AS (SELECT user_id, count(*) AS n,
+             list(struct_pack(i := transaction_id, a := amount, t := event_time)) AS m
+      FROM r GROUP BY user_id, epoch_us(event_time) // 5000000 HAVING count(*) >= 3)
+SELECT transaction_id, user_id, amount, 'High amount transaction' AS fraud_reason,
+       CASE WHEN amount > 4000 THEN 0.9 ELSE 0.7 END AS fraud_score,
+       CASE WHEN amount > 4000 THEN 'CRITICAL' ELSE 'HIGH' END AS alert_level, event_time AS alert_timestamp
+FROM r WHERE amount > 2000
+UNION ALL
+SELECT u.m.i, b.user_id, u.m.a, 'Rapid transactions', CASE WHEN n >= 5 THEN 0.9 ELSE 0.6 END,
+       CASE WHEN n >= 5 THEN 'CRITICAL' ELSE 'HIGH' END, u.m.t
+FROM b, LATERAL (SELECT unnest(b.m) AS m) u
+"""
+
+STREAM_LIVE_METRICS_SQL = f"""
+WITH e AS (SELECT *, unnest([epoch_us(event_time) // 30000000 * 30000000,
+                             epoch_us(event_time) // 30000000 * 30000000 - 30000000]) AS s
+           FROM ({_topic_sql()}) WHERE event_time IS NOT NULL AND amount IS NOT NULL)
+SELECT product_category, make_timestamp(s) AS window_start, make_timestamp(s + 60000000) AS window_end,
+       count(*) AS transaction_count, sum(amount) AS total_sales, avg(amount) AS avg_amount,
+       max(amount) AS max_amount, min(amount) AS min_amount,
+       count(DISTINCT user_id) AS unique_users, count(DISTINCT product_id) AS unique_products
+FROM e GROUP BY product_category, s
+"""
+
+STREAM_ARCHIVE_SQL = f"""
+SELECT topic, partition, "offset", transaction_id, amount, kafka_key, kafka_timestamp,
+       CAST(year(kafka_timestamp) AS INTEGER) AS year, CAST(month(kafka_timestamp) AS INTEGER) AS month,
+       CAST(day(kafka_timestamp) AS INTEGER) AS day, CAST(hour(kafka_timestamp) AS INTEGER) AS hour
+FROM ({_topic_sql()})
+"""
+
+
+def _stream_risk_sql() -> str:
+    from tillguard.operators.risk import risk_scores_sql
+
+    history = f"""
+SELECT transaction_id, user_id, TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(10,2)) AS amount,
+       event_time AS transaction_timestamp, latitude, longitude, device_type, browser, payment_method,
+       product_category
+FROM ({_topic_sql()})
+WHERE transaction_id IS NOT NULL AND transaction_id <> '' AND user_id IS NOT NULL AND event_time IS NOT NULL
+  AND TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(10,2)) > 0
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_timestamp, partition, "offset") = 1
+"""
+    return f"""
+SELECT {", ".join(RISK_ALERT_COLUMNS)} FROM ({risk_scores_sql(history)}) WHERE fraud_score >= 0.4
+"""
+
+
+STREAM_RISK_ALERTS_SQL = _stream_risk_sql()
