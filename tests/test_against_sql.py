@@ -7,6 +7,7 @@ from tillguard.operators import cleaning, feed, health, monitoring, quality, ris
 from tillguard.plans import clocks, etl, jobs, reports, warehouse
 from tillguard.sources import lake, result_files, topic
 from tillguard.streaming import jobs as streams
+from tillguard.streaming import window_stream
 
 A, S, LD, L = clocks.ALERT_CLOCK_SQL, clocks.SALES_CLOCK_SQL, clocks.LOAD_CLOCK_SQL, clocks.LAKE_CLOCK_SQL
 
@@ -91,6 +92,15 @@ CASES = {
     "stream_live_metrics": streams.STREAM_LIVE_METRICS_SQL,
     "stream_archive": streams.STREAM_ARCHIVE_SQL,
     "stream_risk_alerts": streams.STREAM_RISK_ALERTS_SQL,
+    "stream_window_summary": window_stream.STREAM_WINDOW_SUMMARY_SQL,
+    "analytics_export": reports.analytics_export_sql(S),
+    "amount_risk": risk.factor_sql("amount_risk"),
+    "velocity_risk": risk.factor_sql("velocity_risk"),
+    "geographic_risk": risk.factor_sql("geographic_risk"),
+    "device_risk": risk.factor_sql("device_risk"),
+    "pattern_risk": risk.PATTERN_RISK_SQL,
+    "daily_running_spend": risk.DAILY_RUNNING_SPEND_SQL,
+    "scorer_summary": risk.SCORER_SUMMARY_SQL,
 }
 
 

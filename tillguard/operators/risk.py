@@ -339,3 +339,32 @@ def topic_history_rows(messages: DataFrame) -> DataFrame:
         "latitude", "longitude", "device_type", "browser", "payment_method", "product_category",
         "product_id", "product_name",
     )
+
+
+def factor_sql(name: str) -> str:
+    return f"SELECT transaction_id, user_id, {name} FROM ({RISK_SCORES_SQL})"
+
+
+DAILY_RUNNING_SPEND_SQL = (f"SELECT transaction_id, user_id, user_transaction_count_today, user_total_spent_today "
+                           f"FROM ({RISK_SCORES_SQL})")
+
+
+def _pattern_risk_sql() -> str:
+    from tillguard.operators.cleaning import first_arrivals_sql
+
+    return f"""
+SELECT transaction_id,
+       CASE WHEN payment_method IN ('cryptocurrency', 'wire_transfer') THEN 0.8
+            WHEN product_category IN ('gift_cards', 'prepaid_cards') THEN 0.6
+            WHEN amount IN (1, 10, 100, 1000) THEN 0.4 WHEN amount < 1 THEN 0.5 ELSE 0.1 END AS pattern_risk
+FROM ({first_arrivals_sql()})
+"""
+
+
+PATTERN_RISK_SQL = _pattern_risk_sql()
+
+SCORER_SUMMARY_SQL = f"""
+SELECT count(*) AS users_tracked, CAST(coalesce(sum(least(n, 100)), 0) AS BIGINT) AS total_transactions_tracked,
+       0.4 AS alert_threshold
+FROM (SELECT user_id, count(*) AS n FROM ({HISTORY_ROWS_SQL}) GROUP BY user_id)
+"""

@@ -141,3 +141,28 @@ SELECT h.healthy AS detection_healthy, NOT l.slow_average AND NOT l.slow_maximum
             WHEN NOT h.healthy OR NOT (NOT l.slow_average AND NOT l.slow_maximum) THEN 'warning' ELSE 'ok' END AS status
 FROM h, l, e
 """
+
+
+def analytics_export_sql(as_of_sql: str) -> str:
+    cur = windows.open_window_metrics_sql(as_of_sql)
+    hist = windows.historical_summary_sql(as_of_sql)
+    return f"""
+SELECT {as_of_sql} AS export_time,
+       (SELECT struct_pack(window_start := window_start, elapsed_seconds := elapsed_seconds,
+                           transaction_count := transaction_count, total_sales := total_sales,
+                           unique_users := unique_users, fraud_count := fraud_count) FROM ({cur})) AS current_window,
+       (SELECT struct_pack(total_revenue := total_revenue, total_transactions := total_transactions,
+                           unique_users := unique_users, avg_fraud_rate := avg_fraud_rate,
+                           windows_analyzed := windows_analyzed, avg_revenue_per_hour := avg_revenue_per_hour,
+                           avg_transactions_per_hour := avg_transactions_per_hour) FROM ({hist})) AS summary_24h,
+       (SELECT list(struct_pack(window_start := window_start, window_end := window_end,
+                                total_transactions := total_transactions, total_sales := total_sales,
+                                fraud_rate := fraud_rate) ORDER BY window_start)
+        FROM (SELECT * FROM ({windows.WINDOW_SUMMARY_SQL}) WHERE window_start <= {as_of_sql}
+              ORDER BY window_start DESC LIMIT 10)) AS recent_windows,
+       (SELECT list(struct_pack(timestamp := timestamp, total_revenue := total_revenue,
+                                revenue_growth_rate := revenue_growth_rate,
+                                customer_acquisition_rate := customer_acquisition_rate) ORDER BY timestamp)
+        FROM (SELECT * FROM ({windows.WINDOW_KPIS_SQL}) WHERE timestamp <= {as_of_sql}
+              ORDER BY timestamp DESC LIMIT 10)) AS recent_kpis
+"""

@@ -135,3 +135,43 @@ def kpis_from_stored(stored: DataFrame) -> DataFrame:
         F.coalesce((F.col("unique_users") - F.lag("unique_users").over(order)).cast("double"), F.lit(0.0))
         .alias("customer_acquisition_rate"),
     )
+
+
+def _stream_window_summary_sql() -> str:
+    from tillguard.sources.topic import PARSE_TRANSACTIONS_SQL
+    from tillguard.streaming.jobs import STREAM_RISK_ALERTS_SQL
+
+    rows = f"""
+SELECT *, make_timestamp(epoch_us(event_time) // 60000000 * 60000000) AS ws,
+       TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(10,2)) AS cents
+FROM ({PARSE_TRANSACTIONS_SQL})
+WHERE transaction_id IS NOT NULL AND transaction_id <> '' AND event_time IS NOT NULL
+  AND TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(10,2)) > 0
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_timestamp, partition, "offset") = 1
+"""
+    return f"""
+WITH r AS ({rows}),
+f AS (SELECT r.*, a.transaction_id IS NOT NULL AS is_fraud FROM r
+      LEFT JOIN (SELECT transaction_id FROM ({STREAM_RISK_ALERTS_SQL})) a USING (transaction_id)),
+s AS (SELECT ws, count(*) AS total_transactions, CAST(sum(cents) AS DECIMAL(20,2)) AS total_sales,
+             count(DISTINCT coalesce(user_id, '')) AS unique_users,
+             count(*) FILTER (WHERE is_fraud) / count(*) AS fraud_rate FROM f GROUP BY ws),
+c AS (SELECT ws, coalesce(product_category, '') AS category, CAST(sum(cents) AS DECIMAL(20,2)) AS sales,
+             count(*) AS count FROM r GROUP BY 1, 2),
+cr AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY sales DESC, category) AS k FROM c),
+p AS (SELECT ws, coalesce(product_id, '') AS product_id,
+             arg_min_null(product_name, (event_time, transaction_id)) AS product_name,
+             CAST(sum(cents) AS DECIMAL(20,2)) AS sales, count(*) AS count FROM r GROUP BY 1, 2),
+pr AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY sales DESC, product_id) AS k FROM p)
+SELECT s.ws AS window_start, s.ws + INTERVAL 60 SECOND AS window_end, total_transactions, total_sales,
+       unique_users, fraud_rate,
+       (SELECT list(struct_pack(category := category, sales := sales, count := count) ORDER BY k)
+        FROM cr WHERE cr.ws = s.ws AND k <= 5) AS top_categories,
+       (SELECT list(struct_pack(product_id := product_id, product_name := product_name, sales := sales,
+                                count := count) ORDER BY k)
+        FROM pr WHERE pr.ws = s.ws AND k <= 5) AS top_products
+FROM s
+"""
+
+
+STREAM_WINDOW_SUMMARY_SQL = _stream_window_summary_sql()
