@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillguard.operators import cleaning, quality, sales
 from tillguard.plans.reports import write_document
+from tillguard.sources.lake import clustered
 
 MARTS = ("daily_sales", "user_behavior", "product_performance", "geo_sales", "device_sales")
 ETL_COLUMNS = ["transaction_id", "user_id", "amount", "transaction_timestamp", "product_category",
@@ -29,9 +30,9 @@ def run_etl(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
     write_document(report, f"{out_dir}/reports/quality")
     clean = cleaning.clean_transactions(events)
     ts = F.col("transaction_timestamp")
-    (clean.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
-     .withColumn("day", F.dayofmonth(ts))
-     .repartition("year", "month", "day")
+    dated = (clean.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
+             .withColumn("day", F.dayofmonth(ts)))
+    (clustered(dated, ["year", "month", "day", "transaction_timestamp"])
      .write.mode("overwrite").partitionBy("year", "month", "day")
      .parquet(f"{out_dir}/tables/clean_transactions"))
     stored = spark.read.parquet(f"{out_dir}/tables/clean_transactions").drop("year", "month", "day")

@@ -38,11 +38,19 @@ def write_partitioned(rows: DataFrame, path: str, ts: str = "transaction_timesta
                       levels: tuple = ("year", "month", "day", "hour")) -> None:
     """Append rows as Parquet under ``year=/month=/day=/hour=`` folders of ``ts``.
 
-    Rows are clustered by partition first so each task writes few files.
+    Rows are range-partitioned on the partition columns and the time itself,
+    so each task writes a contiguous stretch of time (few files per folder)
+    and a busy hour is split across tasks instead of landing in one.
     """
     parts = hour_partitions(ts)
     staged = rows.select("*", *[parts[name].alias(name) for name in levels])
-    staged.repartition(*levels).write.mode("append").partitionBy(*levels).parquet(path)
+    clustered(staged, list(levels) + [ts]).write.mode("append").partitionBy(*levels).parquet(path)
+
+
+def clustered(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Range-partitioned on ``order`` with the session's shuffle partition count."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, *order)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -189,7 +189,7 @@ def start_risk_scores(messages: DataFrame, paths: StreamPaths, retained: int = 2
     from tillguard.streaming.risk_state import score_stream
 
     scores = score_stream(parse_transactions(messages), retained=retained)
-    log = changelog_writer(paths.sink("risk_scores"))
+    log = changelog_writer(paths.sink("risk_scores"), hour_of="transaction_timestamp")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log(batch, batch_id)

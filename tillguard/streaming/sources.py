@@ -30,17 +30,24 @@ def read_topic_stream(spark: SparkSession, path: str, max_files: int | None = No
     return read_files_stream(spark, path, TOPIC_SCHEMA, max_files)
 
 
-def changelog_writer(path: str):
+def changelog_writer(path: str, hour_of: str | None = None):
     """A ``foreachBatch`` function appending each micro-batch under
     ``batch=<id>``; a replayed batch overwrites its own folder, so the log is
-    exactly-once across restarts."""
+    exactly-once across restarts. With ``hour_of``, rows are further
+    partitioned by the hour of that timestamp column (``hour=``), so readers
+    interested in some hours prune the rest."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        out = batch.write.mode("overwrite")
+        if hour_of is not None:
+            batch = batch.withColumn("hour", F.date_trunc("hour", hour_of))
+            out = batch.write.mode("overwrite").partitionBy("hour")
+        out.parquet(f"{path}/batch={batch_id}")
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], log: DataFrame | None = None) -> DataFrame:
     """Final rows of an update-mode changelog: the last emitted row per key."""
-    log = spark.read.parquet(path)
+    log = spark.read.parquet(path) if log is None else log
     last = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return log.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).drop("_r", "batch")
+    return log.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1) \
+        .drop("_r", "batch", "hour")

@@ -25,8 +25,8 @@ from tillguard.config import WindowConfig
 from tillguard.functions import to_cents
 from tillguard.operators import windows
 from tillguard.sources.topic import parse_transactions
-from tillguard.streaming.jobs import StreamPaths, _start, final_risk_scores, start_risk_scores
-from tillguard.streaming.sources import latest_per_key
+from tillguard.streaming.jobs import StreamPaths, _start, start_risk_scores
+from tillguard.streaming.sources import changelog_writer, latest_per_key
 
 ROW_COLUMNS = ["transaction_id", "user_id", "amount", "transaction_timestamp", "product_id",
                "product_name", "product_category", "payment_method", "device_type", "country"]
@@ -82,8 +82,10 @@ def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: Stre
     rows = stream_rows(parse_transactions(messages)).withColumn(
         "window_start", _minute_start("transaction_timestamp", cfg))
 
+    rows_log = changelog_writer(paths.sink("window_rows"), hour_of="window_start")
+
     def write_rows(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.sink('window_rows')}/batch={batch_id}")
+        rows_log(batch, batch_id)
         batch.select("window_start").distinct().write.mode("overwrite").parquet(
             f"{touched}/source=rows/batch={batch_id}")
 
@@ -101,11 +103,15 @@ def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: Stre
         .parquet(touched)
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
+        # Only the hours holding touched windows are read from the row and
+        # score logs (partition pruning through the semi joins on ``hour``).
         keys = batch.select("window_start").distinct()
-        stored = spark.read.parquet(paths.sink("window_rows")).drop("batch")
-        affected = stored.join(keys, "window_start", "left_semi").drop("window_start")
-        scores = final_risk_scores(spark, paths).join(
-            affected.select("transaction_id"), "transaction_id", "left_semi")
+        hours = keys.select(F.date_trunc("hour", "window_start").alias("hour")).distinct()
+        stored = spark.read.parquet(paths.sink("window_rows")).join(hours, "hour", "left_semi")
+        affected = stored.join(keys, "window_start", "left_semi").drop("window_start", "batch", "hour")
+        log = spark.read.parquet(paths.sink("risk_scores")).join(hours, "hour", "left_semi") \
+            .join(affected.select("transaction_id"), "transaction_id", "left_semi")
+        scores = latest_per_key(spark, paths.sink("risk_scores"), ["transaction_id"], log)
         summaries(affected, scores, cfg=cfg).write.mode("overwrite").parquet(
             f"{paths.sink('window_changelog')}/batch={batch_id}")
 
