@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,34 +66,52 @@ def _late(rows: DataFrame, lateness: str | None) -> DataFrame:
 
 def start_alerts(messages: DataFrame, paths: StreamPaths, cfg: RuleConfig = RuleConfig(),
                  lateness: str | None = None, trigger_once: bool = True) -> list[StreamingQuery]:
-    """High-amount alerts (published as keyed JSON messages) and burst
-    windows (update-mode changelog); a redelivered transaction counts once."""
-    rows = _late(scorable(messages), lateness)
-    rows = rows.dropDuplicates(["transaction_id"]) if lateness is None \
-        else rows.dropDuplicatesWithinWatermark(["transaction_id"])
+    """Rule alerts without long-lived state.
+
+    Each micro-batch appends its scorable rows to a row log (partitioned by
+    event hour), publishes its high-amount alerts as keyed JSON messages,
+    and recomputes the burst windows it touched from the row log, so a late
+    or redelivered message updates exactly the windows it belongs to. A
+    transaction id counts once per window (its first delivery). ``lateness``
+    is accepted for symmetry with the stateful jobs and unused: nothing is
+    dropped.
+    """
+    spark = messages.sparkSession
+    rows = scorable(messages).select(
+        "transaction_id", "user_id", "amount", "event_time", "kafka_timestamp", "partition", "offset",
+        F.window("event_time", cfg.burst_window).start.alias("window_start"))
+    rows_log = changelog_writer(paths.sink("alert_rows"), hour_of="event_time")
+    high_log = changelog_writer(paths.sink("high_amount_alerts"))
+    burst_log = changelog_writer(paths.sink("burst_windows"))
     t = cfg.high_amount
-    score = F.when(F.col("amount") > 2 * t, F.lit(0.9)).otherwise(F.lit(0.7))
-    high = rows.where(F.col("amount") > t).select(
-        "transaction_id", "user_id", "amount", F.lit(HIGH_AMOUNT_REASON).alias("fraud_reason"),
-        score.alias("fraud_score"), alert_level(score, with_low=False).alias("alert_level"),
-        F.col("event_time").alias("alert_timestamp"),
-    )
-    published = high.withColumns(message_columns(high))
-    bursts = rows.groupBy("user_id", F.window("event_time", cfg.burst_window).alias("w")).agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.collect_list(F.struct(F.col("event_time").alias("t"), F.col("transaction_id").alias("i"),
-                                F.col("amount").alias("a"))).alias("m"),
-    ).select("user_id", F.col("w.start").alias("window_start"), "transaction_count", "m")
-    return [
-        _start(published, "high_amount_alerts", paths, "append", trigger_once),
-        _start(bursts, "burst_windows", paths, "update", trigger_once,
-               foreach=changelog_writer(paths.sink("burst_windows"))),
-    ]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows_log(batch, batch_id)
+        score = F.when(F.col("amount") > 2 * t, F.lit(0.9)).otherwise(F.lit(0.7))
+        high = batch.where(F.col("amount") > t).select(
+            "transaction_id", "user_id", "amount", F.lit(HIGH_AMOUNT_REASON).alias("fraud_reason"),
+            score.alias("fraud_score"), alert_level(score, with_low=False).alias("alert_level"),
+            F.col("event_time").alias("alert_timestamp"))
+        high_log(high.withColumns(message_columns(high)), batch_id)
+        keys = batch.select("user_id", "window_start").distinct()
+        hours = batch.select(F.date_trunc("hour", "event_time").alias("hour")).distinct()
+        stored = spark.read.parquet(paths.sink("alert_rows")).join(hours, "hour", "left_semi") \
+            .join(keys, ["user_id", "window_start"], "left_semi")
+        first = Window.partitionBy("transaction_id").orderBy("kafka_timestamp", "partition", "offset")
+        unique = stored.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1)
+        bursts = unique.groupBy("user_id", "window_start").agg(
+            F.count(F.lit(1)).alias("transaction_count"),
+            F.sort_array(F.collect_list(F.struct(F.col("event_time").alias("t"),
+                                                 F.col("transaction_id").alias("i"),
+                                                 F.col("amount").alias("a")))).alias("m"))
+        burst_log(bursts, batch_id)
+
+    return [_start(rows, "alert_rows", paths, "append", trigger_once, foreach=write)]
 
 
 def final_alerts(spark: SparkSession, paths: StreamPaths, cfg: RuleConfig = RuleConfig()) -> DataFrame:
     """The alert set the sinks hold: high-amount alerts and members of bursts."""
-    high = spark.read.parquet(paths.sink("high_amount_alerts")).select(*ALERT_COLUMNS)
+    high = latest_per_key(spark, paths.sink("high_amount_alerts"), ["transaction_id"]).select(*ALERT_COLUMNS)
     windows = latest_per_key(spark, paths.sink("burst_windows"), ["user_id", "window_start"])
     members = windows.where(F.col("transaction_count") >= cfg.burst_min_count).select(
         "user_id", F.when(F.col("transaction_count") >= cfg.burst_high_count, F.lit(0.9))
