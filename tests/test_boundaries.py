@@ -4,9 +4,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.helpers import T0, event, events_df, iso, message
+from tests.helpers import T0, event, events_df, message
 from tillguard.config import RiskConfig
 from tillguard.operators import cleaning, quality, risk, rules, sales, windows
 

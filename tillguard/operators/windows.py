@@ -36,7 +36,7 @@ def live_category_metrics(rows: DataFrame, cfg: WindowConfig = WindowConfig(),
     """
     if approximate:
         def distinct(c: str) -> Column:
-            return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), 12))
+            return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), 12)), F.lit(0))
     else:
         def distinct(c: str) -> Column:
             return F.count_distinct(F.col(c))

@@ -27,7 +27,7 @@ def _one_struct(row: DataFrame, name: str) -> DataFrame:
 
 
 def write_document(report: DataFrame, folder: str) -> str:
-    """Save a one-row report as one JSON document ``<folder>/report_<time>.json``-style folder."""
+    """Save a one-row report as a single JSON file in ``folder`` (name the folder by the report time)."""
     report.coalesce(1).write.mode("overwrite").option(
         "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(folder)
     return folder

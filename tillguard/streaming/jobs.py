@@ -10,6 +10,7 @@ keeps dedup keys and window aggregates in the state store indefinitely.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,8 +41,11 @@ class StreamPaths:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def _start(df: DataFrame, name: str, paths: StreamPaths, mode: str, trigger_once: bool, **kw) -> StreamingQuery:
-    w = df.writeStream.queryName(f"{name}_{abs(hash(paths.root)) % 10**8}") \
+def start_query(df: DataFrame, name: str, paths: StreamPaths, mode: str, trigger_once: bool,
+                **kw) -> StreamingQuery:
+    """Start a checkpointed query: run to the end of the input when ``trigger_once``,
+    else every ``interval``; ``foreach`` gives a batch function, else a Parquet sink."""
+    w = df.writeStream.queryName(f"{name}_{zlib.crc32(paths.root.encode()):08x}") \
         .option("checkpointLocation", paths.checkpoint(name)).outputMode(mode)
     w = w.trigger(availableNow=True) if trigger_once else w.trigger(processingTime=kw.get("interval", "60 seconds"))
     if "foreach" in kw:
@@ -106,7 +110,7 @@ def start_alerts(messages: DataFrame, paths: StreamPaths, cfg: RuleConfig = Rule
                                                  F.col("amount").alias("a")))).alias("m"))
         burst_log(bursts, batch_id)
 
-    return [_start(rows, "alert_rows", paths, "append", trigger_once, foreach=write)]
+    return [start_query(rows, "alert_rows", paths, "append", trigger_once, foreach=write)]
 
 
 def final_alerts(spark: SparkSession, paths: StreamPaths, cfg: RuleConfig = RuleConfig()) -> DataFrame:
@@ -143,7 +147,7 @@ def start_live_metrics(messages: DataFrame, paths: StreamPaths, cfg: WindowConfi
     ).select("product_category", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
              "transaction_count", "total_sales", "avg_amount", "max_amount", "min_amount",
              "unique_users", "unique_products")
-    return _start(agg, "live_metrics", paths, "update", trigger_once,
+    return start_query(agg, "live_metrics", paths, "update", trigger_once,
                   foreach=changelog_writer(paths.sink("live_metrics")))
 
 
@@ -161,7 +165,7 @@ def start_archive(messages: DataFrame, paths: StreamPaths, trigger_once: bool =
     kt = F.col("kafka_timestamp")
     staged = events.withColumn("year", F.year(kt)).withColumn("month", F.month(kt)) \
         .withColumn("day", F.dayofmonth(kt)).withColumn("hour", F.hour(kt))
-    return _start(staged, "archive", paths, "append", trigger_once, partition_by=ARCHIVE_PARTITIONS)
+    return start_query(staged, "archive", paths, "append", trigger_once, partition_by=ARCHIVE_PARTITIONS)
 
 
 def read_archive(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -220,7 +224,7 @@ def start_risk_scores(messages: DataFrame, paths: StreamPaths, retained: int = 2
         if on_batch is not None:
             on_batch(batch, batch_id)
 
-    return _start(scores, "risk_scores", paths, "append", trigger_once, foreach=write)
+    return start_query(scores, "risk_scores", paths, "append", trigger_once, foreach=write)
 
 
 def final_risk_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillguard.operators.cleaning import clean_transactions
 from tillguard.operators.feed import running_totals_of

@@ -19,13 +19,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.config import WindowConfig
 from tillguard.functions import to_cents
 from tillguard.operators import windows
 from tillguard.sources.topic import parse_transactions
-from tillguard.streaming.jobs import StreamPaths, _start, start_risk_scores
+from tillguard.streaming.jobs import StreamPaths, start_query, start_risk_scores
 from tillguard.streaming.sources import changelog_writer, latest_per_key
 
 ROW_COLUMNS = ["transaction_id", "user_id", "amount", "transaction_timestamp", "product_id",
@@ -93,7 +92,7 @@ def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: Stre
         batch.select(_minute_start("transaction_timestamp", cfg).alias("window_start")).distinct() \
             .write.mode("overwrite").parquet(f"{touched}/source=risk/batch={batch_id}")
 
-    queries = [_start(rows, "window_rows", paths, "append", trigger_once, foreach=write_rows)]
+    queries = [start_query(rows, "window_rows", paths, "append", trigger_once, foreach=write_rows)]
     if trigger_once:
         queries[0].awaitTermination()
     queries.append(start_risk_scores(messages, paths, trigger_once=trigger_once, on_batch=mark_scored))
@@ -115,7 +114,7 @@ def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: Stre
         summaries(affected, scores, cfg=cfg).write.mode("overwrite").parquet(
             f"{paths.sink('window_changelog')}/batch={batch_id}")
 
-    queries.append(_start(marks, "window_summaries", paths, "append", trigger_once, foreach=recompute))
+    queries.append(start_query(marks, "window_summaries", paths, "append", trigger_once, foreach=recompute))
     return queries
 
 
