@@ -120,15 +120,27 @@ def test_sliding_window_membership(spark):
     assert starts == [dt.datetime(2026, 3, 10, 12, 0, 0), dt.datetime(2026, 3, 10, 12, 0, 30)]
 
 
-def test_anchored_windows(spark):
+@pytest.mark.parametrize("block_seconds", [None, 60, 120])
+def test_anchored_windows(spark, block_seconds):
     rows = [event(i, s) for i, s in enumerate([10, 69, 70, 200])]
-    got = windows.anchored_windows(windows.window_rows(events_df(spark, rows))).orderBy("window_start").collect()
+    got = windows.anchored_windows(windows.window_rows(events_df(spark, rows)), block_seconds=block_seconds)
+    got = got.orderBy("window_start").collect()
     assert [(r["window_start"], r["window_end"], r["transaction_count"]) for r in got] == [
         (T0 + dt.timedelta(seconds=10), T0 + dt.timedelta(seconds=70), 2),
         (T0 + dt.timedelta(seconds=70), T0 + dt.timedelta(seconds=200), 1),
     ]
 
 
+def test_anchored_windows_across_dense_blocks(spark):
+    # Events every 7 s, denser than the window, so no gap splits the order; small
+    # blocks force the chain to be resolved by composing block functions.
+    rows = [event(i, 7 * i + (i % 3), amount=float(1 + i % 5)) for i in range(400)]
+    one = windows.anchored_windows(windows.window_rows(events_df(spark, rows)), block_seconds=10 ** 6)
+    many = windows.anchored_windows(windows.window_rows(events_df(spark, rows)), block_seconds=90)
+    assert sorted(one.collect()) == sorted(many.collect())
+    assert one.count() > 40
+
+
 def test_duplicate_and_null_ids(spark):
     ids = ["a", "a", "a", "b", None, None]
     rows = [event(i, i, transaction_id=t) for i, t in enumerate(ids)]

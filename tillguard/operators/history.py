@@ -140,56 +140,3 @@ def global_sequence(
         .drop("_gbucket", "_grn", "_goffset")
     )
 
-
-def global_run_starts(
-    rows: DataFrame,
-    gap_seconds: float,
-    bucket_seconds: int = 3600,
-    ts: str = "transaction_timestamp",
-    tie: str = "transaction_id",
-) -> DataFrame:
-    """Adds ``_run``: the (time, tie) of the first row of the row's run, where
-    a run ends wherever two consecutive rows (global order) are at least
-    ``gap_seconds`` apart, and ``_next_us``: epoch microseconds of the next
-    row in global order (null for the last row).
-
-    The previous row and the forward-filled run start are found inside time
-    buckets; only one row per bucket is ordered globally.
-    """
-    gap = int(gap_seconds * 1_000_000)
-    in_bucket = Window.partitionBy("_rb").orderBy(ts, tie)
-    micros = F.unix_micros(F.col(ts))
-    b = rows.withColumn("_rb", _bucket(F.col(ts), bucket_seconds)).withColumn("_us", micros)
-    b = b.withColumn("_prev_us", F.lag("_us").over(in_bucket)) \
-        .withColumn("_next_in", F.lead("_us").over(in_bucket))
-    per_bucket = b.groupBy("_rb").agg(
-        F.max("_us").alias("_last_us"), F.min("_us").alias("_first_us"),
-    )
-    ordered = Window.orderBy("_rb")
-    per_bucket = per_bucket.withColumn("_before_us", F.lag("_last_us").over(ordered)) \
-        .withColumn("_after_us", F.lead("_first_us").over(ordered))
-    b = b.join(per_bucket.select("_rb", "_before_us", "_after_us"), "_rb")
-    b = b.withColumn("_next_us", F.coalesce(F.col("_next_in"), F.col("_after_us")))
-    prev = F.coalesce(F.col("_prev_us"), F.col("_before_us"))
-    key = F.struct(F.col(ts).alias("t"), F.col(tie).alias("i"))
-    b = b.withColumn(
-        "_start_key", F.when(prev.isNull() | (F.col("_us") - prev >= gap), key)
-    ).withColumn(
-        "_run_in_bucket",
-        F.last("_start_key", ignorenulls=True).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    starts = b.groupBy("_rb").agg(F.max("_start_key").alias("_bucket_last_start"))
-    starts = starts.withColumn(
-        "_carried",
-        F.last("_bucket_last_start", ignorenulls=True).over(
-            ordered.rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    )
-    return (
-        b.join(starts.select("_rb", "_carried"), "_rb")
-        .withColumn("_run", F.coalesce("_run_in_bucket", "_carried"))
-        .drop("_rb", "_us", "_prev_us", "_next_in", "_before_us", "_after_us", "_start_key",
-              "_run_in_bucket", "_carried")
-    )

@@ -3,14 +3,12 @@ KPI series, event-anchored windows and historical summaries."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.config import RiskConfig, WindowConfig
 from tillguard.functions import as_time
 from tillguard.operators.cleaning import clean_events, first_arrivals, first_arrivals_sql
-from tillguard.operators.history import global_run_starts
 from tillguard.operators.risk import RISK_ALERTS_SQL, risk_alerts
 
 
@@ -211,85 +209,12 @@ def historical_summary(flagged: DataFrame, as_of, hours: int = 24,
     )
 
 
-ANCHORED_SCHEMA = ("window_start timestamp, window_end timestamp, duration_seconds double, "
-                   "transaction_count bigint, total_sales decimal(20,2)")
+def anchored_windows(rows: DataFrame, size_seconds: int = 60, block_seconds: int | None = None) -> DataFrame:
+    """Event-anchored windows over the global (time, id) order (see ``anchored``)."""
+    from tillguard.operators.anchored import anchored_windows as resolve
 
-
-def _scan_runs(size_micros: int):
-    """Sequential scan of runs, each in (time, id) order, rows of a run
-    contiguous (a partition may hold many runs and span several batches).
-
-    A window closes at the first event at least ``size`` after its start.
-    A run's last window is closed by the first event after the run (always at
-    least ``size`` later) and stays open after the final run.
-    """
-    def emit(out, start, end, count, total):
-        out["window_start"].append(start)
-        out["window_end"].append(end)
-        out["transaction_count"].append(count)
-        out["total_sales"].append(total)
-
-    def to_frame(out) -> pd.DataFrame:
-        starts = pd.Series(out["window_start"], dtype="int64")
-        ends = pd.Series(out["window_end"], dtype="int64")
-        return pd.DataFrame({
-            "window_start": pd.to_datetime(starts, unit="us"),
-            "window_end": pd.to_datetime(ends, unit="us"),
-            "duration_seconds": (ends - starts) / 1e6,
-            "transaction_count": pd.Series(out["transaction_count"], dtype="int64"),
-            "total_sales": pd.Series(out["total_sales"], dtype="object"),
-        })
-
-    def scan(batches):
-        run = None
-        start = count = total = after = None
-        for pdf in batches:
-            out = {"window_start": [], "window_end": [], "transaction_count": [], "total_sales": []}
-            runs = pdf["_run_us"].tolist()
-            run_ids = pdf["_run_id"].tolist()
-            times = pdf["_us"].tolist()
-            amounts = pdf["amount"].tolist()
-            nexts = pdf["_next_us"].tolist()
-            for r, ri, t, a, nx in zip(runs, run_ids, times, amounts, nexts):
-                if (r, ri) != run:
-                    if start is not None and after is not None and not pd.isna(after):
-                        emit(out, start, int(after), count, total)
-                    run, start = (r, ri), None
-                if start is not None and t >= start + size_micros:
-                    emit(out, start, t, count, total)
-                    start = None
-                if start is None:
-                    start, count, total = t, 0, 0
-                count += 1
-                total += a
-                after = nx
-            yield to_frame(out)
-        out = {"window_start": [], "window_end": [], "transaction_count": [], "total_sales": []}
-        if start is not None and after is not None and not pd.isna(after):
-            emit(out, start, int(after), count, total)
-        yield to_frame(out)
-    return scan
-
-
-def anchored_windows(rows: DataFrame, size_seconds: int = 60) -> DataFrame:
-    """Event-anchored windows over the global (time, id) order.
-
-    Two consecutive events at least ``size`` apart always start a new window,
-    so the order splits into independent runs (found with bucketed windows).
-    Runs are hash-partitioned and each partition is scanned in order by one
-    Arrow-batched pandas function.
-    """
-    runs = global_run_starts(rows.select("transaction_id", "transaction_timestamp", "amount"),
-                             size_seconds)
-    keyed = runs.select(
-        F.unix_micros("_run.t").alias("_run_us"), F.col("_run.i").alias("_run_id"),
-        F.unix_micros("transaction_timestamp").alias("_us"), "_next_us", "transaction_id", "amount",
-    )
-    return (
-        keyed.repartition("_run_us", "_run_id")
-        .sortWithinPartitions("_run_us", "_run_id", "_us", "transaction_id")
-        .mapInPandas(_scan_runs(size_seconds * 1_000_000), ANCHORED_SCHEMA)
-    )
+    return resolve(rows.select("transaction_id", "transaction_timestamp", "amount"), size_seconds,
+                   block_seconds)
 
 
 # DuckDB statements. Window starts are epoch arithmetic on microseconds.

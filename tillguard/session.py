@@ -23,8 +23,10 @@ def shared_dir(spark: SparkSession) -> str:
     session's checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if configured and not context_dir:
+        spark.sparkContext.setCheckpointDir(configured)
+    configured = configured or context_dir
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master

@@ -12,7 +12,6 @@ and per-day totals of events dropped from it, so daily counters stay exact.
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -44,15 +43,6 @@ OUTPUT_SCHEMA = (
 )
 _DAY_US = 86_400_000_000
 
-# The scoring functions run in Python workers; ship them by value so that
-# executors need not have this package installed.
-try:
-    from pyspark import cloudpickle as _cloudpickle
-
-    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, AttributeError):
-    pass
-
 
 def _pattern(method, category, cents) -> int:
     if method in HIGH_RISK_METHODS:
