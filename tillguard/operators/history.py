@@ -43,15 +43,17 @@ def user_sequence(
     if _DAY_SECONDS % bucket_seconds:
         raise ValueError("bucket_seconds must divide a day")
     in_bucket = Window.partitionBy(user, "_bucket").orderBy(ts, tie)
+    bucketed = rows.withColumn("_bucket", _bucket(F.col(ts), bucket_seconds))
     numbered = (
-        rows.withColumn("_bucket", _bucket(F.col(ts), bucket_seconds))
-        .withColumn("_rn", F.row_number().over(in_bucket))
+        bucketed.withColumn("_rn", F.row_number().over(in_bucket))
         .withColumn(
             "_spent_before",
             F.sum(amount).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
         )
     )
-    per_bucket = numbered.groupBy(user, "_bucket").agg(
+    # Bucket totals come from a partial aggregation of the rows themselves, so
+    # only one small row per (user, bucket) and input partition is shuffled.
+    per_bucket = bucketed.groupBy(user, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_amt")
     )
     earlier = Window.partitionBy(user).orderBy("_bucket").rowsBetween(
