@@ -64,3 +64,17 @@ def test_stream_risk_and_windows_equal_batch_with_late_events(spark, sf001):
     want = window_stream.summaries(window_stream.stream_rows(parse_transactions(topic)), scores)
     stored = window_stream.final_window_summaries(spark, paths)
     assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+
+
+def test_risk_scores_with_bounded_dedup_state(spark, sf001):
+    from tillguard.operators import risk
+
+    root = tempfile.mkdtemp(prefix="stream-dedup-test-")
+    paths = streams.StreamPaths(os.path.join(root, "sinks"))
+    topic = spark.read.parquet(f"{sf001}/topic_messages.parquet")
+    query = streams.start_risk_scores(read_topic_stream(spark, f"{sf001}/topic_messages.parquet"), paths,
+                                      redelivery="1 day")
+    streams.await_all(spark, [query])
+    scores = risk.score_history(risk.topic_history_rows(topic))
+    got = streams.final_risk_scores(spark, paths).select(*scores.columns)
+    assert got.exceptAll(scores).count() == 0 and scores.exceptAll(got).count() == 0

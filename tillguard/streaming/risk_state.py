@@ -196,15 +196,27 @@ def make_scorer(user_col: str, cfg: RiskConfig, retained: int):
     return score
 
 
-def scorable_stream(parsed: DataFrame) -> DataFrame:
+def first_delivery(rows: DataFrame, redelivery: str | None) -> DataFrame:
+    """One message per transaction id.
+
+    Without ``redelivery`` every id seen is remembered. With it (for example
+    ``"1 day"``), ids are remembered for that long on the broker clock, which
+    bounds the state; redeliveries come minutes after the original.
+    """
+    if redelivery is None:
+        return rows.dropDuplicates(["transaction_id"])
+    return rows.withWatermark("kafka_timestamp", redelivery).dropDuplicatesWithinWatermark(["transaction_id"])
+
+
+def scorable_stream(parsed: DataFrame, redelivery: str | None = None) -> DataFrame:
     """Parsed broker records that the scorer sees: amount in cents above zero,
     id, user and event time present, the first message per transaction id."""
     cents = to_cents(F.col("amount"))
+    valid = parsed.withColumn("amount", cents).where(
+        F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
+        & F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & (F.col("amount") > 0))
     return (
-        parsed.withColumn("amount", cents)
-        .where(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
-               & F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & (F.col("amount") > 0))
-        .dropDuplicates(["transaction_id"])
+        first_delivery(valid, redelivery)
         .select(
             "user_id", "transaction_id", F.unix_micros("event_time").alias("ts"),
             (F.col("amount") * 100).cast("bigint").alias("cents"), "latitude", "longitude",
@@ -213,9 +225,10 @@ def scorable_stream(parsed: DataFrame) -> DataFrame:
     )
 
 
-def score_stream(parsed: DataFrame, cfg: RiskConfig = RiskConfig(), retained: int = 250) -> DataFrame:
+def score_stream(parsed: DataFrame, cfg: RiskConfig = RiskConfig(), retained: int = 250,
+                 redelivery: str | None = None) -> DataFrame:
     """Changelog of risk scores: one row per (re)scored transaction."""
-    rows = scorable_stream(parsed)
+    rows = scorable_stream(parsed, redelivery)
     return rows.groupBy("user_id").applyInPandasWithState(
         make_scorer("user_id", cfg, retained), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,

@@ -38,13 +38,15 @@ def _minute_start(ts: str, cfg: WindowConfig) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(size)).cast("bigint") * F.lit(size))
 
 
-def stream_rows(parsed: DataFrame) -> DataFrame:
+def stream_rows(parsed: DataFrame, redelivery: str | None = None) -> DataFrame:
     """Clean rows with id and event time, first message per non-empty id."""
+    from tillguard.streaming.risk_state import first_delivery
+
+    valid = parsed.withColumn("amount", to_cents(F.col("amount"))).where(
+        F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
+        & F.col("event_time").isNotNull() & (F.col("amount") > 0))
     return (
-        parsed.withColumn("amount", to_cents(F.col("amount")))
-        .where(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
-               & F.col("event_time").isNotNull() & (F.col("amount") > 0))
-        .dropDuplicates(["transaction_id"])
+        first_delivery(valid, redelivery)
         .withColumnRenamed("event_time", "transaction_timestamp")
         .select(*ROW_COLUMNS)
     )
