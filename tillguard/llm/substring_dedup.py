@@ -73,9 +73,12 @@ def _emit_anchors(length: int):
             # One row asks about an anchor for the whole batch. The batch knows
             # the answer for its other rows, which a salt spreads out.
             salt = np.where(opens, 0, owner % 1021 + 1)
+            # Rows in document order shuffle in fewer bytes.
+            rows = np.flatnonzero(new)
+            rows = rows[np.argsort(owner[rows], kind="stable")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[new].view(np.int64)), pa.array(salt[new].astype(np.int32)),
-                 pa.array(np.minimum(seen[new], 2).astype(np.int32)), pa.array(owner[new])],
+                [pa.array(anchor[rows].view(np.int64)), pa.array(salt[rows].astype(np.int32)),
+                 pa.array(np.minimum(seen[rows], 2).astype(np.int32)), pa.array(owner[rows])],
                 ["anchor", "salt", "seen", "doc_id"])
     return emit
 
@@ -96,7 +99,7 @@ def _emit_windows(window: int):
         starts = np.flatnonzero((np.cumsum(near)[: max(len(hashes) - window + 1, 0)] > 0)
                                 & window_fits(words.first, window))
         return (window_hashes(hashes, window)[starts], part.column("doc_id").to_numpy()[owner[starts]],
-                starts - words.first[owner[starts]])
+                (starts - words.first[owner[starts]]).astype(np.int64))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,25 +116,31 @@ def _emit_windows(window: int):
             run, size = _runs(owner[copies], start[copies])
             run = copies[run]
             asks = np.flatnonzero(opens)
+            asks = asks[np.lexsort((start[asks], owner[asks]))]
             rows = np.concatenate([asks, run])
+            # Runs get a key of their own, so that no task holds a frequent passage.
+            value[run] = mix(value[run] ^ mix(owner[run].view(U64) ^ mix(start[run].view(U64))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(value[rows].view(np.int64)), pa.array(np.arange(len(rows)) >= len(asks)),
-                 pa.array(owner[rows]), pa.array(start[rows].astype(np.int64)),
-                 pa.array(np.concatenate([np.ones(len(asks), np.int64), size]))],
-                ["passage", "known", "doc_id", "start", "starts"])
+                [pa.array(start[rows]), pa.array(value[rows].view(np.int64)), pa.array(owner[rows]),
+                 pa.array(np.concatenate([np.zeros(len(asks), np.int64), size]))],
+                ["start", "passage", "doc_id", "known"])
     return emit
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text").where("doc_id is not null")
+
+
 def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Where windows start that also start earlier in the corpus.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Earlier
+    ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored. Earlier
     means in a document with a smaller id, or before in the same document.
     Returns ``doc_id`` and ``passages``: an array of (``start``, ``starts``),
     ``starts`` windows in a row from word ``start`` on. Documents without any
     are left out. Windows are compared by 64-bit hashes.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    docs = _identified(docs)
     asked = docs.where("text is not null").mapInArrow(
         _emit_anchors(_anchor_length(window)), "anchor long, salt int, seen int, doc_id long")
     shared = (
@@ -139,12 +148,16 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .where("seen > 1").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     )
     windows = docs.join(shared, "doc_id").mapInArrow(
-        _emit_windows(window), "passage long, known boolean, doc_id long, start long, starts long")
-    earliest_first = Window.partitionBy("passage", "known").orderBy("doc_id", "start")
-    return (
-        windows.withColumn("place", F.rank().over(earliest_first)).where("known or place > 1")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts")).alias("passages"))
+        _emit_windows(window), "start long, passage long, doc_id long, known long")
+    earliest_first = Window.partitionBy("passage").orderBy("doc_id", "start")
+    # One number per run shuffles in half the bytes of a pair.
+    run = F.shiftleft("start", 32) + F.greatest("known", F.lit(1))
+    runs = (
+        windows.withColumn("place", F.rank().over(earliest_first)).where("known > 0 or place > 1")
+        .groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
     )
+    passage = lambda r: F.struct(F.shiftright(r, 32).alias("start"), r.bitwiseAND(0xFFFFFFFF).alias("starts"))
+    return runs.select("doc_id", F.transform("runs", passage).alias("passages"))
 
 
 def _cut(window: int):
@@ -184,11 +197,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     no one's earlier copy. Rows that repeat an id must repeat its text; they
     count as one document and get the same result.
     """
-    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     nothing = F.array().cast("array<struct<start:long,starts:long>>")
+    unidentified = docs.where("doc_id is null").select(F.lit(None).cast("long").alias("doc_id"), "text", nothing)
+    # The left side equals the one joined inside repeated_passages, so Spark shuffles the texts once for both.
     return (
-        plain.join(repeated_passages(docs, window), "doc_id", "left")
-        .withColumn("passages", F.coalesce("passages", nothing))
+        _identified(docs).join(repeated_passages(docs, window), "doc_id", "left")
+        .withColumn("passages", F.coalesce("passages", nothing)).union(unidentified)
         .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept string")
     )
 
