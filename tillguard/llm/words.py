@@ -42,6 +42,17 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    if not len(data):
+        return np.zeros(len(begin), U64)
+    # Span value = sum(byte * base**(i - begin)), taken from running sums.
+    sums = np.zeros(len(data) + 1, dtype=U64)
+    np.cumsum((data.astype(U64) + U64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    value = (sums[end] - sums[begin]) * _powers(_BASE_INVERSE, len(data) + 1)[begin]
+    return mix(value + (end - begin).astype(U64) * _STEP)
+
+
 class WordBatch:
     """The words of a batch of texts.
 
@@ -82,13 +93,7 @@ class WordBatch:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word."""
-        if not len(self.begin):
-            return np.empty(0, U64)
-        # Word value = sum(byte * base**(i - begin)), taken from running sums.
-        sums = np.zeros(len(self.data) + 1, dtype=U64)
-        np.cumsum((self.data.astype(U64) + U64(1)) * _powers(_BASE, len(self.data)), out=sums[1:])
-        value = (sums[self.end] - sums[self.begin]) * _powers(_BASE_INVERSE, len(self.data))[self.begin]
-        return mix(value + (self.end - self.begin).astype(U64) * _STEP)
+        return span_hashes(self.data, self.begin, self.end)
 
     def text_of_word(self) -> np.ndarray:
         """For each word, the number of its text in the batch."""
