@@ -29,7 +29,7 @@ MODEL = "piece_bpe_32k.model"
 #: The sign that stands for a space inside pieces, U+2581.
 SPACE = "▁".encode()
 #: Bytes of text whose distinct words are segmented together.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 class CharacterMap:
