@@ -177,9 +177,9 @@ def test_validation_issues(spark):
 
     # Invented messages for the test.
     msgs = [
-        message(0, {"transaction_id": "txn_123456", "user_id": "user_123", "amount": 99.99,
+        message(0, {"transaction_id": "order-7", "user_id": "ada", "amount": 12.5,
                     "timestamp": "2026-03-10T12:00:00.123456+00:00"}),
-        message(1, {"transaction_id": "", "user_id": "user_123", "amount": -50, "timestamp": "invalid_timestamp"}),
+        message(1, {"transaction_id": "", "user_id": "bo", "amount": -3, "timestamp": "2026-03-10T12:00:00Z\n"}),
         message(2, {"transaction_id": "x", "user_id": "y", "amount": 0, "timestamp": "2026-03-10 12:00:00"}),
         message(3, {"transaction_id": "x", "user_id": "y", "amount": "12,50"}),
         message(4, "not json"),

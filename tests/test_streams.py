@@ -78,3 +78,23 @@ def test_risk_scores_with_bounded_dedup_state(spark, sf001):
     scores = risk.score_history(risk.topic_history_rows(topic))
     got = streams.final_risk_scores(spark, paths).select(*scores.columns)
     assert got.exceptAll(scores).count() == 0 and scores.exceptAll(got).count() == 0
+
+
+def test_a_very_late_event_is_scored_in_its_place(spark):
+    from tests.helpers import TOPIC_SCHEMA, event, message, wire_payload
+    from tillguard.operators import risk
+
+    # One invented user with a long history, a device without a name, and an event that belongs near its start.
+    events = [event(i, seconds=400.0 * i, amount=10.0 + i % 7, device="" if i % 5 == 0 else "desktop") for i in range(400)]
+    late = event(1000, seconds=2050.0, amount=900.0)
+    root = tempfile.mkdtemp(prefix="stream-late-test-")
+    landing, paths = os.path.join(root, "landing"), streams.StreamPaths(os.path.join(root, "sinks"))
+    for n, part in enumerate(([*enumerate(events)], [(1000, late)])):
+        rows = [message(i, wire_payload(e), key=e["transaction_id"]) for i, e in part]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(os.path.join(landing, f"piece={n}"))
+        streams.await_all(spark, [streams.start_risk_scores(read_topic_stream(spark, landing), paths)])
+    topic = spark.read.parquet(landing).drop("piece")
+    scores = risk.score_history(risk.topic_history_rows(topic))
+    got = streams.final_risk_scores(spark, paths).select(*scores.columns)
+    assert got.count() == 401
+    assert got.exceptAll(scores).count() == 0 and scores.exceptAll(got).count() == 0

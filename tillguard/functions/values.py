@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 # Accepted event time text: date, 'T' or space, time, optional fraction of
 # 1-6 digits, optional 'Z' or +/-hh:mm offset (no zone means UTC).
 EVENT_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 )
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # E-mail validity pattern of the warehouse load.
 EMAIL_PATTERN = r"^[A-Za-z0-9+_.-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"

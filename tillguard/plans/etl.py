@@ -32,7 +32,7 @@ def run_etl(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
     ts = F.col("transaction_timestamp")
     dated = (clean.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
              .withColumn("day", F.dayofmonth(ts)))
-    (clustered(dated, ["year", "month", "day", "transaction_timestamp"])
+    (clustered(dated, ["year", "month", "day"])
      .write.mode("overwrite").partitionBy("year", "month", "day")
      .parquet(f"{out_dir}/tables/clean_transactions"))
     stored = spark.read.parquet(f"{out_dir}/tables/clean_transactions").drop("year", "month", "day")

@@ -68,6 +68,8 @@ def load_day(spark: SparkSession, events: DataFrame, files: DataFrame, day: dt.d
         has_files = n > 0 or not source.isEmpty()
         if n > 0:
             _overwrite_day(staged, f"{tables_dir}/{name}")
+        else:  # a reload without rows empties the day
+            staged.drop("load_date").write.mode("overwrite").parquet(f"{tables_dir}/{name}/load_date={day}")
         staged.unpersist()
         counts.append((name, n, has_files))
     return spark.createDataFrame(counts, "table_name string, record_count bigint, has_files boolean")

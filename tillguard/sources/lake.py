@@ -38,19 +38,21 @@ def write_partitioned(rows: DataFrame, path: str, ts: str = "transaction_timesta
                       levels: tuple = ("year", "month", "day", "hour")) -> None:
     """Append rows as Parquet under ``year=/month=/day=/hour=`` folders of ``ts``.
 
-    Rows are range-partitioned on the partition columns and the time itself,
-    so each task writes a contiguous stretch of time (few files per folder)
-    and a busy hour is split across tasks instead of landing in one.
+    Rows of a folder are brought together, so it gets few files; a busy hour,
+    or many rows without a time, are split across tasks.
     """
     parts = hour_partitions(ts)
     staged = rows.select("*", *[parts[name].alias(name) for name in levels])
-    clustered(staged, list(levels) + [ts]).write.mode("append").partitionBy(*levels).parquet(path)
+    clustered(staged, list(levels)).write.mode("append").partitionBy(*levels).parquet(path)
 
 
-def clustered(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Range-partitioned on ``order`` with the session's shuffle partition count."""
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(n, *order)
+def clustered(rows: DataFrame, folders: list[str]) -> DataFrame:
+    """Rows of a folder together, in as many tasks as their size asks for.
+
+    Adaptive execution splits a folder that is too big for one task, also
+    where all its rows are alike, as those without a time are.
+    """
+    return rows.hint("rebalance", *folders)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:

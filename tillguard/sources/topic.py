@@ -45,8 +45,8 @@ WIRE_SCHEMA = T.StructType([
 WIRE_FIELDS = [f.name for f in WIRE_SCHEMA.fields]
 
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def message_object(value: Column) -> Column:

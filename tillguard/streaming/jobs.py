@@ -204,13 +204,13 @@ RISK_ALERT_COLUMNS = ["transaction_id", "user_id", "fraud_score", "alert_level",
                       "transaction_timestamp"]
 
 
-def start_risk_scores(messages: DataFrame, paths: StreamPaths, retained: int = 250,
+def start_risk_scores(messages: DataFrame, paths: StreamPaths,
                       trigger_once: bool = True, on_batch=None, redelivery: str | None = None) -> StreamingQuery:
     """Per-user stateful scoring; each micro-batch appends its (re)scores to a
     changelog and publishes the alerts among them as keyed JSON messages."""
     from tillguard.streaming.risk_state import score_stream
 
-    scores = score_stream(parse_transactions(messages), retained=retained, redelivery=redelivery)
+    scores = score_stream(parse_transactions(messages), redelivery=redelivery)
     log = changelog_writer(paths.sink("risk_scores"), hour_of="transaction_timestamp")
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -2,17 +2,18 @@
 
 Events are scored as soon as they arrive, against the user's earlier events
 in (event time, id) order. An event that arrives after later events of the
-same user is inserted in order and every retained event after it is scored
-again; the output is a changelog in which the last row per transaction is
-its final score. State per user holds the last ``retained`` events (enough to
-re-score anything inserted within ``retained - depth`` positions of the end)
-and per-day totals of events dropped from it, so daily counters stay exact.
+same user is inserted in order and every event after it is scored again; the
+output is a changelog in which the last row per transaction is its final
+score. State holds all events of a user, so scores are exact however late an
+event comes.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,8 +32,7 @@ from tillguard.operators.risk import (
 
 STATE_SCHEMA = (
     "ts array<bigint>, ids array<string>, cents array<bigint>, lat array<double>, lon array<double>, "
-    "dev array<string>, pat array<int>, pid array<string>, pname array<string>, cat array<string>, "
-    "trimmed bigint, days array<bigint>, day_n array<bigint>, day_cents array<bigint>"
+    "dev array<string>, pat array<int>, pid array<string>, pname array<string>, cat array<string>"
 )
 OUTPUT_SCHEMA = (
     "transaction_id string, user_id string, amount decimal(10,2), transaction_timestamp timestamp, "
@@ -106,23 +106,21 @@ def _level(total: int) -> str:
     return "CRITICAL" if total >= 8000 else "HIGH" if total >= 6000 else "MEDIUM" if total >= 4000 else "LOW"
 
 
-def make_scorer(user_col: str, cfg: RiskConfig, retained: int):
-    depth = max(cfg.amount_history, cfg.device_history)
-    if retained <= depth:
-        raise ValueError("retained must exceed the history depth")
+def make_scorer(user_col: str, cfg: RiskConfig):
     # Only plain values are captured, so the function pickles without this package.
     weights = tuple(cfg.weights)
     cut = int(round(cfg.reason_cutoff * 100))
     amount_depth, device_depth = cfg.amount_history, cfg.device_history
 
+    def named(text):
+        return "unknown" if text is None else text
+
     def score(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user = key[0]
         if state.exists:
-            (ts, ids, cents, lat, lon, dev, pat, pid, pname, cat, trimmed, days, day_n, day_c) = state.get
-            ev = [list(x) for x in zip(ts, ids, cents, lat, lon, dev, pat, pid, pname, cat)]
-            day_tot = {d: [n, c] for d, n, c in zip(days, day_n, day_c)}
+            ev = [list(x) for x in zip(*state.get)]
         else:
-            ev, trimmed, day_tot = [], 0, {}
+            ev = []
         known = {e[1] for e in ev}
         new_ids = set()
         for pdf in batches:
@@ -133,17 +131,19 @@ def make_scorer(user_col: str, cfg: RiskConfig, retained: int):
                 new_ids.add(r.transaction_id)
                 c = int(r.cents)
                 ev.append([int(r.ts), r.transaction_id, c, r.latitude, r.longitude,
-                           f"{r.device_type or 'unknown'}_{r.browser or 'unknown'}",
+                           f"{named(r.device_type)}_{named(r.browser)}",
                            _pattern(r.payment_method, r.product_category, c),
                            r.product_id, r.product_name, r.product_category])
         if not new_ids:
             return
         ev.sort(key=lambda e: (e[0], e[1]))
         start = min(i for i, e in enumerate(ev) if e[1] in new_ids)
+        times = [e[0] for e in ev]
+        spent_before = list(accumulate((e[2] for e in ev), initial=0))
         out = []
         for j in range(start, len(ev)):
             t, tid, a, la, lo, dv, pp = ev[j][:7]
-            first = trimmed == 0 and j == 0
+            first = j == 0
             prev = ev[j - 1] if j > 0 else None
             d = None if prev is None else t - prev[0]
             hist = [e[2] for e in ev[max(0, j - amount_depth):j]]
@@ -159,28 +159,13 @@ def make_scorer(user_col: str, cfg: RiskConfig, retained: int):
             total = sum(p * w for p, w in zip(pts, weights))
             fired = [text for p, text in zip(pts, REASONS) if p > cut]
             day = t // _DAY_US
-            same_day = [e[2] for e in ev[:j] if e[0] // _DAY_US == day]
-            base_n, base_c = day_tot.get(day, [0, 0])
+            opened = bisect_left(times, day * _DAY_US)
             out.append((
                 tid, user, a, pd.Timestamp(t, unit="us"), total / 10000.0, _level(total),
                 "; ".join(fired) if fired else NO_REASON, *[p / 100.0 for p in pts],
-                base_n + len(same_day), base_c + sum(same_day), ev[j][7], ev[j][8], ev[j][9],
+                j - opened, spent_before[j] - spent_before[opened], ev[j][7], ev[j][8], ev[j][9],
             ))
-        if len(ev) > retained:
-            drop, ev = ev[: len(ev) - retained], ev[len(ev) - retained:]
-            trimmed += len(drop)
-            for e in drop:
-                tot = day_tot.setdefault(e[0] // _DAY_US, [0, 0])
-                tot[0] += 1
-                tot[1] += e[2]
-            oldest_day = ev[0][0] // _DAY_US
-            day_tot = {d: v for d, v in day_tot.items() if d >= oldest_day}
-        cols = list(zip(*ev))
-        state.update((
-            list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), list(cols[4]), list(cols[5]),
-            list(cols[6]), list(cols[7]), list(cols[8]), list(cols[9]), trimmed,
-            list(day_tot), [v[0] for v in day_tot.values()], [v[1] for v in day_tot.values()],
-        ))
+        state.update(tuple(map(list, zip(*ev))))
         frame = pd.DataFrame(out, columns=[
             "transaction_id", "user_id", "_cents", "transaction_timestamp", "fraud_score", "alert_level",
             "fraud_reason", "amount_risk", "velocity_risk", "geographic_risk", "device_risk",
@@ -225,11 +210,11 @@ def scorable_stream(parsed: DataFrame, redelivery: str | None = None) -> DataFra
     )
 
 
-def score_stream(parsed: DataFrame, cfg: RiskConfig = RiskConfig(), retained: int = 250,
+def score_stream(parsed: DataFrame, cfg: RiskConfig = RiskConfig(),
                  redelivery: str | None = None) -> DataFrame:
     """Changelog of risk scores: one row per (re)scored transaction."""
     rows = scorable_stream(parsed, redelivery)
     return rows.groupBy("user_id").applyInPandasWithState(
-        make_scorer("user_id", cfg, retained), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+        make_scorer("user_id", cfg), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,
     )
