@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillguard.llm import decontamination, pieces, quality, toxicity
-from tillguard.llm.chat_format import format_conversations, read_learned, read_turns
+from tillguard.llm.chat_format import best_paths, format_conversations, read_learned, read_turns
 from tillguard.llm.main_text import main_text
 from tillguard.llm.personal_data import KINDS, find_personal_data, masked
 from tillguard.llm.similarity_join import similar_texts
@@ -134,6 +134,31 @@ def test_best_branch_of_a_reply_tree(spark):
         (3, 1): ([("us\ner", "")], [])}
 
 
+def test_best_paths_of_long_and_short_trees_equal_a_plain_walk(spark):
+    # Invented reply trees: a chain of 300 messages beside short chains and branching trees.
+    draw = np.random.default_rng(3)
+    trees = {}
+    for tree in range(20):
+        count = 300 if tree == 0 else int(draw.integers(1, 30))
+        trees[tree] = {i: (i - 1 if tree % 2 == 0 else int(draw.integers(0, i)), float(draw.integers(0, 9)))
+                       for i in range(1, count + 1)}
+    rows = [(tree, i, parent or None, score) for tree, said in trees.items() for i, (parent, score) in said.items()]
+    got = {}
+    for r in best_paths(spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, score double"), 2).collect():
+        got.setdefault((r.tree_id, r.branch), []).append((r.depth, r.message_id))
+    want = {}
+    for tree, said in trees.items():
+        paths = []
+        for leaf in said.keys() - {parent for parent, _ in said.values()}:
+            way = [leaf]
+            while said[way[0]][0]:
+                way.insert(0, said[way[0]][0])
+            paths.append((-sum(said[i][1] for i in way) / len(way), leaf, way))
+        for branch, (_, _, way) in enumerate(sorted(paths)[:2], 1):
+            want[tree, branch] = list(enumerate(way, 1))
+    assert {path: sorted(steps) for path, steps in got.items()} == want
+
+
 def test_pieces_equal_the_library_and_lead_back_to_the_text():
     import sentencepiece as spm
 

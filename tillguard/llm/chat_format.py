@@ -32,7 +32,11 @@ def unescape(text: Column) -> Column:
 
 
 def _way_up(messages: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    """Per message: its depth, the score of its path, and its ancestors 1, 2, 4 ... steps up (``up_0`` ...)."""
+    """Per message: its depth, the score of its path, and its ancestors 1, 2, 4 ... steps up (``up_0`` ...).
+
+    A tree whose messages have all reached their root is set aside, so that one
+    long conversation does not keep the short ones in the joins.
+    """
     spark = messages.sparkSession
     known = messages.select("tree_id", F.col("message_id").alias("parent_id")).distinct()
     nodes = (
@@ -41,20 +45,29 @@ def _way_up(messages: DataFrame, folder: str) -> tuple[DataFrame, int]:
                 F.lit(1).cast("long").alias("depth"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"))
         .dropDuplicates(["tree_id", "message_id"])
     )
-    step = 0
+    step, finished = 0, []
     while True:
         nodes.write.parquet(f"{folder}/way_{step}")
         nodes = spark.read.parquet(f"{folder}/way_{step}")
-        open_ways, size = nodes.agg(F.count(f"up_{step}"), F.count("*")).first()
+        up, further = f"up_{step}", f"up_{step + 1}"
+        open_ways, size = nodes.agg(F.count(up), F.count("*")).first()
         if not open_ways or 1 << step > size:  # a way longer than the messages goes round in a circle
-            return nodes.where(F.col(f"up_{step}").isNull()), step
-        above = nodes.select(
-            "tree_id", F.col("message_id").alias(f"up_{step}"), F.col(f"up_{step}").alias(f"up_{step + 1}"),
+            nodes.where(F.col(up).isNull()).write.parquet(f"{folder}/finished_{step}")
+            # Trees set aside early lack the later steps, which read as null.
+            return spark.read.schema(nodes.schema).parquet(*finished, f"{folder}/finished_{step}"), step
+        trees = nodes.where(F.col(up).isNotNull()).select("tree_id").distinct()
+        finished.append(f"{folder}/finished_{step}")
+        nodes.join(trees, "tree_id", "left_anti").write.parquet(finished[-1])
+        going = nodes.join(trees, "tree_id", "left_semi")
+        above = going.select(
+            "tree_id", F.col("message_id").alias(up), F.col(up).alias(further),
             F.col("depth").alias("more"), F.col("total").alias("extra"))
-        nodes = nodes.join(above, ["tree_id", f"up_{step}"], "left").select(
-            "tree_id", "message_id", *[f"up_{k}" for k in range(step + 2)],
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("extra", F.lit(0.0))).alias("total"))
+        ups = [f"up_{k}" for k in range(step + 2)]
+        climbed = going.where(F.col(up).isNotNull()).join(above, ["tree_id", up]).select(
+            "tree_id", "message_id", *ups, (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("extra")).alias("total"))
+        at_root = going.where(F.col(up).isNull()).withColumn(further, F.lit(None).cast(nodes.schema[up].dataType))
+        nodes = climbed.unionByName(at_root)
         step += 1
 
 
@@ -77,7 +90,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         .select("tree_id", "branch", "message_id", "depth")
     )
     # Each message at 2**k steps or more from the root adds its ancestor so many steps up: every one is reached once.
-    for k in range(steps):
+    # The longest steps come first, while there are few messages to take them.
+    for k in reversed(range(steps)):
         ups = nodes.where(F.col(f"up_{k}").isNotNull()).select("tree_id", "message_id", F.col(f"up_{k}").alias("up"))
         further = paths.join(ups, ["tree_id", "message_id"]).select(
             "tree_id", "branch", F.col("up").alias("message_id"), (F.col("depth") - (1 << k)).alias("depth"))
