@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillguard.config import RiskConfig
+from tillguard.config import RiskConfig, RuleConfig
 from tillguard.operators.cleaning import (
     HISTORY_ROWS_SQL,
     clean_events,
@@ -243,6 +243,39 @@ def scorer_summary(events: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFra
     ).withColumn("alert_threshold", F.lit(cfg.alert_threshold))
 
 
+def user_risk_profile(scores: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
+    """Per user of scored transactions: alerts by level, the latest score and the share alerted."""
+    alerted = F.col("fraud_score") >= F.lit(cfg.alert_threshold)
+    levels = {f"{level.lower()}_alerts": F.count_if(alerted & (F.col("alert_level") == level))
+              for level in ("CRITICAL", "HIGH", "MEDIUM")}
+    return scores.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        *[count.alias(name) for name, count in levels.items()],
+        F.max_by("fraud_score", F.struct("transaction_timestamp", "transaction_id")).alias("latest_score"),
+    ).withColumn("alerted_share", sum(F.col(name) for name in levels) / F.col("transaction_count"))
+
+
+def detector_agreement(scores: DataFrame, rules: RuleConfig = RuleConfig(),
+                       cfg: RiskConfig = RiskConfig()) -> DataFrame:
+    """Per day, how many scored transactions the fixed rules flag, the risk score flags, both or neither.
+
+    The rules flag a high amount, and every transaction of a user's burst.
+    """
+    placed = scores.withColumn("_start", F.window("transaction_timestamp", rules.burst_window)["start"])
+    together = F.count(F.lit(1)).over(Window.partitionBy("user_id", "_start"))
+    by_rule = F.coalesce(F.col("amount") > rules.high_amount, F.lit(False)) | (together >= rules.burst_min_count)
+    flagged = placed.select(
+        F.to_date("transaction_timestamp").alias("event_date"), by_rule.alias("_rule"),
+        (F.col("fraud_score") >= F.lit(cfg.alert_threshold)).alias("_risk"))
+    return flagged.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if("_rule").alias("rule_flagged"),
+        F.count_if("_risk").alias("risk_flagged"),
+        F.count_if(F.col("_rule") & F.col("_risk")).alias("both_flagged"),
+        F.count_if(~F.col("_rule") & ~F.col("_risk")).alias("neither_flagged"),
+    )
+
+
 _CENTS = "CAST(round(amount * 100) AS HUGEINT)"
 
 def risk_scores_sql(history_sql: str) -> str:

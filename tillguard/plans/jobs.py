@@ -115,6 +115,14 @@ def scorer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.scorer_summary(_events(spark, base_dir))
 
 
+def user_risk_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return risk.user_risk_profile(risk.risk_scores(_events(spark, base_dir)))
+
+
+def detector_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return risk.detector_agreement(risk.risk_scores(_events(spark, base_dir)))
+
+
 # Sales marts
 
 def daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -497,6 +505,13 @@ def fraud_pattern_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report
 
 
+def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _events(spark, base_dir)
+    as_of = clocks.sales_clock(events)
+    report = reports.sales_report(cleaning.clean_transactions(events), _alerts(spark, base_dir), as_of)
+    return reports.saved_document(report, f"{run_dir(spark, 'sales-report')}/sales_report_{_stamp(as_of)}")
+
+
 def fraud_monitoring_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status row; the pattern report and, when escalating, the notice are written."""
     alerts = _alerts(spark, base_dir)
@@ -515,9 +530,7 @@ def analytics_export(spark: SparkSession, base_dir: str) -> DataFrame:
     as_of = clocks.sales_clock(events)
     rows = windows.window_rows(events)
     export = reports.analytics_export(windows.flag_fraud(rows, events), rows, as_of)
-    export.select(F.to_json(F.struct(*export.columns)).alias("value")).write.mode("overwrite").text(
-        f"{run_dir(spark, 'analytics-export')}/analytics_{_stamp(as_of)}")
-    return export
+    return reports.saved_document(export, f"{run_dir(spark, 'analytics-export')}/analytics_{_stamp(as_of)}")
 
 
 # Streams over the sales topic (files of broker records), run to the end of the input

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.functions import as_time
-from tillguard.operators import monitoring, windows
+from tillguard.operators import monitoring, sales, windows
 
 
 def nested(rows: DataFrame, order: list[str], name: str) -> DataFrame:
@@ -26,13 +26,21 @@ def _one_struct(row: DataFrame, name: str) -> DataFrame:
     return row.select(F.struct(*row.columns).alias(name))
 
 
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_document(report: DataFrame, folder: str) -> str:
     """Save a one-row report as a single JSON file in ``folder`` (name the folder by the report time)."""
-    report.coalesce(1).write.mode("overwrite").option(
-        "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(folder)
+    report.coalesce(1).write.mode("overwrite").option("timestampFormat", TIME_FORMAT).json(folder)
     return folder
 
 
+def saved_document(report: DataFrame, folder: str) -> DataFrame:
+    """The report as saved in ``folder``, so that it is computed once."""
+    write_document(report, folder)
+    return report.sparkSession.read.schema(report.schema).option("timestampFormat", TIME_FORMAT).json(folder)
+
+
 def fraud_report(alerts: DataFrame, clean: DataFrame, as_of) -> DataFrame:
     """Summary, hourly pattern, top users, countries and devices of the last 24 hours."""
     t = as_time(as_of)
@@ -82,6 +90,17 @@ def analytics_export(flagged: DataFrame, rows: DataFrame, as_of) -> DataFrame:
     )
 
 
+def sales_report(clean: DataFrame, alerts: DataFrame, as_of) -> DataFrame:
+    """Today's sales, the latest seven days of sales and of fraud alerts, and the top products."""
+    days = nested(sales.recent_days(sales.daily_sales(clean), "sale_date"), ["sale_date"], "sales_days")
+    fraud = nested(sales.recent_days(monitoring.fraud_daily(alerts), "alert_date"), ["alert_date"], "fraud_days")
+    top = nested(sales.top_products(sales.product_performance(clean)), ["rank"], "top_products")
+    return (
+        _one_struct(sales.today_summary(clean, as_of), "today").crossJoin(days).crossJoin(fraud).crossJoin(top)
+        .select(as_time(as_of).alias("report_time"), "today", "sales_days", "fraud_days", "top_products")
+    )
+
+
 def fraud_monitoring_run(alerts: DataFrame, clean: DataFrame, as_of) -> DataFrame:
     """Detection health, latency and escalation combined into one status row."""
     health = monitoring.fraud_health(alerts, as_of).select("healthy")
