@@ -543,7 +543,7 @@ def stream_fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     paths = streams.StreamPaths(run_dir(spark, "stream-alerts"))
     queries = streams.start_alerts(streams.read_topic_stream(spark, _topic_path(base_dir)), paths)
-    streams.await_all(spark, queries)
+    streams.await_all(queries)
     return streams.final_alerts(spark, paths)
 
 
@@ -551,7 +551,7 @@ def stream_live_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     paths = streams.StreamPaths(run_dir(spark, "stream-metrics"))
     q = streams.start_live_metrics(streams.read_topic_stream(spark, _topic_path(base_dir)), paths)
-    streams.await_all(spark, [q])
+    streams.await_all([q])
     return streams.final_live_metrics(spark, paths)
 
 
@@ -559,7 +559,7 @@ def stream_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     paths = streams.StreamPaths(run_dir(spark, "stream-archive"))
     q = streams.start_archive(streams.read_topic_stream(spark, _topic_path(base_dir)), paths)
-    streams.await_all(spark, [q])
+    streams.await_all([q])
     return streams.read_archive(spark, paths).select(
         "topic", "partition", "offset", "transaction_id", "amount", "kafka_key", "kafka_timestamp",
         "year", "month", "day", "hour")
@@ -575,7 +575,7 @@ def stream_risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     paths = streams.StreamPaths(run_dir(spark, "stream-risk"))
     q = streams.start_risk_scores(streams.read_topic_stream(spark, _topic_path(base_dir)), paths)
-    streams.await_all(spark, [q])
+    streams.await_all([q])
     return streams.final_risk_alerts(spark, paths)
 
 
@@ -587,7 +587,7 @@ def stream_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = streams.StreamPaths(run_dir(spark, "stream-windows"))
     queries = window_stream.start_window_summaries(
         spark, streams.read_topic_stream(spark, _topic_path(base_dir)), paths)
-    streams.await_all(spark, queries)
+    streams.await_all(queries)
     stored = window_stream.final_window_summaries(spark, paths)
     stored.write.mode("overwrite").parquet(paths.sink("windows"))
     stored = spark.read.parquet(paths.sink("windows"))

@@ -3,9 +3,8 @@
 Each sink has its own checkpoint. Update-mode aggregates go to a changelog
 (one folder per micro-batch) whose final state is the last row per key.
 
-``lateness`` bounds state with an event-time watermark: events later than
-that are dropped. The default (None) counts every event however late, which
-keeps dedup keys and window aggregates in the state store indefinitely.
+Every event counts however late it comes, so the state store keeps the ids
+seen and the window aggregates for good.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 import zlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +20,7 @@ from tillguard.config import RuleConfig, WindowConfig
 from tillguard.functions import alert_level
 from tillguard.operators.rules import BURST_REASON, HIGH_AMOUNT_REASON
 from tillguard.sources.topic import message_columns, parse_transactions, wire_events
-from tillguard.streaming.sources import changelog_writer, latest_per_key, read_topic_stream
+from tillguard.streaming.sources import changelog_writer, create_changelog, latest_per_key, read_topic_stream
 
 
 ALERT_COLUMNS = ["transaction_id", "user_id", "amount", "fraud_reason", "fraud_score",
@@ -56,7 +55,7 @@ def start_query(df: DataFrame, name: str, paths: StreamPaths, mode: str, trigger
 
 
 def scorable(messages: DataFrame) -> DataFrame:
-    """Parsed messages with id, user and event time, one per non-empty id within the lateness."""
+    """Parsed messages with id, user and event time, the id not empty."""
     return (
         parse_transactions(messages)
         .where(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
@@ -64,76 +63,88 @@ def scorable(messages: DataFrame) -> DataFrame:
     )
 
 
-def _late(rows: DataFrame, lateness: str | None) -> DataFrame:
-    return rows if lateness is None else rows.withWatermark("event_time", lateness)
+ALERT_BODY = ["user_id", "amount", "fraud_score", "alert_level", "alert_timestamp"]
+# A log row tells of one alert at one place: a user's burst window. Its body is
+# null once the alert no longer holds there.
+ALERT_LOG_KEYS = ["transaction_id", "fraud_reason", "place_user", "place_start"]
+ALERT_LOG_SCHEMA = ("transaction_id string, fraud_reason string, place_user string, place_start timestamp, "
+                    "alert struct<user_id: string, amount: double, fraud_score: double, alert_level: string, "
+                    "alert_timestamp: timestamp>, key binary, value binary")
+
+
+def _fired(row: Column, in_window: Column, cfg: RuleConfig) -> Column:
+    """The alerts of a transaction that is one of ``in_window`` in its user's burst window."""
+    def alert(reason: str, score: Column) -> Column:
+        return F.struct(F.lit(reason).alias("fraud_reason"), F.struct(
+            row["user_id"].alias("user_id"), row["amount"].alias("amount"), score.alias("fraud_score"),
+            alert_level(score, with_low=False).alias("alert_level"),
+            row["event_time"].alias("alert_timestamp")).alias("now"))
+
+    high = F.when(row["amount"] > 2 * cfg.high_amount, F.lit(0.9)).otherwise(F.lit(0.7))
+    burst = F.when(in_window >= cfg.burst_high_count, F.lit(0.9)).otherwise(F.lit(0.6))
+    return F.array_compact(F.array(
+        F.when(row["amount"] > cfg.high_amount, alert(HIGH_AMOUNT_REASON, high)),
+        F.when(in_window >= cfg.burst_min_count, alert(BURST_REASON, burst))))
 
 
 def start_alerts(messages: DataFrame, paths: StreamPaths, cfg: RuleConfig = RuleConfig(),
-                 lateness: str | None = None, trigger_once: bool = True) -> list[StreamingQuery]:
-    """Rule alerts without long-lived state.
-
-    Each micro-batch appends its scorable rows to a row log (partitioned by
-    event hour), publishes its high-amount alerts as keyed JSON messages,
-    and recomputes the burst windows it touched from the row log, so a late
-    or redelivered message updates exactly the windows it belongs to. A
-    transaction id counts once per window (its first delivery). ``lateness``
-    is accepted for symmetry with the stateful jobs and unused: nothing is
-    dropped.
+                 trigger_once: bool = True, interval: str = "60 seconds") -> list[StreamingQuery]:
+    """Rule alerts, each published once as a JSON message keyed by transaction id.
+
+    A transaction counts by its first delivery, which the state store keeps
+    per id with every place (user and burst window) that its deliveries named.
+    A micro-batch appends its transactions to a row log by event hour, judges
+    the windows it touched anew from that log, and publishes only what differs
+    from the alerts published before. A later message for the same id and
+    reason replaces the earlier one; one without a score takes the alert back,
+    as when an earlier delivery turns up with another amount.
     """
     spark = messages.sparkSession
-    rows = scorable(messages).select(
-        "transaction_id", "user_id", "amount", "event_time", "kafka_timestamp", "partition", "offset",
-        F.window("event_time", cfg.burst_window).start.alias("window_start"))
-    rows_log = changelog_writer(paths.sink("alert_rows"), hour_of="event_time")
-    high_log = changelog_writer(paths.sink("high_amount_alerts"))
-    burst_log = changelog_writer(paths.sink("burst_windows"))
-    t = cfg.high_amount
+    placed = scorable(messages).withColumn("place_start", F.window("event_time", cfg.burst_window).start)
+    rows = placed.groupBy("transaction_id").agg(
+        F.min_by(F.struct("user_id", "amount", "event_time", "place_start"),
+                 F.struct("kafka_timestamp", "partition", "offset")).alias("first"),
+        F.collect_set(F.struct(F.col("user_id").alias("place_user"), "place_start")).alias("places"))
+    rows_path, alerts_path = paths.sink("alert_rows"), paths.sink("rule_alerts")
+    rows_log = changelog_writer(rows_path, hour_of="place_start")
+    alerts_log = changelog_writer(alerts_path, hour_of="place_start")
+    create_changelog(spark, alerts_path, ALERT_LOG_SCHEMA, hourly=True)
+    place = ["hour", "place_user", "place_start"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows_log(batch, batch_id)
-        score = F.when(F.col("amount") > 2 * t, F.lit(0.9)).otherwise(F.lit(0.7))
-        high = batch.where(F.col("amount") > t).select(
-            "transaction_id", "user_id", "amount", F.lit(HIGH_AMOUNT_REASON).alias("fraud_reason"),
-            score.alias("fraud_score"), alert_level(score, with_low=False).alias("alert_level"),
-            F.col("event_time").alias("alert_timestamp"))
-        high_log(high.withColumns(message_columns(high)), batch_id)
-        keys = batch.select("user_id", "window_start").distinct()
-        hours = batch.select(F.date_trunc("hour", "event_time").alias("hour")).distinct()
-        stored = spark.read.parquet(paths.sink("alert_rows")).join(hours, "hour", "left_semi") \
-            .join(keys, ["user_id", "window_start"], "left_semi")
-        first = Window.partitionBy("transaction_id").orderBy("kafka_timestamp", "partition", "offset")
-        unique = stored.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1)
-        bursts = unique.groupBy("user_id", "window_start").agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            F.sort_array(F.collect_list(F.struct(F.col("event_time").alias("t"),
-                                                 F.col("transaction_id").alias("i"),
-                                                 F.col("amount").alias("a")))).alias("m"))
-        burst_log(bursts, batch_id)
-
-    return [start_query(rows, "alert_rows", paths, "append", trigger_once, foreach=write)]
-
-
-def final_alerts(spark: SparkSession, paths: StreamPaths, cfg: RuleConfig = RuleConfig()) -> DataFrame:
-    """The alert set the sinks hold: high-amount alerts and members of bursts."""
-    high = latest_per_key(spark, paths.sink("high_amount_alerts"), ["transaction_id"]).select(*ALERT_COLUMNS)
-    windows = latest_per_key(spark, paths.sink("burst_windows"), ["user_id", "window_start"])
-    members = windows.where(F.col("transaction_count") >= cfg.burst_min_count).select(
-        "user_id", F.when(F.col("transaction_count") >= cfg.burst_high_count, F.lit(0.9))
-        .otherwise(F.lit(0.6)).alias("fraud_score"), F.explode("m").alias("m"))
-    bursts = members.select(
-        F.col("m.i").alias("transaction_id"), "user_id", F.col("m.a").alias("amount"),
-        F.lit(BURST_REASON).alias("fraud_reason"), "fraud_score",
-        alert_level(F.col("fraud_score"), with_low=False).alias("alert_level"),
-        F.col("m.t").alias("alert_timestamp"),
-    )
-    return high.unionByName(bursts)
+        rows_log(batch.select("transaction_id", "first", F.inline("places")), batch_id)
+        stored = spark.read.parquet(rows_path).where(F.col("batch") <= batch_id)
+        touched = stored.where(F.col("batch") == batch_id).select(*place).distinct()
+        members = (
+            stored.join(touched, place, "left_semi")
+            .groupBy("transaction_id", "place_user", "place_start").agg(F.max_by("first", "batch").alias("first"))
+            .where((F.col("first.user_id") == F.col("place_user")) & (F.col("first.place_start") == F.col("place_start")))
+            .withColumn("in_window", F.count(F.lit(1)).over(Window.partitionBy("place_user", "place_start"))))
+        now = members.select("transaction_id", "place_user", "place_start",
+                             F.inline(_fired(F.col("first"), F.col("in_window"), cfg)))
+        before = (
+            spark.read.parquet(alerts_path).where(F.col("batch") < batch_id).join(touched, place, "left_semi")
+            .groupBy(*ALERT_LOG_KEYS).agg(F.max_by("alert", "batch").alias("before")))
+        changed = now.join(before, ALERT_LOG_KEYS, "full_outer").where(~F.col("now").eqNullSafe(F.col("before")))
+        flat = changed.select(*ALERT_LOG_KEYS, F.col("now").alias("alert"), "now.*")
+        alerts_log(flat.withColumns(message_columns(flat)).drop(*ALERT_BODY), batch_id)
+
+    return [start_query(rows, "alert_rows", paths, "update", trigger_once, interval=interval, foreach=write)]
+
+
+def final_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The alerts that hold: the last one published per transaction and reason."""
+    # An alert that moved to another window is taken back and set anew in the same micro-batch.
+    last = F.max_by("alert", F.struct("batch", F.col("alert").isNotNull()))
+    log = spark.read.parquet(paths.sink("rule_alerts"))
+    return log.groupBy("transaction_id", "fraud_reason").agg(last.alias("alert")).where(
+        F.col("alert").isNotNull()).select("transaction_id", "fraud_reason", "alert.*").select(*ALERT_COLUMNS)
 
 
 def start_live_metrics(messages: DataFrame, paths: StreamPaths, cfg: WindowConfig = WindowConfig(),
-                       lateness: str | None = None, trigger_once: bool = True) -> StreamingQuery:
+                       trigger_once: bool = True, interval: str = "60 seconds") -> StreamingQuery:
     """Per category and sliding window, in update mode; distinct counts as set sizes."""
-    rows = _late(parse_transactions(messages).where(
-        F.col("event_time").isNotNull() & F.col("amount").isNotNull()), lateness)
+    rows = parse_transactions(messages).where(F.col("event_time").isNotNull() & F.col("amount").isNotNull())
     agg = rows.groupBy(
         "product_category", F.window("event_time", cfg.live_window, cfg.live_slide).alias("w")
     ).agg(
@@ -147,8 +158,9 @@ def start_live_metrics(messages: DataFrame, paths: StreamPaths, cfg: WindowConfi
     ).select("product_category", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
              "transaction_count", "total_sales", "avg_amount", "max_amount", "min_amount",
              "unique_users", "unique_products")
-    return start_query(agg, "live_metrics", paths, "update", trigger_once,
-                  foreach=changelog_writer(paths.sink("live_metrics")))
+    create_changelog(messages.sparkSession, paths.sink("live_metrics"), agg.schema)
+    return start_query(agg, "live_metrics", paths, "update", trigger_once, interval=interval,
+                       foreach=changelog_writer(paths.sink("live_metrics")))
 
 
 def final_live_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -158,45 +170,48 @@ def final_live_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 ARCHIVE_PARTITIONS = ("year", "month", "day", "hour")
 
 
-def start_archive(messages: DataFrame, paths: StreamPaths, trigger_once: bool = True) -> StreamingQuery:
+def start_archive(messages: DataFrame, paths: StreamPaths, trigger_once: bool = True,
+                  interval: str = "60 seconds") -> StreamingQuery:
     """Every message, malformed ones included, archived as Parquet by the
     hour of its broker time (exactly once through the file sink's log)."""
     events = wire_events(messages, F.current_timestamp())
     kt = F.col("kafka_timestamp")
     staged = events.withColumn("year", F.year(kt)).withColumn("month", F.month(kt)) \
         .withColumn("day", F.dayofmonth(kt)).withColumn("hour", F.hour(kt))
-    return start_query(staged, "archive", paths, "append", trigger_once, partition_by=ARCHIVE_PARTITIONS)
+    return start_query(staged, "archive", paths, "append", trigger_once, interval=interval,
+                       partition_by=ARCHIVE_PARTITIONS)
 
 
 def read_archive(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.sink("archive"))
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+def await_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query ends; the first failure stops the others and is raised."""
-    while any(q.isActive for q in queries):
-        try:
-            spark.streams.awaitAnyTermination()
-        except Exception:
-            for q in queries:
-                if q.isActive:
-                    q.stop()
-            raise
-        spark.streams.resetTerminated()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+    try:
+        while any([not q.awaitTermination(1) for q in queries]):
+            pass
+    finally:
+        for q in queries:
+            q.stop()
+
+
+def start_streaming(messages: DataFrame, paths: StreamPaths, trigger_once: bool = True,
+                    interval: str = "60 seconds") -> list[StreamingQuery]:
+    """Fan one topic out to rule alerts, live category metrics and the archive.
+
+    Wait for the queries with ``await_all``, so that none goes on without the others.
+    """
+    return [*start_alerts(messages, paths, trigger_once=trigger_once, interval=interval),
+            start_live_metrics(messages, paths, trigger_once=trigger_once, interval=interval),
+            start_archive(messages, paths, trigger_once=trigger_once, interval=interval)]
 
 
 def run_streaming(spark: SparkSession, topic_path: str, paths: StreamPaths,
                   trigger_once: bool = True) -> DataFrame:
-    """Fan one topic out to rule alerts, live category metrics and the archive."""
-    messages = read_topic_stream(spark, topic_path)
-    queries = start_alerts(messages, paths, trigger_once=trigger_once)
-    queries.append(start_live_metrics(messages, paths, trigger_once=trigger_once))
-    queries.append(start_archive(messages, paths, trigger_once=trigger_once))
-    if trigger_once:
-        await_all(spark, queries)
+    """The alerts of a topic after all its sinks took in the messages; unless
+    ``trigger_once``, runs until the queries are stopped or one fails."""
+    await_all(start_streaming(read_topic_stream(spark, topic_path), paths, trigger_once))
     return final_alerts(spark, paths)
 
 
@@ -204,27 +219,40 @@ RISK_ALERT_COLUMNS = ["transaction_id", "user_id", "fraud_score", "alert_level",
                       "transaction_timestamp"]
 
 
-def start_risk_scores(messages: DataFrame, paths: StreamPaths,
-                      trigger_once: bool = True, on_batch=None, redelivery: str | None = None) -> StreamingQuery:
-    """Per-user stateful scoring; each micro-batch appends its (re)scores to a
-    changelog and publishes the alerts among them as keyed JSON messages."""
+def start_risk_scores(messages: DataFrame, paths: StreamPaths, trigger_once: bool = True, on_batch=None,
+                      interval: str = "60 seconds") -> StreamingQuery:
+    """Per-user stateful scoring; each micro-batch appends its (re)scores to a changelog.
+
+    Alerts that are new or changed are published as keyed JSON messages, also
+    when a new score is too low for an alert, so that the last message of a
+    transaction is always right.
+    """
     from tillguard.streaming.risk_state import score_stream
 
-    scores = score_stream(parse_transactions(messages), redelivery=redelivery)
-    log = changelog_writer(paths.sink("risk_scores"), hour_of="transaction_timestamp")
+    spark, path = messages.sparkSession, paths.sink("risk_scores")
+    scores = score_stream(parse_transactions(messages))
+    create_changelog(spark, path, scores.schema, hourly=True)
+    log = changelog_writer(path, hour_of="transaction_timestamp")
+    alert = F.struct(*RISK_ALERT_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log(batch, batch_id)
-        alerts = batch.where(F.col("fraud_score") >= 0.4)
-        alerts.select(
+        stored = spark.read.parquet(path)
+        new = stored.where(F.col("batch") == batch_id)
+        before = stored.where(F.col("batch") < batch_id).join(
+            new.select("hour", "transaction_id"), ["hour", "transaction_id"], "left_semi").groupBy(
+            "transaction_id").agg(F.max_by(alert, "batch").alias("before"))
+        changed = new.select("transaction_id", alert.alias("now")).join(before, "transaction_id", "left").where(
+            ~F.col("now").eqNullSafe(F.col("before"))
+            & ((F.col("now.fraud_score") >= 0.4) | (F.col("before.fraud_score") >= 0.4)))
+        changed.select(
             F.col("transaction_id").cast("binary").alias("key"),
-            F.to_json(F.struct(*RISK_ALERT_COLUMNS),
-                      {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).cast("binary").alias("value"),
+            F.to_json("now", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).cast("binary").alias("value"),
         ).write.mode("overwrite").parquet(f"{paths.sink('risk_alert_messages')}/batch={batch_id}")
         if on_batch is not None:
-            on_batch(batch, batch_id)
+            on_batch(new, batch_id)
 
-    return start_query(scores, "risk_scores", paths, "append", trigger_once, foreach=write)
+    return start_query(scores, "risk_scores", paths, "append", trigger_once, interval=interval, foreach=write)
 
 
 def final_risk_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:

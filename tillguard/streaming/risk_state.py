@@ -181,19 +181,7 @@ def make_scorer(user_col: str, cfg: RiskConfig):
     return score
 
 
-def first_delivery(rows: DataFrame, redelivery: str | None) -> DataFrame:
-    """One message per transaction id.
-
-    Without ``redelivery`` every id seen is remembered. With it (for example
-    ``"1 day"``), ids are remembered for that long on the broker clock, which
-    bounds the state; redeliveries come minutes after the original.
-    """
-    if redelivery is None:
-        return rows.dropDuplicates(["transaction_id"])
-    return rows.withWatermark("kafka_timestamp", redelivery).dropDuplicatesWithinWatermark(["transaction_id"])
-
-
-def scorable_stream(parsed: DataFrame, redelivery: str | None = None) -> DataFrame:
+def scorable_stream(parsed: DataFrame) -> DataFrame:
     """Parsed broker records that the scorer sees: amount in cents above zero,
     id, user and event time present, the first message per transaction id."""
     cents = to_cents(F.col("amount"))
@@ -201,7 +189,7 @@ def scorable_stream(parsed: DataFrame, redelivery: str | None = None) -> DataFra
         F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
         & F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & (F.col("amount") > 0))
     return (
-        first_delivery(valid, redelivery)
+        valid.dropDuplicates(["transaction_id"])
         .select(
             "user_id", "transaction_id", F.unix_micros("event_time").alias("ts"),
             (F.col("amount") * 100).cast("bigint").alias("cents"), "latitude", "longitude",
@@ -210,10 +198,9 @@ def scorable_stream(parsed: DataFrame, redelivery: str | None = None) -> DataFra
     )
 
 
-def score_stream(parsed: DataFrame, cfg: RiskConfig = RiskConfig(),
-                 redelivery: str | None = None) -> DataFrame:
+def score_stream(parsed: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     """Changelog of risk scores: one row per (re)scored transaction."""
-    rows = scorable_stream(parsed, redelivery)
+    rows = scorable_stream(parsed)
     return rows.groupBy("user_id").applyInPandasWithState(
         make_scorer("user_id", cfg), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,

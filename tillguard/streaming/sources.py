@@ -45,6 +45,12 @@ def changelog_writer(path: str, hour_of: str | None = None):
     return write
 
 
+def create_changelog(spark: SparkSession, path: str, schema, hourly: bool = False) -> None:
+    """An empty changelog at ``path``, so that readers find its columns before the first micro-batch."""
+    folder = f"{path}/batch=-1/hour=__HIVE_DEFAULT_PARTITION__" if hourly else f"{path}/batch=-1"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], log: DataFrame | None = None) -> DataFrame:
     """Final rows of an update-mode changelog: the last emitted row per key."""
     log = spark.read.parquet(path) if log is None else log

@@ -25,7 +25,7 @@ from tillguard.functions import to_cents
 from tillguard.operators import windows
 from tillguard.sources.topic import parse_transactions
 from tillguard.streaming.jobs import StreamPaths, start_query, start_risk_scores
-from tillguard.streaming.sources import changelog_writer, latest_per_key
+from tillguard.streaming.sources import changelog_writer, create_changelog, latest_per_key
 
 ROW_COLUMNS = ["transaction_id", "user_id", "amount", "transaction_timestamp", "product_id",
                "product_name", "product_category", "payment_method", "device_type", "country"]
@@ -38,15 +38,13 @@ def _minute_start(ts: str, cfg: WindowConfig) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(size)).cast("bigint") * F.lit(size))
 
 
-def stream_rows(parsed: DataFrame, redelivery: str | None = None) -> DataFrame:
+def stream_rows(parsed: DataFrame) -> DataFrame:
     """Clean rows with id and event time, first message per non-empty id."""
-    from tillguard.streaming.risk_state import first_delivery
-
     valid = parsed.withColumn("amount", to_cents(F.col("amount"))).where(
         F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
         & F.col("event_time").isNotNull() & (F.col("amount") > 0))
     return (
-        first_delivery(valid, redelivery)
+        valid.dropDuplicates(["transaction_id"])
         .withColumnRenamed("event_time", "transaction_timestamp")
         .select(*ROW_COLUMNS)
     )
@@ -77,38 +75,50 @@ def summaries(rows: DataFrame, scores: DataFrame, threshold: float = 0.4,
 
 
 def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: StreamPaths,
-                           cfg: WindowConfig = WindowConfig(), trigger_once: bool = True) -> list:
+                           cfg: WindowConfig = WindowConfig(), trigger_once: bool = True,
+                           interval: str = "60 seconds") -> list:
     """Start the rows, risk and window queries (run in that order when triggered once)."""
     touched = paths.sink("touched_windows")
     rows = stream_rows(parse_transactions(messages)).withColumn(
         "window_start", _minute_start("transaction_timestamp", cfg))
 
-    rows_log = changelog_writer(paths.sink("window_rows"), hour_of="window_start")
+    rows_path = paths.sink("window_rows")
+    rows_log = changelog_writer(rows_path, hour_of="window_start")
+    create_changelog(spark, rows_path, rows.schema, hourly=True)
+    create_changelog(spark, f"{touched}/source=rows", "window_start timestamp")
 
     def write_rows(batch: DataFrame, batch_id: int) -> None:
         rows_log(batch, batch_id)
-        batch.select("window_start").distinct().write.mode("overwrite").parquet(
-            f"{touched}/source=rows/batch={batch_id}")
+        spark.read.parquet(rows_path).where(F.col("batch") == batch_id).select("window_start").distinct() \
+            .write.mode("overwrite").parquet(f"{touched}/source=rows/batch={batch_id}")
 
     def mark_scored(batch: DataFrame, batch_id: int) -> None:
         batch.select(_minute_start("transaction_timestamp", cfg).alias("window_start")).distinct() \
             .write.mode("overwrite").parquet(f"{touched}/source=risk/batch={batch_id}")
 
-    queries = [start_query(rows, "window_rows", paths, "append", trigger_once, foreach=write_rows)]
+    queries = [start_query(rows, "window_rows", paths, "append", trigger_once, interval=interval,
+                           foreach=write_rows)]
     if trigger_once:
         queries[0].awaitTermination()
-    queries.append(start_risk_scores(messages, paths, trigger_once=trigger_once, on_batch=mark_scored))
+    queries.append(start_risk_scores(messages, paths, trigger_once=trigger_once, on_batch=mark_scored,
+                                     interval=interval))
     if trigger_once:
         queries[-1].awaitTermination()
     marks = spark.readStream.schema("window_start timestamp").option("recursiveFileLookup", "true") \
         .parquet(touched)
 
+    def empty(schema) -> DataFrame:
+        return spark.createDataFrame([], schema)
+
+    create_changelog(spark, paths.sink("window_changelog"), summaries(
+        empty(rows.drop("window_start").schema), empty("transaction_id string, fraud_score double"), cfg=cfg).schema)
+
     def recompute(batch: DataFrame, batch_id: int) -> None:
         # Only the hours holding touched windows are read from the row and
         # score logs (partition pruning through the semi joins on ``hour``).
         keys = batch.select("window_start").distinct()
         hours = keys.select(F.date_trunc("hour", "window_start").alias("hour")).distinct()
-        stored = spark.read.parquet(paths.sink("window_rows")).join(hours, "hour", "left_semi")
+        stored = spark.read.parquet(rows_path).join(hours, "hour", "left_semi")
         affected = stored.join(keys, "window_start", "left_semi").drop("window_start", "batch", "hour")
         log = spark.read.parquet(paths.sink("risk_scores")).join(hours, "hour", "left_semi") \
             .join(affected.select("transaction_id"), "transaction_id", "left_semi")
@@ -116,7 +126,8 @@ def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: Stre
         summaries(affected, scores, cfg=cfg).write.mode("overwrite").parquet(
             f"{paths.sink('window_changelog')}/batch={batch_id}")
 
-    queries.append(start_query(marks, "window_summaries", paths, "append", trigger_once, foreach=recompute))
+    queries.append(start_query(marks, "window_summaries", paths, "append", trigger_once, interval=interval,
+                               foreach=recompute))
     return queries
 
 
