@@ -16,11 +16,23 @@ def scored_transactions(events: DataFrame, cfg: RuleConfig = RuleConfig()) -> Da
     return rule_score_of(repeat_buyer(events, cfg), cfg)
 
 
+def _arrived(events: DataFrame, as_of) -> DataFrame:
+    return first_arrivals(clean_events(events), ("transaction_timestamp",)).where(
+        F.col("transaction_timestamp") <= as_time(as_of))
+
+
+def _newest(rows: DataFrame, n: int) -> DataFrame:
+    return rows.orderBy(F.desc("transaction_timestamp"), F.desc("transaction_id")).limit(n)
+
+
+def latest_transactions(events: DataFrame, as_of, n: int = 100) -> DataFrame:
+    """The latest ``n`` transactions up to ``as_of``, without scores."""
+    return _newest(_arrived(events, as_of).select("transaction_id", "transaction_timestamp"), n)
+
+
 def _latest(rows: DataFrame, n: int, feed: str) -> DataFrame:
-    order = [F.desc("transaction_timestamp"), F.desc("transaction_id")]
-    top = rows.orderBy(*order).limit(n)
     pos = F.row_number().over(Window.orderBy("transaction_timestamp", "transaction_id"))
-    return top.select(
+    return _newest(rows, n).select(
         F.lit(feed).alias("feed"), pos.cast("int").alias("position"),
         "transaction_id", "user_id", "amount", "transaction_timestamp", "fraud_score", "is_fraud",
     )
@@ -32,19 +44,17 @@ def recent_feed(events: DataFrame, as_of, n_transactions: int = 100, n_alerts: i
 
     Each feed is a distributed top-k; only its survivors are numbered.
     """
-    t = as_time(as_of)
-    rows = first_arrivals(clean_events(events), ("transaction_timestamp",)).where(
-        F.col("transaction_timestamp") <= t)
+    rows = _arrived(events, as_of)
     scores = scored_transactions(events, cfg).select("transaction_id", "fraud_score", "is_fraud")
     scored = rows.join(scores, "transaction_id", "left")
     return _latest(scored, n_transactions, "transactions").unionByName(
         _latest(scored.where(F.col("is_fraud")), n_alerts, "alerts"))
 
 
-def processing_rate(feed: DataFrame, as_of) -> DataFrame:
-    """Transactions per minute over the buffered feed, against ``as_of``."""
+def processing_rate(latest: DataFrame, as_of) -> DataFrame:
+    """Transactions per minute over the latest ones, against ``as_of``."""
     t = as_time(as_of)
-    agg = feed.where(F.col("feed") == "transactions").agg(
+    agg = latest.agg(
         F.count(F.lit(1)).alias("buffered"), F.min("transaction_timestamp").alias("oldest"))
     minutes = (F.unix_micros(t) - F.unix_micros("oldest")) / 60_000_000.0
     return agg.select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillguard.config import MonitoringConfig
 from tillguard.functions import as_time, to_cents
+from tillguard.sources.lake import loaded_between
 
 # Severity order of component statuses, worst last.
 SEVERITY = {"healthy": 0, "unknown": 0, "warning": 1, "unhealthy": 2, "error": 2}
@@ -20,7 +21,7 @@ def throughput(events: DataFrame, alerts: DataFrame, as_of,
     ten_ago = t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(10))
     pt = F.col("processing_timestamp")
     cents = to_cents(F.col("amount"), 20)
-    tx = events.where((pt >= hour_ago) & (pt <= t)).agg(
+    tx = loaded_between(events, hour_ago, t).agg(
         F.count(F.lit(1)).alias("transactions_last_hour"),
         F.count_distinct("user_id").alias("unique_users"),
         F.sum(cents).cast("decimal(20,2)").alias("total_revenue"),
@@ -128,7 +129,7 @@ def load_activity(events: DataFrame, alerts: DataFrame, window_records: DataFram
     t = as_time(as_of)
     start = t - F.make_dt_interval(F.lit(0), F.lit(hours))
     return (
-        _span_count(events, "processing_timestamp", start, t, "raw_transactions")
+        _span_count(loaded_between(events, start, t), "processing_timestamp", start, t, "raw_transactions")
         .unionByName(_span_count(alerts, "created_at", start, t, "fraud_alerts"))
         .unionByName(_span_count(window_records, "modified", start, t, "analytics_results"))
     )

@@ -269,7 +269,7 @@ def recent_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def processing_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     events = _events(spark, base_dir)
     as_of = clocks.sales_clock(events)
-    return feed.processing_rate(feed.recent_feed(events, as_of), as_of)
+    return feed.processing_rate(feed.latest_transactions(events, as_of), as_of)
 
 
 def running_totals(spark: SparkSession, base_dir: str) -> DataFrame:

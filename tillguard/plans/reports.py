@@ -3,12 +3,18 @@ saved as one JSON document named by its report time."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.functions import as_time
 from tillguard.operators import monitoring, sales, windows
 
+log = logging.getLogger(__name__)
+
 
 def nested(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     """A one-row frame holding ``rows`` as an array of structs sorted by ``order``.
@@ -101,18 +107,29 @@ def sales_report(clean: DataFrame, alerts: DataFrame, as_of) -> DataFrame:
     )
 
 
+def _outcome(check: DataFrame) -> bool | None:
+    """The single value of a check, or None (and a log entry) if the check fails."""
+    try:
+        return check.first()[0]
+    except (PySparkException, Py4JJavaError):
+        log.exception("The check of %s failed", check.columns[0])
+        return None
+
+
 def fraud_monitoring_run(alerts: DataFrame, clean: DataFrame, as_of) -> DataFrame:
-    """Detection health, latency and escalation combined into one status row."""
-    health = monitoring.fraud_health(alerts, as_of).select("healthy")
-    latency = monitoring.alert_latency(alerts, clean, as_of).select(
-        (~F.col("slow_average") & ~F.col("slow_maximum")).alias("latency_ok"))
-    esc = monitoring.critical_escalation(alerts, as_of).select("escalate")
-    row = health.crossJoin(latency).crossJoin(esc)
-    status: Column = (F.when(F.col("escalate"), F.lit("critical"))
-                      .when(~F.col("healthy") | ~F.col("latency_ok"), F.lit("warning"))
-                      .otherwise(F.lit("ok")))
-    return row.select(F.col("healthy").alias("detection_healthy"), "latency_ok", "escalate",
-                      status.alias("status"))
+    """Detection health, latency and escalation combined into one status row.
+
+    Each check runs by itself: one that fails is null in the row and warns,
+    and the others still count.
+    """
+    healthy = _outcome(monitoring.fraud_health(alerts, as_of).select("healthy"))
+    latency_ok = _outcome(monitoring.alert_latency(alerts, clean, as_of).select(
+        (~F.col("slow_average") & ~F.col("slow_maximum")).alias("latency_ok")))
+    escalate = _outcome(monitoring.critical_escalation(alerts, as_of).select("escalate"))
+    status = "critical" if escalate else "ok" if healthy and latency_ok and escalate is not None else "warning"
+    return alerts.sparkSession.createDataFrame(
+        [(healthy, latency_ok, escalate, status)],
+        "detection_healthy boolean, latency_ok boolean, escalate boolean, status string")
 
 
 def fraud_pattern_report_sql(as_of_sql: str) -> str:

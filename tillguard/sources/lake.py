@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION_TYPES = "year int, month int, day int, hour int"
@@ -28,6 +28,22 @@ def read_lake(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     )
 
 
+def loaded_between(events: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Rows with a ``processing_timestamp`` in ``[start, end]``, read from the partitions of those hours.
+
+    Rows whose partition columns are null are looked at too.
+    """
+    def number(y, m, d, h):
+        return _day_number(y, m, d) * 100 + h
+
+    def number_of(t: Column) -> Column:
+        return number(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t))
+
+    hour = number(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
+    loaded = F.col("processing_timestamp")
+    return events.where(hour.isNull() | hour.between(number_of(start), number_of(end))).where(loaded.between(start, end))
+
+
 def hour_partitions(ts: str = "transaction_timestamp") -> dict:
     """Integer UTC year, month, day and hour of a timestamp column."""
     c = F.col(ts)
