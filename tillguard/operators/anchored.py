@@ -15,7 +15,8 @@ resolved without a sequential pass over the data:
    windows; a window crossing blocks is closed by the next block's entry.
 
 Every step is partitioned by block; only one row per block is ever ordered
-globally. Block length adapts to the data volume.
+globally. Blocks are as long as the busiest stretch of the data allows, so none
+holds too many events, and stray events far from the rest only add blocks.
 """
 
 from __future__ import annotations
@@ -136,6 +137,14 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _block_length(ev: DataFrame, size_us: int, events: int) -> int | None:
+    """The time in microseconds, in multiples of ``size_us``, in which at most
+    ``events`` come (unless a single one holds more); None without events."""
+    stretch = F.floor(F.col("_us") / F.lit(size_us))
+    peak = ev.groupBy(stretch.alias("stretch")).count().agg(F.max("count")).first()[0]
+    return None if peak is None else size_us * max(1, events // peak)
+
+
 def anchored_windows(rows: DataFrame, size_seconds: int = 60, block_seconds: int | None = None,
                      events_per_block: int = 2_000_000) -> DataFrame:
     """Closed event-anchored windows: start, end, duration, count and sales."""
@@ -146,11 +155,9 @@ def anchored_windows(rows: DataFrame, size_seconds: int = 60, block_seconds: int
     ev = _materialize(rows.select("transaction_id", "amount",
                                   F.unix_micros("transaction_timestamp").alias("_us")))
     if block_seconds is None:
-        stats = ev.agg(F.count(F.lit(1)).alias("n"), F.min("_us").alias("lo"), F.max("_us").alias("hi")).first()
-        if not stats["n"]:
+        block_us = _block_length(ev, size_us, events_per_block)
+        if block_us is None:
             return rows.sparkSession.createDataFrame([], _OUTPUT_SCHEMA)
-        span = max(stats["hi"] - stats["lo"], 1)
-        block_us = max(size_us, span * events_per_block // stats["n"] + 1)
     else:
         block_us = max(size_us, block_seconds * 1_000_000)
     ev = ev.withColumn("_block", F.floor(F.col("_us") / F.lit(block_us)).cast("bigint"))
