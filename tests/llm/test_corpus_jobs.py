@@ -200,6 +200,23 @@ def test_models_recognise_held_out_texts(spark, data_root):
     assert found.where("toxic = 0").count() == 0
 
 
+def test_severity_learns_the_stems_of_a_rarer_language(spark):
+    # Invented words: one language has plain insults, a rarer one a stem with ever new endings.
+    rows = []
+    for i in range(900):
+        words, toxic = _words(i, 30), i % 5 == 0
+        if i % 6 == 1:
+            words = [f"é{w}" for w in words]
+        if toxic:
+            words += [f"réeux{w}" for w in _words(1000 + i, 4)] if i % 6 == 1 else ["moron", "scum"]
+        rows.append((i, " ".join(words), int(toxic)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit_severity(frame, frame.where("doc_id % 7 > 0").select("doc_id", "label"))
+    held_out = frame.where("doc_id % 7 = 0").select("doc_id", "label")
+    found = toxicity.score_severity(frame, model).join(held_out, "doc_id")
+    assert found.where("toxic != (label = 1)").count() == 0
+
+
 def test_main_text_without_its_surroundings():
     # An invented page.
     story = "This is the story of a man who was at the sea and of what he saw there. " * 3
