@@ -102,6 +102,14 @@ def test_personal_data_and_terms_that_disclose_it(spark):
     assert got[20][0] == got[91][0] == got[92][0] == []
 
 
+def test_copies_do_not_hide_a_term(spark):
+    # Invented address and texts, one of them copied often.
+    rows = [(i, f"case {i} zanzibar wrote to kim@example.com", None, i) for i in range(4)]
+    rows += [(100 + i, rows[0][1], None, i) for i in range(300)] + [(1000 + i, f"case {i} wrote to", None, i) for i in range(500)]
+    found = find_personal_data(spark.createDataFrame(rows, DOCS))
+    assert found.where(F.exists("spans", lambda s: s["value"] == "zanzibar")).count() == 304
+
+
 def test_search_equals_sorting_all_products(spark):
     rng = np.random.default_rng(7)
     vectors = rng.integers(-20, 20, (300, 6))

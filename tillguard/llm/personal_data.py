@@ -93,6 +93,7 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT,
     """
     spark = found.sparkSession
     folder = run_dir(spark, "terms")
+    texts = texts.where("text is not null").select("text").distinct()
     holders = found.where("size(spans) > 0").dropDuplicates(["text"]).select(
         "text", F.explode(F.array_distinct("spans.value")).alias("value"))
     recurring = holders.groupBy("value").agg(F.count("*").alias("value_texts")).where(F.col("value_texts") >= support)
@@ -109,7 +110,7 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT,
         texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), WORD))).alias("term"))
         .join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_texts"))
     )
-    total = texts.where("text is not null").count()
+    total = texts.count()
     share = F.log(F.lit(float(total)) * F.col("both") / (F.col("term_texts") * F.col("value_texts"))) / F.log(
         F.lit(float(total)) / F.col("value_texts"))
     # A part of the value itself is no further term.
