@@ -110,6 +110,14 @@ def test_copies_do_not_hide_a_term(spark):
     assert found.where(F.exists("spans", lambda s: s["value"] == "zanzibar")).count() == 304
 
 
+def test_a_name_beside_its_address_is_a_term(spark):
+    # Invented name and address.
+    rows = [(i, f"case {i} Kim Lee (kim.lee@example.com) wrote", None, i) for i in range(5)]
+    rows += [(20 + i, f"case {i} wrote", None, i) for i in range(60)]
+    found = find_personal_data(spark.createDataFrame(rows, DOCS), keep=("doc_id", "text")).where("row.doc_id = 0")
+    assert found.select(masked(F.col("row.text"), F.col("spans"))).first()[0] == "case 0 [TERM] [TERM] ([EMAIL]) wrote"
+
+
 def test_search_equals_sorting_all_products(spark):
     rng = np.random.default_rng(7)
     vectors = rng.integers(-20, 20, (300, 6))

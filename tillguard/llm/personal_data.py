@@ -77,6 +77,24 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _replaced(text: Column, spans: Column, names: Column) -> Column:
+    """The text with the name of its kind in place of each span; of overlapping spans, the first names the kind."""
+    def cut(done: Column, span: Column) -> Column:
+        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        new = F.concat(done["out"], between, F.get(names, span["kind"]))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= done["at"], new).otherwise(done["out"]).alias("out"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(spans, begin, cut, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
+def _terms(text: Column, spans: Column) -> Column:
+    """The different words of a text outside its spans, in lower case."""
+    rest = F.when(F.size(spans) > 0, _replaced(text, spans, F.array(*[F.lit(" ")] * len(KINDS)))).otherwise(text)
+    return F.array_remove(F.array_distinct(F.split(F.lower(rest), WORD)), "")
+
+
 def _bounded(df: DataFrame) -> DataFrame:
     """Broadcast a written table if it is small; otherwise leave the join to a shuffle."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
@@ -86,7 +104,8 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT,
     """Terms that give away a value: ``value`` and ``term``.
 
     ``found`` has ``text`` and ``spans`` of the texts with personal data, ``texts``
-    the ``text`` of the whole corpus. Exact copies count as one text. With N texts, a
+    the ``text`` of the whole corpus. Exact copies count as one text, and words inside
+    of personal data are no terms there. With N texts, a
     value in v of them, a term in t and both in b, the term discloses
     ``log(N b / (t v)) / log(N / v)`` of the value: all of it if every text with
     the term has the value, nothing if they are independent.
@@ -95,28 +114,25 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT,
     folder = run_dir(spark, "terms")
     texts = texts.where("text is not null").select("text").distinct()
     holders = found.where("size(spans) > 0").dropDuplicates(["text"]).select(
-        "text", F.explode(F.array_distinct("spans.value")).alias("value"))
+        _terms(F.col("text"), F.col("spans")).alias("terms"), F.explode(F.array_distinct("spans.value")).alias("value"))
     recurring = holders.groupBy("value").agg(F.count("*").alias("value_texts")).where(F.col("value_texts") >= support)
     together = (
         holders.join(recurring, "value")
-        .select("value", "value_texts", F.explode(F.array_distinct(F.split(F.lower("text"), WORD))).alias("term"))
-        .where("term <> ''").groupBy("value", "term")
+        .select("value", "value_texts", F.explode("terms").alias("term")).groupBy("value", "term")
         .agg(F.first("value_texts").alias("value_texts"), F.count("*").alias("both")).where(F.col("both") >= support)
     )
     together.write.parquet(f"{folder}/together")
     together = spark.read.parquet(f"{folder}/together")
     terms = _bounded(together.select("term").distinct())
     counts = (
-        texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), WORD))).alias("term"))
+        texts.select("text", pattern_spans(F.col("text")).alias("spans"))
+        .select(F.explode(_terms(F.col("text"), F.col("spans"))).alias("term"))
         .join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_texts"))
     )
     total = texts.count()
     share = F.log(F.lit(float(total)) * F.col("both") / (F.col("term_texts") * F.col("value_texts"))) / F.log(
         F.lit(float(total)) / F.col("value_texts"))
-    # A part of the value itself is no further term.
-    return together.join(counts, "term").where(
-        (F.col("value_texts") < total) & (share >= disclosure) & ~F.contains(F.lower("value"), F.col("term"))
-    ).select("value", "term")
+    return together.join(counts, "term").where((F.col("value_texts") < total) & (share >= disclosure)).select("value", "term")
 
 
 def find_personal_data(
@@ -141,12 +157,15 @@ def find_personal_data(
 
     terms = disclosing_terms(found, docs.select("text"), support, disclosure)
     found.where("size(spans) > 0").select(
-        "line", "text", F.explode(F.array_distinct("spans.value")).alias("value"),
+        "line", "text", "spans", F.explode(F.array_distinct("spans.value")).alias("value"),
     ).join(terms, "value").groupBy("line").agg(
-        F.first("text").alias("text"), F.collect_set("term").alias("terms"),
+        F.first("text").alias("text"), F.first("spans").alias("spans"), F.collect_set("term").alias("terms"),
     ).withColumn(
         "pattern", F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])")),
-    ).select("line", _spans(F.col("text"), "term", F.col("pattern")).alias("terms")).write.parquet(f"{folder}/terms")
+    ).select("line", F.filter(
+        _spans(F.col("text"), "term", F.col("pattern")),
+        lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
+    ).alias("terms")).write.parquet(f"{folder}/terms")
     marked = _bounded(spark.read.parquet(f"{folder}/terms"))
 
     none = F.array().cast(f"array<{_SPAN}>")
@@ -156,16 +175,7 @@ def find_personal_data(
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with its kind in brackets in place of each span; of overlapping spans, the first names the kind."""
-    names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-
-    def cut(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        new = F.concat(done["out"], between, F.get(names, span["kind"]))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= done["at"], new).otherwise(done["out"]).alias("out"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, begin, cut, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    return _replaced(text, spans, F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS]))
 
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
