@@ -118,6 +118,14 @@ def test_a_name_beside_its_address_is_a_term(spark):
     assert found.select(masked(F.col("row.text"), F.col("spans"))).first()[0] == "case 0 [TERM] [TERM] ([EMAIL]) wrote"
 
 
+def test_terms_beside_addresses_that_never_recur(spark):
+    # Invented addresses, each in one text only.
+    rows = [(i, f"case {i} mailbox: p{i}@mail{i}.example.com", None, i) for i in range(9)]
+    rows += [(20 + i, f"case {i} wrote", None, i) for i in range(300)]
+    found = find_personal_data(spark.createDataFrame(rows, DOCS), keep=("doc_id", "text")).where("row.doc_id = 7")
+    assert found.select(masked(F.col("row.text"), F.col("spans"))).first()[0] == "case 7 [TERM]: [EMAIL]"
+
+
 def test_search_equals_sorting_all_products(spark):
     rng = np.random.default_rng(7)
     vectors = rng.integers(-20, 20, (300, 6))

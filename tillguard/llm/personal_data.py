@@ -34,6 +34,9 @@ WORD = r"[^\p{L}\p{N}]+"
 SUPPORT = 3
 #: Share of a value's information that a term may disclose.
 DISCLOSURE = 0.9
+#: Log-likelihood ratio that a term also needs to disclose a domain or a kind. So many texts share these that rare words
+#: stand beside them by accident; chance exceeds this about once in a million words.
+EVIDENCE = 24.0
 #: Rows of a join side that are sent to every task; more are shuffled.
 BROADCAST_ROWS = 200_000
 
@@ -95,44 +98,55 @@ def _terms(text: Column, spans: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(rest), WORD)), "")
 
 
+def _entities(spans: Column) -> Column:
+    """What the spans of a text tell: each value, the domain of each mail address, and each kind."""
+    told = lambda s: F.array(
+        F.concat(F.lit("value "), s["value"]), F.concat(F.lit("kind "), s["kind"].cast("string")),
+        F.when(s["kind"] == KINDS.index("email"), F.concat(F.lit("domain "), F.lower(F.substring_index(s["value"], "@", -1)))))
+    return F.array_compact(F.array_distinct(F.flatten(F.transform(spans, told))))
+
+
 def _bounded(df: DataFrame) -> DataFrame:
     """Broadcast a written table if it is small; otherwise leave the join to a shuffle."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
-    """Terms that give away a value: ``value`` and ``term``.
+    """Terms that give away personal data: ``entity`` and ``term``.
 
     ``found`` has ``text`` and ``spans`` of the texts with personal data, ``texts``
     the ``text`` of the whole corpus. Exact copies count as one text, and words inside
-    of personal data are no terms there. With N texts, a
-    value in v of them, a term in t and both in b, the term discloses
-    ``log(N b / (t v)) / log(N / v)`` of the value: all of it if every text with
-    the term has the value, nothing if they are independent.
+    of personal data are no terms there. An entity is a value or what recurs where
+    values do not: a mail domain or a kind of data. With N texts, an entity in v of
+    them, a term in t and both in b, the term discloses ``log(N b / (t v)) / log(N / v)``
+    of the entity: all of it if every text with the term has the entity, nothing if
+    they are independent.
     """
     spark = found.sparkSession
     folder = run_dir(spark, "terms")
-    texts = texts.where("text is not null").select("text").distinct()
+    texts = texts.where("text is not null").select("text")
+    total = texts.select(F.xxhash64("text")).distinct().count()
     holders = found.where("size(spans) > 0").dropDuplicates(["text"]).select(
-        _terms(F.col("text"), F.col("spans")).alias("terms"), F.explode(F.array_distinct("spans.value")).alias("value"))
-    recurring = holders.groupBy("value").agg(F.count("*").alias("value_texts")).where(F.col("value_texts") >= support)
-    together = (
-        holders.join(recurring, "value")
-        .select("value", "value_texts", F.explode("terms").alias("term")).groupBy("value", "term")
-        .agg(F.first("value_texts").alias("value_texts"), F.count("*").alias("both")).where(F.col("both") >= support)
-    )
-    together.write.parquet(f"{folder}/together")
+        _terms(F.col("text"), F.col("spans")).alias("terms"), F.explode(_entities(F.col("spans"))).alias("entity"))
+    holders.groupBy("entity").agg(F.count("*").alias("entity_texts")).where(
+        (F.col("entity_texts") >= support) & (F.col("entity_texts") < total)).write.parquet(f"{folder}/recurring")
+    holders.join(_bounded(spark.read.parquet(f"{folder}/recurring")), "entity").select(
+        "entity", "entity_texts", F.explode("terms").alias("term"),
+    ).groupBy("entity", "entity_texts", "term").agg(F.count("*").alias("both")).where(
+        F.col("both") >= support).write.parquet(f"{folder}/together")
     together = spark.read.parquet(f"{folder}/together")
-    terms = _bounded(together.select("term").distinct())
-    counts = (
-        texts.select("text", pattern_spans(F.col("text")).alias("spans"))
-        .select(F.explode(_terms(F.col("text"), F.col("spans"))).alias("term"))
-        .join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_texts"))
-    )
-    total = texts.count()
-    share = F.log(F.lit(float(total)) * F.col("both") / (F.col("term_texts") * F.col("value_texts"))) / F.log(
-        F.lit(float(total)) / F.col("value_texts"))
-    return together.join(counts, "term").where((F.col("value_texts") < total) & (share >= disclosure)).select("value", "term")
+    terms = together.select("term").distinct()
+    words = texts.distinct().select("text", pattern_spans(F.col("text")).alias("spans")).select(
+        F.explode(_terms(F.col("text"), F.col("spans"))).alias("term"))
+    # Many terms are looked up after counting, so that no frequent word is shuffled row by row.
+    if terms.count() <= BROADCAST_ROWS:
+        words = words.join(F.broadcast(terms), "term", "left_semi")
+    counts = words.groupBy("term").agg(F.count("*").alias("term_texts"))
+    n, v, t, b = F.lit(float(total)), F.col("entity_texts"), F.col("term_texts"), F.col("both")
+    share = F.log(n * b / (t * v)) / F.log(n / v)
+    evidence = 2 * (b * F.log(n * b / (t * v)) + F.when(t > b, (t - b) * F.log(n * (t - b) / (t * (n - v)))).otherwise(0.0))
+    return together.join(counts, "term").where(
+        (share >= disclosure) & (F.col("entity").startswith("value ") | (evidence >= EVIDENCE))).select("entity", "term")
 
 
 def find_personal_data(
@@ -143,8 +157,8 @@ def find_personal_data(
     ``docs`` needs ``text``; its columns in ``keep`` are returned inside the struct
     ``row``, so they cannot clash. ``spans`` are (``start``, ``kind``, ``end``,
     ``value``) by start and kind: ``kind`` counts ``KINDS`` from 0, and places count
-    characters from 0, end exclusive. Terms are marked in the texts that hold the
-    value they disclose. A null text counts as empty and has no spans; rows
+    characters from 0, end exclusive. Terms are marked in the texts that hold what
+    they disclose. A null text counts as empty and has no spans; rows
     that repeat are each returned.
     """
     spark = docs.sparkSession
@@ -155,22 +169,22 @@ def find_personal_data(
     ).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 
-    terms = disclosing_terms(found, docs.select("text"), support, disclosure)
+    disclosing_terms(found, docs.select("text"), support, disclosure).write.parquet(f"{folder}/terms")
+    terms = spark.read.parquet(f"{folder}/terms")
     found.where("size(spans) > 0").select(
-        "line", "text", "spans", F.explode(F.array_distinct("spans.value")).alias("value"),
-    ).join(terms, "value").groupBy("line").agg(
-        F.first("text").alias("text"), F.first("spans").alias("spans"), F.collect_set("term").alias("terms"),
-    ).withColumn(
-        "pattern", F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])")),
-    ).select("line", F.filter(
+        "line", _terms(F.col("text"), F.col("spans")).alias("words"), F.explode(_entities(F.col("spans"))).alias("entity"),
+    ).join(_bounded(terms.select("entity").distinct()), "entity", "left_semi").select(
+        "line", "entity", F.explode("words").alias("term"),
+    ).join(_bounded(terms), ["entity", "term"]).groupBy("line").agg(F.collect_set("term").alias("terms")).select(
+        "line", F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])")).alias("pattern"),
+    ).write.parquet(f"{folder}/patterns")
+    marked = _bounded(spark.read.parquet(f"{folder}/patterns"))
+
+    outside = F.filter(
         _spans(F.col("text"), "term", F.col("pattern")),
-        lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
-    ).alias("terms")).write.parquet(f"{folder}/terms")
-    marked = _bounded(spark.read.parquet(f"{folder}/terms"))
-
-    none = F.array().cast(f"array<{_SPAN}>")
-    return found.select("line", "row", "spans").join(marked, "line", "left").select(
-        "row", F.array_sort(F.concat("spans", F.coalesce("terms", none))).alias("spans"))
+        lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return found.join(marked, "line", "left").select("row", F.when(
+        F.col("pattern").isNotNull(), F.array_sort(F.concat("spans", outside))).otherwise(F.col("spans")).alias("spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:
