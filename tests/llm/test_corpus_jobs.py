@@ -89,6 +89,12 @@ def test_benchmark_passages_are_found(spark, texts, pass_bytes):
     assert all(not spans for key, (spans, _) in got.items() if key not in (3, 4, 5, 6, 11, 12))
 
 
+def test_repeated_benchmark_rows_are_sent_once(spark):
+    items = spark.createDataFrame([(1, "one two three")] * 50 + [(2, "four five")], "item_id long, text string")
+    sent = [item for part in decontamination._portions(items, 1000) for item in part]
+    assert sorted(sent) == [("1", "one two three"), ("2", "four five")]
+
+
 def test_personal_data_and_terms_that_disclose_it(spark):
     # Invented people, addresses and numbers.
     rows = [(i, f"case {i} zanzibar{'x' * (i % 2)} wrote to kim@example.com again", None, i) for i in range(8)]

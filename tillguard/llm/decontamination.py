@@ -137,8 +137,8 @@ def _match(shared, names: tuple[str, str, str]):
 
 
 def _portions(benchmark: DataFrame, pass_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
-    """The items in lists of about ``pass_bytes`` of text; at least one list, which may be empty."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text <> ''")
+    """The different items in lists of about ``pass_bytes`` of text; at least one list, which may be empty."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text <> ''").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = -(-size // pass_bytes) or 1
     for k in range(count):
