@@ -17,8 +17,7 @@ U64 = np.uint64
 
 #: Bytes of text whose words are worked on at a time, whatever the size of an Arrow batch.
 SLICE_BYTES = 1 << 21
-_BASE = U64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = U64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_BASE = 0x9E3779B97F4A7C15
 _STEP = U64(0xD6E8FEB86659FD93)
 
 #: Bytes that end a word: ASCII white space.
@@ -42,14 +41,14 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes."""
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, base: int = _BASE) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; another odd ``base`` gives an independent one."""
     if not len(data):
         return np.zeros(len(begin), U64)
     # Span value = sum(byte * base**(i - begin)), taken from running sums.
     sums = np.zeros(len(data) + 1, dtype=U64)
-    np.cumsum((data.astype(U64) + U64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-    value = (sums[end] - sums[begin]) * _powers(_BASE_INVERSE, len(data) + 1)[begin]
+    np.cumsum((data.astype(U64) + U64(1)) * _powers(U64(base), len(data)), out=sums[1:])
+    value = (sums[end] - sums[begin]) * _powers(U64(pow(base, -1, 1 << 64)), len(data) + 1)[begin]
     return mix(value + (end - begin).astype(U64) * _STEP)
 
 
