@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import assert_same_rows
 from tillguard.operators import cleaning, feed, health, monitoring, quality, risk, rules, sales, storage, windows
-from tillguard.plans import clocks, etl, jobs, reports, warehouse
+from tillguard.plans import clocks, etl, jobs, maintenance, reports, warehouse
 from tillguard.sources import lake, result_files, topic
 from tillguard.streaming import jobs as streams
 from tillguard.streaming import window_stream
@@ -76,7 +76,8 @@ CASES = {
     "conform_transactions": warehouse.conform_transactions_sql(LD),
     "conform_alerts": result_files.CONFORM_ALERTS_SQL,
     "conform_windows": result_files.CONFORM_WINDOWS_SQL,
-    "apply_retention": warehouse.apply_retention_sql(LD),
+    "apply_retention": maintenance.apply_retention_sql(LD),
+    "deduplicate_warehouse": maintenance.DEDUPLICATE_WAREHOUSE_SQL,
     "load_day": warehouse.load_day_sql(f"CAST({LD} AS DATE)"),
     "load_activity": health.load_activity_sql(LD, result_files.ANALYTICS_RECORDS_SQL),
     "table_counts": health.table_counts_sql(result_files.ANALYTICS_RECORDS_SQL),

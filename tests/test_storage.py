@@ -37,27 +37,6 @@ def test_published_alerts_decode_to_their_rows(spark, sf001):
     assert _rows(decoded) == _rows(alerts.select(*ALERT_MESSAGE_FIELDS))
 
 
-def test_retention_boundaries_and_rerun(spark):
-    as_of = dt.datetime(2026, 3, 20, 12, 0, 0)
-    cutoff = as_of - dt.timedelta(days=5)
-    stamps = [cutoff, cutoff - dt.timedelta(microseconds=1), None]
-    rows = [event(i, 0, ts_text="" if s is None else s.isoformat(timespec="microseconds") + "Z")
-            for i, s in enumerate(stamps)]
-    tx = warehouse.conform_transactions(events_df(spark, rows), as_of)
-    alerts = tx.select("transaction_id", F.col("transaction_timestamp").alias("alert_timestamp"))
-    out = tempfile.mkdtemp(prefix="retention-")
-    first = {r[0]: (r[1], r[2]) for r in
-             warehouse.apply_retention(spark, tx, alerts, as_of, os.path.join(out, "v1"), days=5).collect()}
-    assert first == {"raw_transactions": (2, 1), "fraud_alerts": (2, 1)}
-    kept = spark.read.parquet(os.path.join(out, "v1", "raw_transactions"))
-    assert sorted(r[0] for r in kept.select("transaction_id").collect()) == ["t0000", "t0002"]
-    again = warehouse.apply_retention(
-        spark, kept.drop("event_date"),
-        spark.read.parquet(os.path.join(out, "v1", "fraud_alerts")).drop("event_date"),
-        as_of, os.path.join(out, "v2"), days=5)
-    assert {r[0]: r[2] for r in again.collect()} == {"raw_transactions": 0, "fraud_alerts": 0}
-
-
 def test_load_day_is_idempotent(spark, sf001):
     events = spark.read.parquet(f"{sf001}/payment_events.parquet")
     files = spark.read.parquet(f"{sf001}/result_files.parquet")

@@ -24,7 +24,7 @@ from tillguard.operators import (
     storage,
     windows,
 )
-from tillguard.plans import clocks, etl, reports, warehouse
+from tillguard.plans import clocks, etl, maintenance, reports, warehouse
 from tillguard.session import run_dir, use_utc
 from tillguard.sources import lake, result_files, topic
 from tillguard.sources.tables import read_table, table_path
@@ -406,12 +406,24 @@ def conform_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return result_files.conform_windows(_files(spark, base_dir))
 
 
+def _stored_tables(spark: SparkSession, base_dir: str, load_time) -> str:
+    """The transaction and alert tables of a new warehouse folder, loaded once."""
+    tables = run_dir(spark, "warehouse")
+    maintenance.store_table(warehouse.conform_transactions(_events(spark, base_dir), load_time), tables, "raw_transactions")
+    maintenance.store_table(_alerts(spark, base_dir), tables, "fraud_alerts")
+    return tables
+
+
 def apply_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     events = _events(spark, base_dir)
     as_of = clocks.load_clock(events)
-    return warehouse.apply_retention(
-        spark, warehouse.conform_transactions(events, as_of), _alerts(spark, base_dir), as_of,
-        run_dir(spark, "retention"))
+    return maintenance.apply_retention(spark, _stored_tables(spark, base_dir, as_of), as_of)
+
+
+def deduplicate_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repair the stored tables after repeated loads, with a log of the rows removed."""
+    tables = _stored_tables(spark, base_dir, clocks.load_clock(_events(spark, base_dir)))
+    return maintenance.deduplicate(spark, tables)
 
 
 def expired_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,16 +505,14 @@ def fraud_report(spark: SparkSession, base_dir: str) -> DataFrame:
     alerts = _alerts(spark, base_dir)
     as_of = clocks.alert_clock(alerts)
     report = reports.fraud_report(alerts, _clean(spark, base_dir), as_of)
-    reports.write_document(report, f"{run_dir(spark, 'fraud-report')}/fraud_report_{_stamp(as_of)}")
-    return report
+    return reports.saved_document(report, f"{run_dir(spark, 'fraud-report')}/fraud_report_{_stamp(as_of)}")
 
 
 def fraud_pattern_report(spark: SparkSession, base_dir: str) -> DataFrame:
     alerts = _alerts(spark, base_dir)
     as_of = clocks.alert_clock(alerts)
     report = reports.fraud_pattern_report(alerts, as_of)
-    reports.write_document(report, f"{run_dir(spark, 'fraud-patterns')}/fraud_patterns_{_stamp(as_of)}")
-    return report
+    return reports.saved_document(report, f"{run_dir(spark, 'fraud-patterns')}/fraud_patterns_{_stamp(as_of)}")
 
 
 def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:

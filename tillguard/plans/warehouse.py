@@ -1,8 +1,7 @@
-"""Warehouse tables over the lake: conforming, daily loads and retention.
+"""Warehouse tables over the lake: conforming and daily loads.
 
 Tables are partitioned Parquet folders. Loads replace whole partitions with
-dynamic partition overwrite, so reruns are idempotent; retention writes the
-kept rows as a new version of each table without the expired partitions.
+dynamic partition overwrite, so reruns are idempotent.
 """
 
 from __future__ import annotations
@@ -75,29 +74,6 @@ def load_day(spark: SparkSession, events: DataFrame, files: DataFrame, day: dt.d
     return spark.createDataFrame(counts, "table_name string, record_count bigint, has_files boolean")
 
 
-def apply_retention(spark: SparkSession, transactions: DataFrame, alerts: DataFrame, as_of,
-                    out_dir: str, days: int = 90) -> DataFrame:
-    """Keep rows at or after ``as_of - days`` (or without a time) and write
-    the kept rows of both tables, partitioned by date, under ``out_dir``.
-
-    Expired date partitions are absent from the new version; the boundary
-    day is rewritten with only its kept rows. Counts come from one aggregate
-    per table.
-    """
-    cutoff = as_time(as_of) - F.make_dt_interval(F.lit(days))
-    rows = []
-    for name, df, ts in (("raw_transactions", transactions, "transaction_timestamp"),
-                         ("fraud_alerts", alerts, "alert_timestamp")):
-        keep = F.col(ts).isNull() | (F.col(ts) >= cutoff)
-        marked = df.withColumn("_keep", keep)
-        kept = marked.where("_keep").drop("_keep")
-        kept.withColumn("event_date", F.to_date(ts)).write.mode("overwrite") \
-            .partitionBy("event_date").parquet(f"{out_dir}/{name}")
-        agg = marked.agg(F.count_if("_keep").alias("k"), F.count_if(~F.col("_keep")).alias("d")).first()
-        rows.append((name, agg["k"], agg["d"]))
-    return spark.createDataFrame(rows, "table_name string, kept_rows bigint, deleted_rows bigint")
-
-
 def conform_transactions_sql(load_time_sql: str) -> str:
     from tillguard.operators.cleaning import CENTS_SQL, EVENT_TIME_SQL
 
@@ -111,22 +87,6 @@ FROM payment_events
 """
 
 
-def apply_retention_sql(as_of_sql: str, days: int = 90) -> str:
-    from tillguard.operators.cleaning import EVENT_TIME_SQL
-
-    cutoff = f"({as_of_sql} - INTERVAL {days} DAY)"
-    return f"""
-SELECT 'raw_transactions' AS table_name,
-       count(*) FILTER (WHERE ts IS NULL OR ts >= {cutoff}) AS kept_rows,
-       count(*) FILTER (WHERE NOT (ts IS NULL OR ts >= {cutoff})) AS deleted_rows
-FROM (SELECT {EVENT_TIME_SQL} AS ts FROM payment_events)
-UNION ALL
-SELECT 'fraud_alerts', count(*) FILTER (WHERE ts IS NULL OR ts >= {cutoff}),
-       count(*) FILTER (WHERE NOT (ts IS NULL OR ts >= {cutoff}))
-FROM (SELECT CAST(alert_timestamp AS TIMESTAMP) AS ts FROM fraud_alerts)
-"""
-
-
 def load_day_sql(day_sql: str) -> str:
     from tillguard.sources.result_files import _RECORDS_SQL
 
