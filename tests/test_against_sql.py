@@ -53,6 +53,7 @@ CASES = {
     "fraud_summary": at(monitoring.FRAUD_SUMMARY_SQL, A),
     "fraud_hourly": at(monitoring.FRAUD_HOURLY_SQL, A),
     "critical_escalation": at(monitoring.CRITICAL_ESCALATION_SQL, A),
+    "alert_audit": monitoring.alert_audit_sql(rules.COMBINED_ALERTS_SQL, risk.RISK_ALERTS_SQL),
     "alert_latency": at(monitoring.ALERT_LATENCY_SQL, A),
     "alerts_by_country": at(monitoring.ALERTS_BY_COUNTRY_SQL, A),
     "alerts_by_device": at(monitoring.ALERTS_BY_DEVICE_SQL, A),

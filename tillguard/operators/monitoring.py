@@ -175,6 +175,33 @@ def top_fraud_users(alerts: DataFrame, as_of, n: int = 20) -> DataFrame:
     return ranked_top(agg, n, [F.desc("alert_count"), F.asc_nulls_first("user_id")])
 
 
+def alert_audit(rule_alerts: DataFrame, risk_alerts: DataFrame, stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Stored alerts against the alerts that the events call for, per transaction.
+
+    ``finding`` is 'matched', 'missing' (no stored alert), 'unexplained' (neither
+    detector raises one for an event of the lake) or 'unknown transaction'. Every
+    source only adds to the counts of its ids, so an id that repeats in several
+    of them never multiplies rows.
+    """
+    def counted(rows: DataFrame, source: str) -> DataFrame:
+        return rows.select("transaction_id", *[
+            F.lit(int(name == source)).cast("long").alias(name) for name in ("rule", "risk", "stored", "event")])
+
+    named = F.col("transaction_id") != ""
+    counts = (
+        counted(rule_alerts, "rule").union(counted(risk_alerts, "risk"))
+        .union(counted(stored.where(named), "stored")).union(counted(events.where(named), "event"))
+        .groupBy("transaction_id").agg(*[F.sum(name).alias(name) for name in ("rule", "risk", "stored", "event")])
+    )
+    called_for = (F.col("rule") > 0) | (F.col("risk") > 0)
+    finding = (
+        F.when(F.col("stored") == 0, "missing").when(called_for, "matched")
+        .when(F.col("event") > 0, "unexplained").otherwise("unknown transaction"))
+    return counts.where(called_for | (F.col("stored") > 0)).select(
+        "transaction_id", (F.col("rule") > 0).alias("rule_alert"), (F.col("risk") > 0).alias("risk_alert"),
+        F.col("stored").alias("stored_alerts"), finding.alias("finding"))
+
+
 # DuckDB statements; ``{as_of}`` is replaced with a timestamp expression.
 _LEVEL_SQL = "upper(alert_level)"
 _MEAN_SQL = "CAST(sum(fraud_score) AS DOUBLE) / count(fraud_score)"
@@ -285,3 +312,18 @@ ALERT_CLOCK_SQL = "(SELECT max(CAST(alert_timestamp AS TIMESTAMP)) FROM fraud_al
 
 def with_clock(sql: str, clock_sql: str = ALERT_CLOCK_SQL) -> str:
     return sql.replace("{as_of}", clock_sql)
+
+
+def alert_audit_sql(rule_alerts_sql: str, risk_alerts_sql: str) -> str:
+    return f"""
+WITH r AS (SELECT DISTINCT transaction_id FROM ({rule_alerts_sql})),
+k AS (SELECT DISTINCT transaction_id FROM ({risk_alerts_sql})),
+s AS (SELECT transaction_id, count(*) AS n FROM fraud_alerts WHERE transaction_id <> '' GROUP BY transaction_id),
+a AS (SELECT transaction_id, transaction_id IN (SELECT transaction_id FROM r) AS rule_alert,
+             transaction_id IN (SELECT transaction_id FROM k) AS risk_alert, coalesce(n, 0) AS stored_alerts
+      FROM (SELECT * FROM r UNION SELECT * FROM k UNION SELECT transaction_id FROM s) LEFT JOIN s USING (transaction_id))
+SELECT *, CASE WHEN stored_alerts = 0 THEN 'missing' WHEN rule_alert OR risk_alert THEN 'matched'
+               WHEN transaction_id IN (SELECT transaction_id FROM payment_events WHERE transaction_id IS NOT NULL)
+               THEN 'unexplained' ELSE 'unknown transaction' END AS finding
+FROM a
+"""

@@ -22,6 +22,7 @@ from tillguard.operators import (
     rules,
     sales,
     storage,
+    suspects,
     windows,
 )
 from tillguard.plans import clocks, etl, maintenance, reports, warehouse
@@ -259,6 +260,23 @@ def combined_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return rules.combined_alerts(_events(spark, base_dir))
 
 
+def alert_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which stored alerts are missing, and which does nothing in the lake explain?"""
+    events = _events(spark, base_dir)
+    return monitoring.alert_audit(rules.combined_alerts(events), risk.risk_alerts(events), _alerts(spark, base_dir), events)
+
+
+def suspicious_user_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user with a learned suspicion score; the model of all labelled users is saved for new ones."""
+    out = run_dir(spark, "suspicious-users")
+    suspects.user_traits(_events(spark, base_dir)).write.parquet(f"{out}/users")
+    users = spark.read.parquet(f"{out}/users")
+    model = suspects.fit_suspicion(users)
+    if model is not None:
+        model.save(f"{out}/model")
+    return suspects.cross_scored(users).drop("features")
+
+
 # Live feed
 
 def recent_feed(spark: SparkSession, base_dir: str) -> DataFrame:
