@@ -79,7 +79,7 @@ def test_a_very_late_event_is_scored_in_its_place(spark):
     for n, part in enumerate(([*enumerate(events)], [(1000, late)])):
         rows = [message(i, wire_payload(e), key=e["transaction_id"]) for i, e in part]
         spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(os.path.join(landing, f"piece={n}"))
-        streams.await_all([streams.start_risk_scores(read_topic_stream(spark, landing), paths)])
+        streams.await_all(streams.start_risk_scores(read_topic_stream(spark, landing), paths))
     topic = spark.read.parquet(landing).drop("piece")
     scores = risk.score_history(risk.topic_history_rows(topic))
     got = streams.final_risk_scores(spark, paths).select(*scores.columns)
@@ -87,6 +87,30 @@ def test_a_very_late_event_is_scored_in_its_place(spark):
     assert got.exceptAll(scores).count() == 0 and scores.exceptAll(got).count() == 0
 
 
+def test_scores_and_windows_take_the_first_delivery(spark):
+    from tests.helpers import event
+    from tillguard.operators import risk
+    from tillguard.sources.topic import parse_transactions
+    from tillguard.streaming import window_stream
+
+    # Invented messages. Later deliveries, changed in amount, time and user, are read before the first ones.
+    events = [event(i, seconds=50.0 * i, amount=10.0 + i) for i in range(150)]
+    changed = [event(3, seconds=150.0, amount=9000.0), event(7, seconds=90000.0), event(9, seconds=450.0, user="u2")]
+    root = tempfile.mkdtemp(prefix="stream-first-test-")
+    landing, paths = os.path.join(root, "landing"), streams.StreamPaths(os.path.join(root, "sinks"))
+    later = [(500 + i, e) for i, e in enumerate([*changed, *events[20:]])]
+    for n, sent in enumerate((later, list(enumerate(events))[::-1], later[:2])):
+        _deliver(spark, landing, n, sent)
+        streams.await_all(window_stream.start_window_summaries(spark, read_topic_stream(spark, landing), paths))
+    topic = spark.read.parquet(landing).drop("piece")
+    scores = risk.score_history(risk.topic_history_rows(topic))
+    got = streams.final_risk_scores(spark, paths).select(*scores.columns)
+    assert _rows(got) == _rows(scores) and got.count() == 150
+    want = window_stream.summaries(window_stream.stream_rows(parse_transactions(topic)), scores)
+    stored = window_stream.final_window_summaries(spark, paths)
+    assert _rows(stored) == _rows(want)
+
+
 def _published(spark, paths):
     """Alerts as a reader of the alert topic knows them: the last message per transaction and reason."""
     from pyspark.sql import Window

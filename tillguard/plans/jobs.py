@@ -602,8 +602,7 @@ def run_streaming(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     paths = streams.StreamPaths(run_dir(spark, "stream-risk"))
-    q = streams.start_risk_scores(streams.read_topic_stream(spark, _topic_path(base_dir)), paths)
-    streams.await_all([q])
+    streams.await_all(streams.start_risk_scores(streams.read_topic_stream(spark, _topic_path(base_dir)), paths))
     return streams.final_risk_alerts(spark, paths)
 
 

@@ -10,6 +10,7 @@ seen and the window aggregates for good.
 from __future__ import annotations
 
 import zlib
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +21,14 @@ from tillguard.config import RuleConfig, WindowConfig
 from tillguard.functions import alert_level
 from tillguard.operators.rules import BURST_REASON, HIGH_AMOUNT_REASON
 from tillguard.sources.topic import message_columns, parse_transactions, wire_events
-from tillguard.streaming.sources import changelog_writer, create_changelog, latest_per_key, read_topic_stream
+from tillguard.streaming.risk_state import PLACED_EVENT, placed_deliveries, placed_events, score_stream
+from tillguard.streaming.sources import (
+    changelog_writer,
+    create_changelog,
+    latest_per_key,
+    read_files_stream,
+    read_topic_stream,
+)
 
 
 ALERT_COLUMNS = ["transaction_id", "user_id", "amount", "fraud_reason", "fraud_score",
@@ -219,18 +227,37 @@ RISK_ALERT_COLUMNS = ["transaction_id", "user_id", "fraud_score", "alert_level",
                       "transaction_timestamp"]
 
 
+@contextmanager
+def _rocksdb(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, which state by key and hour needs."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def start_risk_scores(messages: DataFrame, paths: StreamPaths, trigger_once: bool = True, on_batch=None,
-                      interval: str = "60 seconds") -> StreamingQuery:
+                      interval: str = "60 seconds") -> list[StreamingQuery]:
     """Per-user stateful scoring; each micro-batch appends its (re)scores to a changelog.
 
+    A first query settles which delivery of a transaction counts and logs the
+    events by user and hour; the scorer reads that log (when triggered once,
+    after the first query has ended).
     Alerts that are new or changed are published as keyed JSON messages, also
     when a new score is too low for an alert, so that the last message of a
     transaction is always right.
     """
-    from tillguard.streaming.risk_state import score_stream
-
-    spark, path = messages.sparkSession, paths.sink("risk_scores")
-    scores = score_stream(parse_transactions(messages))
+    spark, path, events_path = messages.sparkSession, paths.sink("risk_scores"), paths.sink("risk_events")
+    events_log = changelog_writer(events_path)
+    create_changelog(spark, events_path, PLACED_EVENT)
+    settled = start_query(placed_deliveries(parse_transactions(messages)), "risk_events", paths, "update", trigger_once,
+                          interval=interval, foreach=lambda batch, batch_id: events_log(placed_events(batch), batch_id))
+    if trigger_once:
+        settled.awaitTermination()
+    scores = score_stream(read_files_stream(spark, events_path, PLACED_EVENT + ", batch bigint"))
     create_changelog(spark, path, scores.schema, hourly=True)
     log = changelog_writer(path, hour_of="transaction_timestamp")
     alert = F.struct(*RISK_ALERT_COLUMNS)
@@ -252,7 +279,8 @@ def start_risk_scores(messages: DataFrame, paths: StreamPaths, trigger_once: boo
         if on_batch is not None:
             on_batch(new, batch_id)
 
-    return start_query(scores, "risk_scores", paths, "append", trigger_once, interval=interval, foreach=write)
+    with _rocksdb(spark):
+        return [settled, start_query(scores, "risk_scores", paths, "append", trigger_once, interval=interval, foreach=write)]
 
 
 def final_risk_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Streaming risk score with each user's history kept as state.
+"""Streaming risk score with each user's history kept as state, hour by hour.
 
 Events are scored as soon as they arrive, against the user's earlier events
-in (event time, id) order. An event that arrives after later events of the
-same user is inserted in order and every event after it is scored again; the
-output is a changelog in which the last row per transaction is its final
-score. State holds all events of a user, so scores are exact however late an
-event comes.
+in (event time, id) order. State holds a user's events in one entry per hour
+and a small table of hourly totals, so that a batch reads only the hours of its
+own events and of the last hundred before them. A late event is put in its
+place, and the events whose score it can change are scored again: the next
+hundred, and the rest of its day. The output is a changelog in which the last
+row per transaction is its final score.
+
+A transaction counts by its first delivery. If that is read after a later one,
+the event is replaced, or moves to the user and hour that the first one names.
 """
 
 from __future__ import annotations
@@ -13,47 +17,32 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tillguard.config import RiskConfig
 from tillguard.functions import to_cents
-from tillguard.operators.risk import (
-    HIGH_RISK_CATEGORIES,
-    HIGH_RISK_METHODS,
-    NO_REASON,
-    REASONS,
-    ROUND_AMOUNTS,
-)
-
-STATE_SCHEMA = (
-    "ts array<bigint>, ids array<string>, cents array<bigint>, lat array<double>, lon array<double>, "
-    "dev array<string>, pat array<int>, pid array<string>, pname array<string>, cat array<string>"
-)
-OUTPUT_SCHEMA = (
-    "transaction_id string, user_id string, amount decimal(10,2), transaction_timestamp timestamp, "
-    "fraud_score double, alert_level string, fraud_reason string, amount_risk double, "
-    "velocity_risk double, geographic_risk double, device_risk double, pattern_risk double, "
-    "user_transaction_count_today bigint, user_total_spent_today decimal(15,2), "
-    "product_id string, product_name string, product_category string"
-)
-_DAY_US = 86_400_000_000
-
-
-def _pattern(method, category, cents) -> int:
-    if method in HIGH_RISK_METHODS:
-        return 80
-    if category in HIGH_RISK_CATEGORIES:
-        return 60
-    if cents in {a * 100 for a in ROUND_AMOUNTS}:
-        return 40
-    if cents < 100:
-        return 50
-    return 10
+from tillguard.operators.risk import NO_REASON, REASONS, device_key, pattern_points
+
+#: What the score needs to know of an event, and its product for those who read the scores.
+EVENT = {
+    "ts": "bigint", "transaction_id": "string", "cents": "bigint", "latitude": "double", "longitude": "double",
+    "device": "string", "pattern": "int", "product_id": "string", "product_name": "string", "product_category": "string",
+}
+#: An event of a user in an hour; without ``ts``, the transaction is no longer there.
+PLACED_EVENT = "user_id string, hour bigint, " + ", ".join(f"{name} {kind}" for name, kind in EVENT.items())
+OUTPUT = {
+    "transaction_id": "string", "user_id": "string", "amount": "decimal(10,2)", "transaction_timestamp": "timestamp",
+    "fraud_score": "double", "alert_level": "string", "fraud_reason": "string", "amount_risk": "double",
+    "velocity_risk": "double", "geographic_risk": "double", "device_risk": "double", "pattern_risk": "double",
+    "user_transaction_count_today": "bigint", "user_total_spent_today": "decimal(15,2)",
+    "product_id": "string", "product_name": "string", "product_category": "string",
+}
+_HOUR_US = 3_600_000_000
 
 
 def _amount(a: int, hist: list[int], first: bool) -> int:
@@ -106,102 +95,141 @@ def _level(total: int) -> str:
     return "CRITICAL" if total >= 8000 else "HIGH" if total >= 6000 else "MEDIUM" if total >= 4000 else "LOW"
 
 
-def make_scorer(user_col: str, cfg: RiskConfig):
-    # Only plain values are captured, so the function pickles without this package.
-    weights = tuple(cfg.weights)
-    cut = int(round(cfg.reason_cutoff * 100))
-    amount_depth, device_depth = cfg.amount_history, cfg.device_history
-
-    def named(text):
-        return "unknown" if text is None else text
-
-    def score(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.exists:
-            ev = [list(x) for x in zip(*state.get)]
-        else:
-            ev = []
-        known = {e[1] for e in ev}
-        new_ids = set()
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                if r.transaction_id in known:
-                    continue
-                known.add(r.transaction_id)
-                new_ids.add(r.transaction_id)
-                c = int(r.cents)
-                ev.append([int(r.ts), r.transaction_id, c, r.latitude, r.longitude,
-                           f"{named(r.device_type)}_{named(r.browser)}",
-                           _pattern(r.payment_method, r.product_category, c),
-                           r.product_id, r.product_name, r.product_category])
-        if not new_ids:
+class RiskHistory(StatefulProcessor):
+    """Scores the events of one user; see the module for what it keeps."""
+
+    def __init__(self, cfg: RiskConfig = RiskConfig()):
+        self.weights, self.cut = tuple(cfg.weights), int(round(cfg.reason_cutoff * 100))
+        self.amounts, self.devices = cfg.amount_history, cfg.device_history
+        self.depth = max(self.amounts, self.devices, 1)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.hours = handle.getMapState("hours", "hour bigint", ", ".join(f"{n} array<{k}>" for n, k in EVENT.items()))
+        self.totals = handle.getValueState("totals", "hour array<bigint>, n array<bigint>, cents array<bigint>")
+
+    def close(self) -> None:
+        pass
+
+    def _load(self, hour: int) -> list[tuple]:
+        """The events of an hour in order, each as the values of ``EVENT``."""
+        if hour not in self.read:
+            self.read[hour] = list(zip(*self.hours.getValue((hour,)))) if hour in self.known else []
+        return self.read[hour]
+
+    def _apply(self, hour: int, changes: dict) -> tuple | None:
+        """Put changed events into their hour; returns the first place in its order that changed."""
+        events = {e[1]: e for e in self._load(hour)}
+        changed = []
+        for name, new in changes.items():
+            old = events.pop(name, None)
+            if new is not None:
+                events[name] = new
+            if old != new:
+                changed += [e[:2] for e in (old, new) if e is not None]
+        if not changed:
+            return None
+        self.read[hour] = kept = sorted(events.values(), key=lambda e: e[:2])
+        if kept:
+            self.hours.updateValue((hour,), tuple(map(list, zip(*kept))))
+            self.known[hour] = (len(kept), sum(e[2] for e in kept))
+        elif self.known.pop(hour, None):
+            self.hours.removeKey((hour,))
+        return min(changed)
+
+    def _before(self, hours: list[int], at: int) -> list[tuple]:
+        """The last events before an hour, as many as a score looks back."""
+        events = []
+        while at > 0 and len(events) < self.depth:
+            at -= 1
+            events = self._load(hours[at]) + events
+        return events[-self.depth :]
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        self.read = {}
+        stored = self.totals.get() if self.totals.exists() else ([], [], [])
+        self.known = {hour: (n, cents) for hour, n, cents in zip(*stored)}
+        given = pd.concat(list(rows)).sort_values("batch", kind="stable")
+        changes = {}
+        for hour, *event in given[["hour", *EVENT]].itertuples(index=False, name=None):
+            event = [None if _null(x) else x for x in event]
+            whole = event[0] is not None
+            changes.setdefault(int(hour), {})[event[1]] = (
+                (int(event[0]), event[1], int(event[2]), *event[3:6], int(event[6]), *event[7:]) if whole else None)
+        first = {hour: place for hour in changes if (place := self._apply(hour, changes[hour])) is not None}
+        if not first:
             return
-        ev.sort(key=lambda e: (e[0], e[1]))
-        start = min(i for i, e in enumerate(ev) if e[1] in new_ids)
-        times = [e[0] for e in ev]
-        spent_before = list(accumulate((e[2] for e in ev), initial=0))
+        hours = sorted(self.known)
+        self.totals.update((hours, *map(list, zip(*[self.known[h] for h in hours]))) if hours else ([], [], []))
         out = []
-        for j in range(start, len(ev)):
-            t, tid, a, la, lo, dv, pp = ev[j][:7]
-            first = j == 0
-            prev = ev[j - 1] if j > 0 else None
-            d = None if prev is None else t - prev[0]
-            hist = [e[2] for e in ev[max(0, j - amount_depth):j]]
-            recent = [e[5] for e in ev[max(0, j - device_depth):j]]
-            pts = [
-                _amount(a, hist, first or not hist),
-                10 if first or prev is None else _velocity(a, d),
-                _geo(la, lo, None if prev is None else prev[3], None if prev is None else prev[4], d,
-                     first or prev is None),
-                _device(dv, None if prev is None else prev[5], recent, first or prev is None),
-                pp,
-            ]
-            total = sum(p * w for p, w in zip(pts, weights))
-            fired = [text for p, text in zip(pts, REASONS) if p > cut]
-            day = t // _DAY_US
-            opened = bisect_left(times, day * _DAY_US)
+        day, since = None, self.depth  # of the last change: its day, and the events after it
+        for hour in sorted({*first, *hours[bisect_left(hours, min(first)) :]}):
+            touched = hour // 24 == day or since < self.depth
+            count = self.known.get(hour, (0, 0))[0]
+            if count and (touched or hour in first):
+                events = self._load(hour)
+                out += self._score(key[0], hours, hour, events, 0 if touched else bisect_left(
+                    [e[:2] for e in events], first[hour]))
+            day, since = (hour // 24, 0) if hour in first else (day, since + count)
+        if out:
+            yield pd.DataFrame(out, columns=list(OUTPUT))
+
+    def _score(self, user: str, hours: list[int], hour: int, events: list[tuple], begin: int) -> list[tuple]:
+        """Scores of the events of an hour from number ``begin`` on."""
+        at = bisect_left(hours, hour)
+        before = self._before(hours, at)
+        today = [self.known[h] for h in hours[bisect_left(hours, hour // 24 * 24) : at]]
+        count, spent = sum(n for n, _ in today) + begin, sum(c for _, c in today) + sum(e[2] for e in events[:begin])
+        line, out = before + events, []
+        for j in range(len(before) + begin, len(line)):
+            t, name, cents, lat, lon, device, pattern, *product = line[j]
+            prev = line[j - 1] if j else None
+            gap = None if prev is None else t - prev[0]
+            points = [
+                _amount(cents, [e[2] for e in line[max(0, j - self.amounts) : j]], prev is None),
+                _velocity(cents, gap),
+                _geo(lat, lon, *(prev[3:5] if prev else (None, None)), gap, prev is None),
+                _device(device, prev and prev[5], [e[5] for e in line[max(0, j - self.devices) : j]], prev is None),
+                pattern]
+            total = sum(p * w for p, w in zip(points, self.weights))
+            fired = [text for p, text in zip(points, REASONS) if p > self.cut]
             out.append((
-                tid, user, a, pd.Timestamp(t, unit="us"), total / 10000.0, _level(total),
-                "; ".join(fired) if fired else NO_REASON, *[p / 100.0 for p in pts],
-                j - opened, spent_before[j] - spent_before[opened], ev[j][7], ev[j][8], ev[j][9],
-            ))
-        state.update(tuple(map(list, zip(*ev))))
-        frame = pd.DataFrame(out, columns=[
-            "transaction_id", "user_id", "_cents", "transaction_timestamp", "fraud_score", "alert_level",
-            "fraud_reason", "amount_risk", "velocity_risk", "geographic_risk", "device_risk",
-            "pattern_risk", "user_transaction_count_today", "_spent_cents", "product_id",
-            "product_name", "product_category",
-        ])
-        from decimal import Decimal
-        frame.insert(2, "amount", [Decimal(c).scaleb(-2) for c in frame.pop("_cents")])
-        spent = [Decimal(c).scaleb(-2) for c in frame.pop("_spent_cents")]
-        frame.insert(13, "user_total_spent_today", spent)
-        yield frame
-
-    return score
-
-
-def scorable_stream(parsed: DataFrame) -> DataFrame:
-    """Parsed broker records that the scorer sees: amount in cents above zero,
-    id, user and event time present, the first message per transaction id."""
-    cents = to_cents(F.col("amount"))
-    valid = parsed.withColumn("amount", cents).where(
-        F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
-        & F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & (F.col("amount") > 0))
-    return (
-        valid.dropDuplicates(["transaction_id"])
-        .select(
-            "user_id", "transaction_id", F.unix_micros("event_time").alias("ts"),
-            (F.col("amount") * 100).cast("bigint").alias("cents"), "latitude", "longitude",
-            "device_type", "browser", "payment_method", "product_category", "product_id", "product_name",
-        )
-    )
-
-
-def score_stream(parsed: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
-    """Changelog of risk scores: one row per (re)scored transaction."""
-    rows = scorable_stream(parsed)
-    return rows.groupBy("user_id").applyInPandasWithState(
-        make_scorer("user_id", cfg), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+                name, user, Decimal(cents).scaleb(-2), pd.Timestamp(t, unit="us"), total / 10000.0, _level(total),
+                "; ".join(fired) or NO_REASON, *[p / 100.0 for p in points], count, Decimal(spent).scaleb(-2), *product))
+            count, spent = count + 1, spent + cents
+        return out
+
+
+def placed_deliveries(parsed: DataFrame) -> DataFrame:
+    """Per transaction id its ``first`` delivery and the ``places`` (user and hour) that its deliveries name.
+
+    Takes parsed broker records and keeps those the scorer sees: amount in cents
+    above zero, id, user and event time present. On a stream, use update mode.
+    """
+    amount = to_cents(F.col("amount"))
+    values = {
+        "ts": F.unix_micros("event_time"), "cents": (amount * 100).cast("bigint"), "latitude": F.col("latitude"),
+        "longitude": F.col("longitude"), "device": device_key(F.col("device_type"), F.col("browser")),
+        "pattern": pattern_points(F.col("payment_method"), F.col("product_category"), amount),
+        **{name: F.col(name) for name in ("product_id", "product_name", "product_category")}}
+    place = F.struct("user_id", F.floor(F.unix_micros("event_time") / F.lit(_HOUR_US)).cast("bigint").alias("hour"))
+    return parsed.where(
+        (F.col("transaction_id") != "") & F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & (amount > 0)
+    ).groupBy("transaction_id").agg(
+        F.min_by(F.struct(place.alias("place"), *[value.alias(name) for name, value in values.items()]),
+                 F.struct("kafka_timestamp", "partition", "offset")).alias("first"),
+        F.collect_set(place).alias("places"))
+
+
+def placed_events(deliveries: DataFrame) -> DataFrame:
+    """One row per place of a transaction, which holds the event only where its first delivery put it."""
+    rows = deliveries.select("transaction_id", "first", F.explode("places").alias("place"))
+    here = F.col("first.place") == F.col("place")
+    return rows.select("place.user_id", "place.hour", *[
+        F.col(name) if name == "transaction_id" else F.when(here, F.col(f"first.{name}")).cast(kind).alias(name)
+        for name, kind in EVENT.items()])
+
+
+def score_stream(events: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
+    """Changelog of risk scores, one row per (re)scored transaction, from a stream of placed events with their ``batch``."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in OUTPUT.items())
+    return events.groupBy("user_id").transformWithStateInPandas(RiskHistory(cfg), schema, "append", "none")

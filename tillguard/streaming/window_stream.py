@@ -2,8 +2,8 @@
 
 Three checkpointed queries cooperate:
 
-1. transaction rows (cleaned, first message per id) are appended to a rows
-   table, and the windows they touch are recorded;
+1. transaction rows (cleaned, first message per id, also if that is read late)
+   are appended to a rows table, and the windows they touch are recorded;
 2. the stateful risk scorer records the windows of every (re)scored
    transaction;
 3. a third query reads the touched-window records and recomputes exactly
@@ -38,16 +38,21 @@ def _minute_start(ts: str, cfg: WindowConfig) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(size)).cast("bigint") * F.lit(size))
 
 
-def stream_rows(parsed: DataFrame) -> DataFrame:
-    """Clean rows with id and event time, first message per non-empty id."""
+def placed_rows(parsed: DataFrame, cfg: WindowConfig = WindowConfig()) -> DataFrame:
+    """Clean rows with id and event time: per id the ``first`` delivery and the ``windows`` that its deliveries name."""
     valid = parsed.withColumn("amount", to_cents(F.col("amount"))).where(
         F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
         & F.col("event_time").isNotNull() & (F.col("amount") > 0))
-    return (
-        valid.dropDuplicates(["transaction_id"])
-        .withColumnRenamed("event_time", "transaction_timestamp")
-        .select(*ROW_COLUMNS)
-    )
+    start = _minute_start("event_time", cfg)
+    row = [F.col("event_time").alias(c) if c == "transaction_timestamp" else F.col(c) for c in ROW_COLUMNS]
+    return valid.groupBy("transaction_id").agg(
+        F.min_by(F.struct(*row, start.alias("window_start")), F.struct("kafka_timestamp", "partition", "offset")).alias("first"),
+        F.collect_set(start).alias("windows"))
+
+
+def stream_rows(parsed: DataFrame) -> DataFrame:
+    """The rows that count: the first message per non-empty id."""
+    return placed_rows(parsed).select("first.*").select(*ROW_COLUMNS)
 
 
 def summaries(rows: DataFrame, scores: DataFrame, threshold: float = 0.4,
@@ -79,16 +84,16 @@ def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: Stre
                            interval: str = "60 seconds") -> list:
     """Start the rows, risk and window queries (run in that order when triggered once)."""
     touched = paths.sink("touched_windows")
-    rows = stream_rows(parse_transactions(messages)).withColumn(
-        "window_start", _minute_start("transaction_timestamp", cfg))
+    rows = placed_rows(parse_transactions(messages), cfg)
+    by_window = ["transaction_id", "first", F.explode("windows").alias("window_start")]
 
     rows_path = paths.sink("window_rows")
     rows_log = changelog_writer(rows_path, hour_of="window_start")
-    create_changelog(spark, rows_path, rows.schema, hourly=True)
+    create_changelog(spark, rows_path, rows.select(by_window).schema, hourly=True)
     create_changelog(spark, f"{touched}/source=rows", "window_start timestamp")
 
     def write_rows(batch: DataFrame, batch_id: int) -> None:
-        rows_log(batch, batch_id)
+        rows_log(batch.select(by_window), batch_id)
         spark.read.parquet(rows_path).where(F.col("batch") == batch_id).select("window_start").distinct() \
             .write.mode("overwrite").parquet(f"{touched}/source=rows/batch={batch_id}")
 
@@ -96,12 +101,11 @@ def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: Stre
         batch.select(_minute_start("transaction_timestamp", cfg).alias("window_start")).distinct() \
             .write.mode("overwrite").parquet(f"{touched}/source=risk/batch={batch_id}")
 
-    queries = [start_query(rows, "window_rows", paths, "append", trigger_once, interval=interval,
+    queries = [start_query(rows, "window_rows", paths, "update", trigger_once, interval=interval,
                            foreach=write_rows)]
     if trigger_once:
         queries[0].awaitTermination()
-    queries.append(start_risk_scores(messages, paths, trigger_once=trigger_once, on_batch=mark_scored,
-                                     interval=interval))
+    queries += start_risk_scores(messages, paths, trigger_once=trigger_once, on_batch=mark_scored, interval=interval)
     if trigger_once:
         queries[-1].awaitTermination()
     marks = spark.readStream.schema("window_start timestamp").option("recursiveFileLookup", "true") \
@@ -111,7 +115,7 @@ def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: Stre
         return spark.createDataFrame([], schema)
 
     create_changelog(spark, paths.sink("window_changelog"), summaries(
-        empty(rows.drop("window_start").schema), empty("transaction_id string, fraud_score double"), cfg=cfg).schema)
+        empty(rows.select("first.*").drop("window_start").schema), empty("transaction_id string, fraud_score double"), cfg=cfg).schema)
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
         # Only the hours holding touched windows are read from the row and
@@ -119,11 +123,15 @@ def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: Stre
         keys = batch.select("window_start").distinct()
         hours = keys.select(F.date_trunc("hour", "window_start").alias("hour")).distinct()
         stored = spark.read.parquet(rows_path).join(hours, "hour", "left_semi")
-        affected = stored.join(keys, "window_start", "left_semi").drop("window_start", "batch", "hour")
+        # A row counts in the window of its first delivery, as last known.
+        affected = stored.join(keys, "window_start", "left_semi").groupBy("transaction_id", "window_start").agg(
+            F.max_by("first", "batch").alias("first")).where("first.window_start = window_start").select("first.*").drop(
+            "window_start")
         log = spark.read.parquet(paths.sink("risk_scores")).join(hours, "hour", "left_semi") \
             .join(affected.select("transaction_id"), "transaction_id", "left_semi")
         scores = latest_per_key(spark, paths.sink("risk_scores"), ["transaction_id"], log)
-        summaries(affected, scores, cfg=cfg).write.mode("overwrite").parquet(
+        # A window that has lost its rows is logged without values.
+        keys.join(summaries(affected, scores, cfg=cfg), "window_start", "left").write.mode("overwrite").parquet(
             f"{paths.sink('window_changelog')}/batch={batch_id}")
 
     queries.append(start_query(marks, "window_summaries", paths, "append", trigger_once, interval=interval,
@@ -132,7 +140,8 @@ def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: Stre
 
 
 def final_window_summaries(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return latest_per_key(spark, paths.sink("window_changelog"), ["window_start"]).select(*SUMMARY_COLUMNS)
+    return latest_per_key(spark, paths.sink("window_changelog"), ["window_start"]).where(
+        "total_transactions is not null").select(*SUMMARY_COLUMNS)
 
 
 def kpis_from_stored(stored: DataFrame) -> DataFrame:
