@@ -91,7 +91,7 @@ def test_benchmark_passages_are_found(spark, texts, pass_bytes):
 
 def test_repeated_benchmark_rows_are_sent_once(spark):
     items = spark.createDataFrame([(1, "one two three")] * 50 + [(2, "four five")], "item_id long, text string")
-    sent = [item for part in decontamination._portions(items, 1000) for item in part]
+    sent = [item for part, _ in decontamination._portions(items, 1000) for item in part]
     assert sorted(sent) == [("1", "one two three"), ("2", "four five")]
 
 

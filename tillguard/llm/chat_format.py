@@ -143,7 +143,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
 def read_turns(text: Column) -> Column:
     """The turns (``role``, ``text``) of a formatted conversation."""
     pieces = F.split(text, r"<\|end\|>\n", -1)
-    whole = r"(?s)^<\|turn\|>((?:[^\\\n]|\\.)*)\n(.*)$"
+    whole = r"(?s)^<\|turn\|>((?:[^\\\n]|\\.)*+)\n(.*)$"
     return F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), lambda piece: F.struct(
         unescape(F.regexp_extract(piece, whole, 1)).alias("role"),
         unescape(F.regexp_extract(piece, whole, 2)).alias("text")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillguard.llm.words import PUNCTUATION, U64, WordBatch, slices, window_fits, window_hashes
+from tillguard.session import run_dir
 from tillguard.sources.tables import read_table
 
 #: Words that a document and an item must share in a row.
@@ -47,13 +48,16 @@ def fingerprints(hashes: np.ndarray, first: np.ndarray, span: int, gram: int) ->
 
 @dataclass
 class SpanIndex:
-    """Fingerprints and windows of the items whose windows have ``span`` words."""
+    """Fingerprints and windows of the items whose windows have ``span`` words, each once.
+
+    ``items[first[k] : first[k + 1]]`` are the items that hold window ``k``.
+    """
 
     span: int
     gram: int
     keys: np.ndarray
-    places: np.ndarray
     windows: np.ndarray
+    first: np.ndarray
     items: np.ndarray
 
     @staticmethod
@@ -62,34 +66,35 @@ class SpanIndex:
         gram = min(GRAM, span)
         owner = words.text_of_word()
         at = fingerprints(hashes, words.first, span, gram)
-        at = at[chosen[owner[at]]]
-        keys = window_hashes(hashes, gram)[at]
-        order = np.argsort(keys, kind="stable")
-        fits = window_fits(words.first, span)
-        windows = window_hashes(hashes, span)
-        # Windows that would leave their text match nothing.
-        tagged = np.where(fits, windows, U64(0))
-        return SpanIndex(span, gram, keys[order], at[order], tagged, owner)
+        starts = np.flatnonzero(window_fits(words.first, span))
+        starts = starts[chosen[owner[starts]]]
+        held = np.stack([window_hashes(hashes, span)[starts], owner[starts].astype(U64)])
+        held = np.unique(held, axis=1)
+        windows, first = np.unique(held[0], return_index=True)
+        return SpanIndex(span, gram, np.unique(window_hashes(hashes, gram)[at[chosen[owner[at]]]]), windows,
+                         np.append(first, held.shape[1]), held[1].astype(np.int64))
 
     def find(self, words: WordBatch, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of the windows in the texts that occur in an item, with the item's number."""
+        """Starts of the windows in the texts that occur in an item, and each text with the number of each such item."""
         at = fingerprints(hashes, words.first, self.span, self.gram)
-        keys = window_hashes(hashes, self.gram)[at]
-        left = np.searchsorted(self.keys, keys, side="left")
-        count = np.searchsorted(self.keys, keys, side="right") - left
-        here = np.repeat(at, count)
-        offset = np.arange(len(here)) - np.repeat(np.cumsum(count) - count, count)
-        there = self.places[np.repeat(left, count) + offset]
-        own, fits = window_hashes(hashes, self.span), window_fits(words.first, self.span)
-        starts, items = [], []
-        for back in range(self.span - self.gram + 1):
-            a, b = here - back, there - back
-            ok = (a >= 0) & (b >= 0) & (a < len(own)) & (b < len(self.windows))
-            a, b = a[ok], b[ok]
-            same = fits[a] & (own[a] == self.windows[b]) & (self.windows[b] != 0)
-            starts.append(a[same])
-            items.append(self.items[b[same]])
-        return np.concatenate(starts), np.concatenate(items)
+        at = at[np.isin(window_hashes(hashes, self.gram)[at], self.keys)]
+        # Every window with a shared fingerprint in it is compared whole.
+        fits = window_fits(words.first, self.span)
+        near = np.zeros(len(fits) + 1, np.int64)
+        np.add.at(near, np.clip(at - (self.span - self.gram), 0, len(fits)), 1)
+        np.add.at(near, np.clip(at + 1, 0, len(fits)), -1)
+        starts = np.flatnonzero(fits & (np.cumsum(near)[:-1] > 0))
+        if not len(starts) or not len(self.windows):
+            return np.empty(0, np.int64), np.empty((0, 2), np.int64)
+        own = window_hashes(hashes, self.span)[starts]
+        place = np.minimum(np.searchsorted(self.windows, own), len(self.windows) - 1)
+        same = self.windows[place] == own
+        starts, place = starts[same], place[same]
+        text, place = np.unique(np.stack([words.text_of_word()[starts], place]), axis=1)
+        count = self.first[place + 1] - self.first[place]
+        offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        items = self.items[np.repeat(self.first[place], count) + offset]
+        return starts, np.unique(np.stack([np.repeat(text, count), items], axis=1), axis=0)
 
 
 def index_items(texts: list[str | None], window: int) -> list[SpanIndex]:
@@ -113,9 +118,8 @@ def _match(shared, names: tuple[str, str, str]):
                 cover = np.zeros(len(hashes) + 1, dtype=np.int64)
                 pairs = [np.empty((0, 2), np.int64)]
                 for index in indexes:
-                    starts, items = index.find(words, hashes)
-                    pairs.append(np.stack([owner[starts], items], axis=1))
-                    starts = np.unique(starts)
+                    starts, held = index.find(words, hashes)
+                    pairs.append(held)
                     np.add.at(cover, starts, 1)
                     np.add.at(cover, starts + index.span, -1)
                 hit = np.flatnonzero(np.cumsum(cover)[:-1] > 0)
@@ -136,14 +140,14 @@ def _match(shared, names: tuple[str, str, str]):
     return match
 
 
-def _portions(benchmark: DataFrame, pass_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
-    """The different items in lists of about ``pass_bytes`` of text; at least one list, which may be empty."""
+def _portions(benchmark: DataFrame, pass_bytes: int) -> Iterator[tuple[list[tuple[str | None, str]], bool]]:
+    """The different items in lists of about ``pass_bytes`` of text, each with whether more follow; at least one list."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text <> ''").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = -(-size // pass_bytes) or 1
     for k in range(count):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k)
-        yield [(r.item_id, r.text) for r in part.collect()]
+        yield [(r.item_id, r.text) for r in part.collect()], k + 1 < count
 
 
 def _union(spans: Column) -> Column:
@@ -180,18 +184,22 @@ def find_leaks(
 
     The benchmark is sent to the tasks in portions of about ``pass_bytes`` of text,
     so one of any size takes bounded memory; each further portion is one
-    more step over the documents, and none needs a shuffle.
+    more pass over the documents, which are written in between, and none needs a shuffle.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.struct(*keep).alias("row"), "text")
     spans, items = [], []
-    for k, part in enumerate(_portions(benchmark, pass_bytes)):
+    folder = run_dir(docs.sparkSession, "leaks")
+    for k, (part, more) in enumerate(_portions(benchmark, pass_bytes)):
         indexes = index_items([text for _, text in part], window)
         shared = context.broadcast(([vars(index) for index in indexes], [item for item, _ in part]))
         names = (f"words_{k}", f"spans_{k}", f"items_{k}")
         added = StructType.fromDDL(
             "{} long, {} array<struct<begin:long,end:long>>, {} array<string>".format(*names))
         rows = rows.mapInArrow(_match(shared, names), StructType([*rows.schema, *added]))
+        if more:  # a task holds one portion at a time
+            rows.write.parquet(f"{folder}/{k}")
+            rows = docs.sparkSession.read.parquet(f"{folder}/{k}")
         spans.append(names[1])
         items.append(names[2])
     return rows.select(

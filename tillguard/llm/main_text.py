@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,9 @@ SHORT, LONG = 70, 200
 #: Shares of stop words that mark running text and clear boilerplate, and of link text that marks a list of links.
 STOPS_HIGH, STOPS_LOW, LINKS = 0.30, 0.12, 0.5
 
+#: Shares of a page's running text from which its article elements are the page, and below which they are teasers.
+TRUSTED, TEASER = 0.5, 0.25
+
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
     a about after all also an and are as at be been but by can could do for from had has have he her his i if in into is
@@ -44,11 +48,16 @@ UNSEEN = "script|style|noscript|template|title|textarea|select|button|svg|math|i
 #: Elements around menus, headers, footers, sidebars, notices and forms.
 ASIDE = frozenset("nav header footer aside form menu dialog".split())
 #: Words in a class, id or role that say the same of any element.
+#: A name of several words, as 'site-footer', counts by each of them, but not if it has one of ``STATE_WORDS``.
 ASIDE_WORDS = frozenset("""
     ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices notification pagination
     popup promo promoted promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget
 """.split())
+#: Words by which a name tells how a page is laid out or set up, as 'has-sidebar' or 'comments-open'.
+STATE_WORDS = frozenset("closed content disabled enabled has layout no not open with without".split())
+#: Words of an element that holds what readers wrote, where even an article is none of the page.
+READERS = frozenset("comment comments disqus".split())
 MAIN = frozenset("article main".split())
 #: Elements that hold others; the position of a block is the open ones around it.
 NESTED = ASIDE | MAIN | frozenset("div section ul ol dl table figure details fieldset center td".split())
@@ -58,9 +67,11 @@ INLINE = frozenset("""
     strong sub sup time tt u var wbr
 """.split())
 
+#: The rest of a tag: up to its end, or to where another tag or the end of the page shows that it has none.
+_REST = r"""((?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|(?=<)|\Z)"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:/>|>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b{_REST}(?:(?<=/>)|.*?(?:</(?P=unseen)\s*>|\Z))"
+    rf"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*){_REST.replace('((', '(?P<rest>(', 1)}|<[!?][^<>]*+(?:>|(?=<)|\Z)",
     re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
@@ -78,18 +89,37 @@ class Block:
     good: bool | None = None
 
 
+#: Where text stands: in the open, below an element with a name of ``ASIDE_WORDS``, or surely beside the main text.
+OPEN, NAMED, BESIDE = range(3)
+
+
+def _standing(name: str, rest: str, around: int, main: bool) -> int:
+    """Where the text of an element stands, given where the element does."""
+    words: set[str] = set()
+    for groups in NAMES.findall(rest):
+        for value in "".join(groups).lower().split():
+            parts = set(re.split("[^a-z]+", value))
+            words |= set() if parts & STATE_WORDS else parts
+    if HIDDEN.search(rest) or words & READERS or name in ASIDE and not (name == "header" and main):
+        return BESIDE
+    if name in MAIN and around == NAMED and not words & ASIDE_WORDS:
+        return OPEN
+    return max(around, NAMED if words & ASIDE_WORDS and not (name == "header" and main) else OPEN)
+
+
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in order; elements left open end with those around them."""
     found: list[Block] = []
-    inside: list[tuple[str, bool, bool]] = [("", False, False)]
+    inside: list[tuple[str, int, bool]] = [("", OPEN, False)]
+    open_names: Counter[str] = Counter()
     text: list[str] = []
     linked: list[str] = []
     link = False
 
     def close() -> None:
-        if body := " ".join(html.unescape("".join(text)).split()):
-            _, aside, main = inside[-1]
-            found.append(Block(body, len(" ".join(html.unescape("".join(linked)).split())), aside, main))
+        if text and (body := " ".join(html.unescape("".join(text)).split())):
+            _, place, main = inside[-1]
+            found.append(Block(body, len(" ".join(html.unescape("".join(linked)).split())), place != OPEN, main))
         text.clear()
         linked.clear()
 
@@ -100,31 +130,40 @@ def blocks(page: str) -> list[Block]:
             if link:
                 linked.append(text[-1])
         at = token.end()
-        name = (token[3] or "").lower()
+        name = (token["name"] or "").lower()
         if name == "br":
             text.append(" ")
         elif name == "a":
-            link = not token[2]
+            link = not token["end"]
         if not name or name in INLINE:
             continue
         close()
         if name not in NESTED:
             continue
-        if token[2]:
-            if any(name == other for other, _, _ in inside):
-                while inside.pop()[0] != name:
-                    pass
+        if token["end"]:
+            if open_names[name]:
+                while (ended := inside.pop()[0]) != name:
+                    open_names[ended] -= 1
+                open_names[name] -= 1
             link = False
-        elif not token[4].endswith("/"):
-            _, aside, main = inside[-1]
-            words = {w.lower() for groups in NAMES.findall(token[4]) for w in re.split(r"[^A-Za-z]+", "".join(groups))}
-            aside = aside or name in ASIDE or bool(words & ASIDE_WORDS) or bool(HIDDEN.search(token[4]))
-            inside.append((name, aside, main or name in MAIN or "main" in words))
+        elif not token["rest"].endswith("/"):
+            _, place, main = inside[-1]
+            place = _standing(name, token["rest"], place, main)
+            inside.append((name, place, main or name in MAIN or "main" in {
+                w for groups in NAMES.findall(token["rest"]) for w in "".join(groups).lower().split()}))
+            open_names[name] += 1
     text.append(page[at:])
     close()
     return found
 
 
+def _main_share(found: list[Block]) -> float:
+    """How much of a page's running text its article and main elements hold, from 0 to 1."""
+    running = [b for b in found if not b.aside and len(b.text) >= SHORT and b.links <= LINKS * len(b.text)]
+    held = sum(len(b.text) for b in running if b.main)
+    return held / max(sum(len(b.text) for b in running), 1) if running else float(any(b.main and not b.aside for b in found))
+
+
 def _decide(block: Block, has_main: bool) -> bool | None:
     """The first pass: whether a block is main text, or None if that is open."""
     if block.aside or has_main and not block.main:
@@ -144,13 +183,17 @@ def _decide(block: Block, has_main: bool) -> bool | None:
 def main_text(page: str | None) -> str:
     """The main text of one page: its good blocks in order, joined by one space.
 
-    Blocks inside an article or main element are taken unless they stand in a menu,
-    notice or the like; elsewhere an open block needs good blocks at both
+    If article or main elements hold most of the running text, their blocks are taken
+    unless they stand in a menu, notice or the like, and no others; if they hold little,
+    they are teasers and left out; elsewhere an open block needs good blocks at both
     sides, or one at one side and nothing decided at the other.
     """
     found = blocks(page or "")
-    has_main = any(block.main and not block.aside for block in found)
+    share = _main_share(found)
+    has_main = share >= TRUSTED
     for block in found:
+        block.aside = block.aside or block.main and share < TEASER
+        block.main = block.main and has_main
         block.good = _decide(block, has_main)
     if has_main:
         # Only blocks of the main element are neighbours in it.

@@ -9,7 +9,7 @@ column expressions and joins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,9 @@ EVIDENCE = 24.0
 #: Rows of a join side that are sent to every task; more are shuffled.
 BROADCAST_ROWS = 200_000
 
+#: Matches of a text that are placed or replaced together.
+GROUP = 256
+
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -53,21 +56,46 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
+def _record(**fields: Column) -> Column:
+    """A struct whose names also hold next to an ``explode``, where Spark drops aliases."""
+    return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often and deep inside it is named."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _groups(items: Column, work: Callable[[Column, Column], Column]) -> Column:
+    """``work`` on each ``GROUP`` items in a row and the number of their group.
+
+    Folding all items of a text into one array copies that array for each of them.
+    """
+    count = F.ceil(F.size(items) / GROUP).cast("int")
+    numbers = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(numbers, lambda k: work(F.slice(items, k * GROUP + 1, F.lit(GROUP)), k))
+
+
 def _spans(text: Column, kind: str, pattern: Column) -> Column:
     """All matches with their places in characters, from the lengths of matches and of the text between them."""
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    steps = F.zip_with(
-        matches, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)),
-        lambda value, gap: F.struct(F.length(gap).alias("gap"), F.length(value).alias("size"), value.alias("value")))
+    steps = F.zip_with(matches, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)),
+                       lambda value, gap: _record(gap=F.length(gap), size=F.length(value), value=value))
 
     def place(done: Column, step: Column) -> Column:
         start = done["at"] + step["gap"]
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-                        (start + step["size"]).alias("end"), step["value"].alias("value"))
-        return F.struct((start + step["size"]).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        span = _record(start=start, kind=F.lit(KINDS.index(kind)), end=start + step["size"], value=step["value"])
+        return _record(at=start + step["size"], spans=F.concat(done["spans"], F.array(span)))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    return F.aggregate(steps, begin, place)["spans"]
+    begin = _record(at=F.lit(0), spans=F.array().cast(f"array<{_SPAN}>"))
+    # Each group counts from 0; it begins where the ones before it end.
+    starts = lambda placed: F.aggregate(
+        placed, F.array(F.lit(0)), lambda ends, g: F.concat(ends, F.array(F.element_at(ends, -1) + g["at"])))
+    moved = lambda g, at: F.transform(g["spans"], lambda s: _record(
+        start=s["start"] + at, kind=s["kind"], end=s["end"] + at, value=s["value"]))
+    return _with(steps, lambda steps: _with(
+        _groups(steps, lambda group, _: F.aggregate(group, begin, place)),
+        lambda placed: F.flatten(F.zip_with(placed, F.slice(starts(placed), F.lit(1), F.size(placed)), moved))))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -80,22 +108,42 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _replaced(text: Column, spans: Column, names: Column) -> Column:
-    """The text with the name of its kind in place of each span; of overlapping spans, the first names the kind."""
-    def cut(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        new = F.concat(done["out"], between, F.get(names, span["kind"]))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= done["at"], new).otherwise(done["out"]).alias("out"))
+def _replaced(text: Column, spans: Column, new: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``new(span, place)`` for each span; ``place`` is where the text not yet dealt with begins.
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, begin, cut, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    ``spans`` are in order. One that begins before ``place`` overlaps an earlier one.
+    """
+    def pieces(spans: Column) -> Column:
+        # Groups meet where a group's first span begins, or where earlier spans end if that is later.
+        heads = _groups(spans, lambda group, _: _record(
+            start=F.get(group, F.lit(0))["start"], end=F.array_max(F.transform(group, lambda s: s["end"]))))
+        start = _record(reach=F.lit(0), borders=F.array().cast("array<int>"))
+        borders = F.aggregate(heads, start, lambda done, head: _record(
+            reach=F.greatest(done["reach"], head["end"]),
+            borders=F.concat(done["borders"], F.array(F.greatest(head["start"], done["reach"])))))["borders"]
+        return _with(F.concat(borders, F.array(F.length(text))), lambda borders: _groups(
+            spans, lambda group, k: _with(F.when(k == 0, 0).otherwise(F.get(borders, k)), lambda begin: _with(
+                F.substring(text, begin + 1, F.get(borders, k + 1) - begin), lambda part: cut(group, part, begin)))))
+
+    def cut(group: Column, part: Column, begin: Column) -> Column:
+        def step(done: Column, span: Column) -> Column:
+            start = F.greatest(span["start"], done["at"])
+            between = F.substring(part, done["at"] - begin + 1, start - done["at"])
+            return _record(at=F.greatest(done["at"], span["end"]), out=F.concat(done["out"], between, new(span, done["at"])))
+        return F.aggregate(group, _record(at=begin, out=F.lit("")), step, lambda done: F.concat(
+            done["out"], F.substring(part, done["at"] - begin + 1, F.length(part))))
+
+    return F.when(F.size(spans) > 0, F.array_join(_with(spans, pieces), "")).otherwise(text)
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of its spans; all else stays where it is."""
+    return _replaced(text, spans, lambda s, at: F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0))))
 
 
 def _terms(text: Column, spans: Column) -> Column:
     """The different words of a text outside its spans, in lower case."""
-    rest = F.when(F.size(spans) > 0, _replaced(text, spans, F.array(*[F.lit(" ")] * len(KINDS)))).otherwise(text)
-    return F.array_remove(F.array_distinct(F.split(F.lower(rest), WORD)), "")
+    return F.array_remove(F.array_distinct(F.split(F.lower(_blanked(text, spans)), WORD)), "")
 
 
 def _entities(spans: Column) -> Column:
@@ -180,16 +228,15 @@ def find_personal_data(
     ).write.parquet(f"{folder}/patterns")
     marked = _bounded(spark.read.parquet(f"{folder}/patterns"))
 
-    outside = F.filter(
-        _spans(F.col("text"), "term", F.col("pattern")),
-        lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    outside = _spans(_blanked(F.col("text"), F.col("spans")), "term", F.col("pattern"))
     return found.join(marked, "line", "left").select("row", F.when(
         F.col("pattern").isNotNull(), F.array_sort(F.concat("spans", outside))).otherwise(F.col("spans")).alias("spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with its kind in brackets in place of each span; of overlapping spans, the first names the kind."""
-    return _replaced(text, spans, F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS]))
+    names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
+    return _replaced(text, spans, lambda s, at: F.when(s["start"] >= at, F.get(names, s["kind"])).otherwise(""))
 
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
