@@ -22,8 +22,8 @@ from tillguard.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality rules, learned from the folder's labels, do not reject."""
-    scored = score_quality(docs, fitted_model(spark, base_dir, docs))
-    return scored.where(F.col("quality_score") >= KEEP).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return score_quality(rows, fitted_model(spark, base_dir, docs)).where(F.col("quality_score") >= KEEP).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
