@@ -20,6 +20,7 @@ from tillguard.operators.cleaning import (
     history_rows,
 )
 from tillguard.operators.history import chunked_history, user_sequence
+from tillguard.session import run_dir
 
 FACTORS = ("amount_risk", "velocity_risk", "geographic_risk", "device_risk", "pattern_risk")
 
@@ -211,6 +212,30 @@ def risk_alerts(events: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     return risk_scores(events, cfg).where(F.col("fraud_score") >= F.lit(cfg.alert_threshold))
 
 
+def alerts_among(events: DataFrame, ids: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
+    """Those of the transactions ``ids`` (``transaction_id``) that are risk alerts.
+
+    A score reads a bounded number of its user's earlier rows. So only the users of these transactions are
+    scored, each from that many rows before the first of them to the last of them.
+    """
+    ts = F.col("transaction_timestamp")
+    # The first delivery of a transaction is chosen among its own deliveries only.
+    theirs = history_rows(events.join(ids, "transaction_id", "left_semi"))
+    spans = theirs.groupBy("user_id").agg(F.min(ts).alias("_from"), F.max(ts).alias("_to"))
+    rows = history_rows(events).join(spans, "user_id").where(ts <= F.col("_to"))
+    newest_first = Window.partitionBy("user_id").orderBy(F.desc("transaction_timestamp"), F.desc("transaction_id"))
+    before = (
+        rows.where(ts < F.col("_from")).withColumn("_back", F.row_number().over(newest_first))
+        .where(F.col("_back") <= max(cfg.amount_history, cfg.device_history, 1)).drop("_back")
+    )
+    spark = events.sparkSession
+    path = run_dir(spark, "scored-rows")
+    rows.where(ts >= F.col("_from")).unionByName(before).drop("_from", "_to").write.parquet(path)
+    scores = score_history(spark.read.parquet(path), cfg)
+    return scores.where(F.col("fraud_score") >= F.lit(cfg.alert_threshold)).select("transaction_id").join(
+        ids, "transaction_id", "left_semi")
+
+
 def factor(events: DataFrame, name: str, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     """One history factor per transaction: ``transaction_id, user_id, <name>``."""
     return risk_scores(events, cfg).select("transaction_id", "user_id", name)

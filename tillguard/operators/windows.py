@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.config import RiskConfig, WindowConfig
-from tillguard.functions import as_time
+from tillguard.functions import as_time, parse_event_time
 from tillguard.operators.cleaning import clean_events, first_arrivals, first_arrivals_sql
-from tillguard.operators.risk import RISK_ALERTS_SQL, risk_alerts
+from tillguard.operators.risk import RISK_ALERTS_SQL, alerts_among, risk_alerts
+from tillguard.session import run_dir
 
 
 def window_rows(events: DataFrame) -> DataFrame:
@@ -25,6 +26,30 @@ def flag_fraud(rows: DataFrame, events: DataFrame, cfg: RiskConfig = RiskConfig(
     ).drop("_fraud")
 
 
+def flagged_between(events: DataFrame, start: Column, end: Column, cfg: RiskConfig = RiskConfig()) -> DataFrame:
+    """Window rows of ``[start, end]`` with ``is_fraud``, without scoring the rest of the lake."""
+    spark = events.sparkSession
+    seen = events.where(parse_event_time(F.col("timestamp")).between(start, end)).select("transaction_id").distinct()
+    path = run_dir(spark, "period")
+    window_rows(events.join(seen, "transaction_id", "left_semi")).where(
+        F.col("transaction_timestamp").between(start, end)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    alerts = alerts_among(events, rows.select("transaction_id"), cfg).withColumn("_fraud", F.lit(True))
+    return rows.join(alerts, "transaction_id", "left").withColumn("is_fraud", F.col("_fraud").isNotNull()).drop("_fraud")
+
+
+def before(as_of, hours: int = 0, windows: int = 1, cfg: WindowConfig = WindowConfig()) -> Column:
+    """A time that many hours and whole windows before ``as_of``."""
+    return as_time(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(0), F.lit(windows * cfg.window_seconds))
+
+
+def start_of_latest(events: DataFrame, as_of, count: int, cfg: WindowConfig = WindowConfig()) -> Column:
+    """When the ``count``-th latest non-empty window up to ``as_of`` begins, or the first if there are fewer."""
+    starts = window_rows(events).select(_minute(cfg).start.alias("start")).where(F.col("start") <= as_time(as_of))
+    latest = starts.distinct().orderBy(F.desc("start")).limit(count)
+    return as_time(latest.agg(F.unix_micros(F.min("start"))).first()[0] or 0)
+
+
 def live_category_metrics(rows: DataFrame, cfg: WindowConfig = WindowConfig(),
                           approximate: bool = False) -> DataFrame:
     """Per category and sliding window: volume, sales, extremes, distinct users and products.

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tillguard.functions import as_time
 from tillguard.operators import (
     cleaning,
     feed,
@@ -345,12 +346,16 @@ def anchored_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def open_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     events = _events(spark, base_dir)
-    return windows.open_window_metrics(_flagged(events), clocks.sales_clock(events))
+    as_of = clocks.sales_clock(events)
+    flagged = windows.flagged_between(events, windows.before(as_of), as_time(as_of))
+    return windows.open_window_metrics(flagged, as_of)
 
 
 def historical_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     events = _events(spark, base_dir)
-    return windows.historical_summary(_flagged(events), clocks.sales_clock(events))
+    as_of = clocks.sales_clock(events)
+    flagged = windows.flagged_between(events, windows.before(as_of, hours=24), windows.before(as_of, windows=-1))
+    return windows.historical_summary(flagged, as_of)
 
 
 # Lake, topic and result files
@@ -556,8 +561,10 @@ def fraud_monitoring_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def analytics_export(spark: SparkSession, base_dir: str) -> DataFrame:
     events = _events(spark, base_dir)
     as_of = clocks.sales_clock(events)
-    rows = windows.window_rows(events)
-    export = reports.analytics_export(windows.flag_fraud(rows, events), rows, as_of)
+    # The last ten KPI rows may leave out the open window, and the first of them compares with the window before it.
+    start = F.least(windows.before(as_of, hours=24), windows.start_of_latest(events, as_of, 12))
+    flagged = windows.flagged_between(events, start, windows.before(as_of, windows=-1))
+    export = reports.analytics_export(flagged, flagged, as_of)
     return reports.saved_document(export, f"{run_dir(spark, 'analytics-export')}/analytics_{_stamp(as_of)}")
 
 
