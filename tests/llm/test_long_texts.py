@@ -15,7 +15,7 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 def test_addresses_on_every_line(spark):
-    lines = [f"é {k} from 10.{k % 256}.{k // 256 % 256}.7 to x{k}@example.org" for k in range(40_000)]
+    lines = [f"é {k} from 10.{k % 256}.{k // 256 % 256}.7 to x{k}@example.org" for k in range(100_000)]
     text = "\n".join(lines)
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     start = time.time()
@@ -23,8 +23,8 @@ def test_addresses_on_every_line(spark):
     row = found.select("spans", personal_data.masked(F.col("row.text"), F.col("spans")).alias("clean")).first()
     assert time.time() - start < 60
     spans = [s for s in row.spans if s.kind < 4]
-    assert len(spans) == 80_000 and all(text[s.start : s.end] == s.value for s in spans)
-    assert row.clean == "\n".join(f"é {k} from [IP] to [EMAIL]" for k in range(40_000))
+    assert len(spans) == 200_000 and all(text[s.start : s.end] == s.value for s in spans)
+    assert row.clean == "\n".join(f"é {k} from [IP] to [EMAIL]" for k in range(100_000))
 
 
 def test_overlapping_spans_are_replaced_across_groups(spark, monkeypatch):

@@ -40,8 +40,8 @@ EVIDENCE = 24.0
 #: Rows of a join side that are sent to every task; more are shuffled.
 BROADCAST_ROWS = 200_000
 
-#: Matches of a text that are placed or replaced together.
-GROUP = 256
+#: Matches of a text that are replaced together, and that are placed together.
+GROUP, PLACED = 256, 64
 
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
@@ -53,6 +53,7 @@ def _valid(kind: str, value: Column) -> Column:
         "ip": value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"),
         "card": F.length(digits).between(12, 19) & F.call_function("luhn_check", digits),
         "phone": F.length(digits).between(9, 15),
+        "term": F.lit(True),
     }[kind]
 
 
@@ -66,26 +67,28 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _groups(items: Column, work: Callable[[Column, Column], Column]) -> Column:
-    """``work`` on each ``GROUP`` items in a row and the number of their group.
+def _groups(items: Column, work: Callable[[Column, Column], Column], size: int | None = None) -> Column:
+    """``work`` on each ``size`` (``GROUP``) items in a row and the number of their group.
 
     Folding all items of a text into one array copies that array for each of them.
     """
-    count = F.ceil(F.size(items) / GROUP).cast("int")
+    size = size or GROUP
+    count = F.ceil(F.size(items) / size).cast("int")
     numbers = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(numbers, lambda k: work(F.slice(items, k * GROUP + 1, F.lit(GROUP)), k))
+    return F.transform(numbers, lambda k: work(F.slice(items, k * size + 1, F.lit(size)), k))
 
 
 def _spans(text: Column, kind: str, pattern: Column) -> Column:
-    """All matches with their places in characters, from the lengths of matches and of the text between them."""
+    """All valid matches with their places in characters, from the lengths of matches and of the text between them."""
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    steps = F.zip_with(matches, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)),
-                       lambda value, gap: _record(gap=F.length(gap), size=F.length(value), value=value))
+    steps = F.zip_with(matches, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), lambda value, gap: _record(
+        gap=F.length(gap), size=F.length(value), value=F.when(_valid(kind, value), value)))
 
     def place(done: Column, step: Column) -> Column:
         start = done["at"] + step["gap"]
         span = _record(start=start, kind=F.lit(KINDS.index(kind)), end=start + step["size"], value=step["value"])
-        return _record(at=start + step["size"], spans=F.concat(done["spans"], F.array(span)))
+        return _record(at=start + step["size"], spans=F.when(
+            step["value"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))))
 
     begin = _record(at=F.lit(0), spans=F.array().cast(f"array<{_SPAN}>"))
     # Each group counts from 0; it begins where the ones before it end.
@@ -94,7 +97,7 @@ def _spans(text: Column, kind: str, pattern: Column) -> Column:
     moved = lambda g, at: F.transform(g["spans"], lambda s: _record(
         start=s["start"] + at, kind=s["kind"], end=s["end"] + at, value=s["value"]))
     return _with(steps, lambda steps: _with(
-        _groups(steps, lambda group, _: F.aggregate(group, begin, place)),
+        _groups(steps, lambda group, _: F.aggregate(group, begin, place), PLACED),
         lambda placed: F.flatten(F.zip_with(placed, F.slice(starts(placed), F.lit(1), F.size(placed)), moved))))
 
 
@@ -103,8 +106,7 @@ def pattern_spans(text: Column) -> Column:
     found = []
     for kind, (sign, pattern) in PATTERNS.items():
         spans = F.when(text.rlike(sign), _spans(text, kind, F.lit(pattern)))
-        kept = F.filter(spans, lambda s: _valid(kind, s["value"]))
-        found.append(F.coalesce(kept, F.array().cast(f"array<{_SPAN}>")))
+        found.append(F.coalesce(spans, F.array().cast(f"array<{_SPAN}>")))
     return F.array_sort(F.concat(*found))
 
 
