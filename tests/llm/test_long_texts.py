@@ -29,6 +29,7 @@ def test_addresses_on_every_line(spark):
 
 def test_overlapping_spans_are_replaced_across_groups(spark, monkeypatch):
     monkeypatch.setattr(personal_data, "GROUP", 3)
+    monkeypatch.setattr(personal_data, "WIDE", 7)
     text, random = "".join(chr(97 + k % 26) for k in range(200)), np.random.default_rng(4)
     rows = []
     for _ in range(30):

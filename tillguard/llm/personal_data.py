@@ -40,8 +40,8 @@ EVIDENCE = 24.0
 #: Rows of a join side that are sent to every task; more are shuffled.
 BROADCAST_ROWS = 200_000
 
-#: Matches of a text that are replaced together, and that are placed together.
-GROUP, PLACED = 256, 64
+#: Matches of a text that are replaced together, in wide groups dealt into smaller ones, and that are placed together.
+WIDE, GROUP, PLACED = 8192, 128, 64
 
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
@@ -67,12 +67,11 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _groups(items: Column, work: Callable[[Column, Column], Column], size: int | None = None) -> Column:
-    """``work`` on each ``size`` (``GROUP``) items in a row and the number of their group.
+def _groups(items: Column, work: Callable[[Column, Column], Column], size: int) -> Column:
+    """``work`` on each ``size`` items in a row and the number of their group.
 
     Folding all items of a text into one array copies that array for each of them.
     """
-    size = size or GROUP
     count = F.ceil(F.size(items) / size).cast("int")
     numbers = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
     return F.transform(numbers, lambda k: work(F.slice(items, k * size + 1, F.lit(size)), k))
@@ -80,9 +79,9 @@ def _groups(items: Column, work: Callable[[Column, Column], Column], size: int |
 
 def _spans(text: Column, kind: str, pattern: Column) -> Column:
     """All valid matches with their places in characters, from the lengths of matches and of the text between them."""
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    steps = F.zip_with(matches, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), lambda value, gap: _record(
-        gap=F.length(gap), size=F.length(value), value=F.when(_valid(kind, value), value)))
+    steps = _with(F.regexp_extract_all(text, pattern, F.lit(0)), lambda matches: F.zip_with(
+        matches, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), lambda value, gap: _record(
+            gap=F.length(gap), size=F.length(value), value=F.when(_valid(kind, value), value))))
 
     def place(done: Column, step: Column) -> Column:
         start = done["at"] + step["gap"]
@@ -115,17 +114,19 @@ def _replaced(text: Column, spans: Column, new: Callable[[Column, Column], Colum
 
     ``spans`` are in order. One that begins before ``place`` overlaps an earlier one.
     """
-    def pieces(spans: Column) -> Column:
+    def deal(spans: Column, part: Column, begin: Column, size: int, work: Callable[[Column, Column, Column], Column]) -> Column:
+        # Characters are counted from the start of a text, so small groups are cut from the part of a wide one.
         # Groups meet where a group's first span begins, or where earlier spans end if that is later.
         heads = _groups(spans, lambda group, _: _record(
-            start=F.get(group, F.lit(0))["start"], end=F.array_max(F.transform(group, lambda s: s["end"]))))
-        start = _record(reach=F.lit(0), borders=F.array().cast("array<int>"))
+            start=F.get(group, F.lit(0))["start"], end=F.array_max(F.transform(group, lambda s: s["end"]))), size)
+        start = _record(reach=begin, borders=F.array().cast("array<int>"))
         borders = F.aggregate(heads, start, lambda done, head: _record(
             reach=F.greatest(done["reach"], head["end"]),
             borders=F.concat(done["borders"], F.array(F.greatest(head["start"], done["reach"])))))["borders"]
-        return _with(F.concat(borders, F.array(F.length(text))), lambda borders: _groups(
-            spans, lambda group, k: _with(F.when(k == 0, 0).otherwise(F.get(borders, k)), lambda begin: _with(
-                F.substring(text, begin + 1, F.get(borders, k + 1) - begin), lambda part: cut(group, part, begin)))))
+        return F.array_join(_with(F.concat(borders, F.array(begin + F.length(part))), lambda borders: _groups(
+            spans, lambda group, k: _with(F.when(k == 0, begin).otherwise(F.get(borders, k)), lambda first: _with(
+                F.substring(part, first - begin + 1, F.get(borders, k + 1) - first),
+                lambda own: work(group, own, first))), size)), "")
 
     def cut(group: Column, part: Column, begin: Column) -> Column:
         def step(done: Column, span: Column) -> Column:
@@ -135,7 +136,8 @@ def _replaced(text: Column, spans: Column, new: Callable[[Column, Column], Colum
         return F.aggregate(group, _record(at=begin, out=F.lit("")), step, lambda done: F.concat(
             done["out"], F.substring(part, done["at"] - begin + 1, F.length(part))))
 
-    return F.when(F.size(spans) > 0, F.array_join(_with(spans, pieces), "")).otherwise(text)
+    return F.when(F.size(spans) > 0, _with(spans, lambda spans: deal(
+        spans, text, F.lit(0), WIDE, lambda group, part, begin: deal(group, part, begin, GROUP, cut)))).otherwise(text)
 
 
 def _blanked(text: Column, spans: Column) -> Column:
@@ -161,11 +163,22 @@ def _bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def _beside(found: DataFrame, entities: DataFrame) -> DataFrame:
+    """The different words (``terms``) of each text, once for each of its entities that is among ``entities``.
+
+    Entities are looked up before words join them, so that a text is not copied for each of its values.
+    """
+    held = found.select("line", F.explode(_entities(F.col("spans"))).alias("entity")).join(_bounded(entities), "entity")
+    held = held.groupBy("line").agg(F.collect_list(F.struct(*entities.columns)).alias("held"))
+    return found.join(held, "line").select(
+        "line", _terms(F.col("text"), F.col("spans")).alias("terms"), F.explode("held").alias("held")).select("line", "terms", "held.*")
+
+
 def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
     """Terms that give away personal data: ``entity`` and ``term``.
 
-    ``found`` has ``text`` and ``spans`` of the texts with personal data, ``texts``
-    the ``text`` of the whole corpus. Exact copies count as one text, and words inside
+    ``found`` has ``text``, ``spans`` and a unique ``line`` of the texts with personal
+    data, ``texts`` the ``text`` of the whole corpus. Exact copies count as one text, and words inside
     of personal data are no terms there. An entity is a value or what recurs where
     values do not: a mail domain or a kind of data. With N texts, an entity in v of
     them, a term in t and both in b, the term discloses ``log(N b / (t v)) / log(N / v)``
@@ -176,20 +189,25 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT,
     folder = run_dir(spark, "terms")
     texts = texts.where("text is not null").select("text")
     total = texts.select(F.xxhash64("text")).distinct().count()
-    holders = found.where("size(spans) > 0").dropDuplicates(["text"]).select(
-        _terms(F.col("text"), F.col("spans")).alias("terms"), F.explode(_entities(F.col("spans"))).alias("entity"))
-    holders.groupBy("entity").agg(F.count("*").alias("entity_texts")).where(
-        (F.col("entity_texts") >= support) & (F.col("entity_texts") < total)).write.parquet(f"{folder}/recurring")
-    holders.join(_bounded(spark.read.parquet(f"{folder}/recurring")), "entity").select(
+    found = found.where("size(spans) > 0")
+    found.groupBy(F.sha2("text", 256)).agg(F.min("line").alias("line")).select("line").write.parquet(f"{folder}/different")
+    holders = found.join(_bounded(spark.read.parquet(f"{folder}/different")), "line", "left_semi")
+    holders.select(F.explode(_entities(F.col("spans"))).alias("entity")).groupBy("entity").agg(
+        F.count("*").alias("entity_texts")).where((F.col("entity_texts") >= support) & (F.col("entity_texts") < total)
+                                                  ).write.parquet(f"{folder}/recurring")
+    _beside(holders, spark.read.parquet(f"{folder}/recurring")).select(
         "entity", "entity_texts", F.explode("terms").alias("term"),
     ).groupBy("entity", "entity_texts", "term").agg(F.count("*").alias("both")).where(
         F.col("both") >= support).write.parquet(f"{folder}/together")
     together = spark.read.parquet(f"{folder}/together")
     terms = together.select("term").distinct()
+    candidates = terms.count()
+    if not candidates:
+        return together.select("entity", "term")
     words = texts.distinct().select("text", pattern_spans(F.col("text")).alias("spans")).select(
         F.explode(_terms(F.col("text"), F.col("spans"))).alias("term"))
     # Many terms are looked up after counting, so that no frequent word is shuffled row by row.
-    if terms.count() <= BROADCAST_ROWS:
+    if candidates <= BROADCAST_ROWS:
         words = words.join(F.broadcast(terms), "term", "left_semi")
     counts = words.groupBy("term").agg(F.count("*").alias("term_texts"))
     n, v, t, b = F.lit(float(total)), F.col("entity_texts"), F.col("term_texts"), F.col("both")
@@ -221,10 +239,8 @@ def find_personal_data(
 
     disclosing_terms(found, docs.select("text"), support, disclosure).write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms")
-    found.where("size(spans) > 0").select(
-        "line", _terms(F.col("text"), F.col("spans")).alias("words"), F.explode(_entities(F.col("spans"))).alias("entity"),
-    ).join(_bounded(terms.select("entity").distinct()), "entity", "left_semi").select(
-        "line", "entity", F.explode("words").alias("term"),
+    _beside(found.where("size(spans) > 0"), terms.select("entity").distinct()).select(
+        "line", "entity", F.explode("terms").alias("term"),
     ).join(_bounded(terms), ["entity", "term"]).groupBy("line").agg(F.collect_set("term").alias("terms")).select(
         "line", F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])")).alias("pattern"),
     ).write.parquet(f"{folder}/patterns")
