@@ -14,13 +14,16 @@ resolved without a sequential pass over the data:
 3. Each block is scanned once more from its resolved entry to emit its
    windows; a window crossing blocks is closed by the next block's entry.
 
-Every step is partitioned by block; only one row per block is ever ordered
-globally. Blocks are as long as the busiest stretch of the data allows, so none
-holds too many events, and stray events far from the rest only add blocks.
+Spark first sums the events of each moment, so that Python handles moments, in
+whole arrays, and loops over windows only. Every step is partitioned by block;
+only one row per block is ever ordered globally. Blocks are as long as the busiest stretch of the data allows, so none
+holds too many moments, and stray events far from the rest only add blocks.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -33,39 +36,19 @@ _FAR = 2 ** 62
 def _block_function(size_us: int, block_us: int):
     """Per block: every possible entry with the exit threshold of its chain."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", "transaction_id"], kind="mergesort")
-        t = pdf["_us"].to_numpy()
-        n = len(t)
+        t = np.sort(pdf["_us"].to_numpy())
         block = int(pdf["_block"].iloc[0])
-        start = block * block_us
-        firsts = np.r_[0, np.nonzero(np.diff(t))[0] + 1] if n else np.array([], dtype=int)
-        cands = [int(i) for i in firsts if t[i] < start + size_us]
-        beyond = int(np.searchsorted(t, start + size_us, "left"))
-        if beyond < n:
-            cands.append(beyond)
-        memo: dict[int, int | None] = {}
-        rows = []
-        for c in cands:
-            i, path, y = c, [], None
-            while True:
-                if i in memo:
-                    y = memo[i]
-                    break
-                path.append(i)
-                y = int(t[i]) + size_us
-                k = int(np.searchsorted(t, y, "left"))
-                if k >= n:
-                    break
-                i = k
-            for p in path:
-                memo[p] = y
-            rows.append((block, c, int(t[c]), y))
-        rows.append((block, PASS, _FAR, None))
+        entries = min(len(t), int(np.searchsorted(t, block * block_us + size_us, "left")) + 1)
+        # Each moment points to the next window's start; pointers double their reach until all show the last start.
+        last = np.searchsorted(t, t + size_us, "left")
+        last = np.where(last < len(t), last, np.arange(len(t)))
+        while not np.array_equal(further := last[last], last):
+            last = further
         return pd.DataFrame({
-            "_block": pd.array([r[0] for r in rows], dtype="Int64"),
-            "cand": pd.array([r[1] for r in rows], dtype="Int32"),
-            "hi_us": pd.array([r[2] for r in rows], dtype="Int64"),
-            "y_out": pd.array([r[3] for r in rows], dtype="Int64"),
+            "_block": block,
+            "cand": np.r_[np.arange(entries), PASS],
+            "hi_us": np.r_[t[:entries], _FAR],
+            "y_out": pd.array([*(t[last[:entries]] + size_us), None], dtype="Int64"),
         })
     return fn
 
@@ -85,47 +68,32 @@ def _cover(queries: DataFrame, cover: DataFrame) -> DataFrame:
 
 
 def _scan_block(size_us: int):
-    """Windows closed inside a block from its resolved entry, and the block's
-    head (events before the entry) and tail (the window still open at its end)."""
+    """Windows closed inside a block from its resolved entry (``kind`` w), and in one row
+    (``kind`` b) its head (events before the entry) and tail (the window still open at its end)."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", "transaction_id"], kind="mergesort")
-        t = pdf["_us"].to_numpy()
-        amounts = pdf["amount"].tolist()
+        pdf = pdf.sort_values("_us")
+        t, n, cents = (pdf[c].to_numpy() for c in ("_us", "n", "cents"))
         k, entry = int(pdf["_k"].iloc[0]), int(pdf["entry"].iloc[0])
-        n = len(t)
-        out = []
         if entry == PASS:
-            out.append(("b", k, None, None, 0, 0, n, sum(amounts, 0), None))
-            return _frame(out)
-        head_n, head_sum = entry, sum(amounts[:entry], 0)
-        start, count, total = entry, 0, 0
-        for i in range(entry, n):
-            if t[i] >= t[start] + size_us:
-                out.append(("w", k, int(t[start]), int(t[i]), count, total, None, None, None))
-                start, count, total = i, 0, 0
-            count += 1
-            total += amounts[i]
-        out.append(("b", k, int(t[start]), None, count, total, head_n, head_sum, int(t[entry])))
+            return _frame([("b", k, None, None, 0, 0, n.sum(), cents.sum(), None)])
+        starts = [entry]
+        while (following := int(np.searchsorted(t, t[starts[-1]] + size_us, "left"))) < len(t):
+            starts.append(following)
+        counts, totals, opened = np.add.reduceat(n, starts), np.add.reduceat(cents, starts), t[starts]
+        out = [("w", k, *window, None, None, None) for window in zip(opened, opened[1:], counts, totals)]
+        out.append(("b", k, opened[-1], None, counts[-1], totals[-1], n[:entry].sum(), cents[:entry].sum(), t[entry]))
         return _frame(out)
     return fn
 
 
 def _frame(out: list) -> pd.DataFrame:
-    cols = list(zip(*out))
-    data = {}
-    for name, values in zip(_SCAN_COLUMNS, cols):
-        if name in ("total", "head_sum"):
-            data[name] = pd.Series(values, dtype="object")
-        elif name == "kind":
-            data[name] = pd.Series(values, dtype="object")
-        else:
-            data[name] = pd.array(values, dtype="Int64")
-    return pd.DataFrame(data)
+    kinds, *numbers = zip(*out)
+    return pd.DataFrame({"kind": kinds} | {
+        name: pd.array(values, dtype="Int64") for name, values in zip(_SCAN_NUMBERS, numbers)})
 
 
-_SCAN_COLUMNS = ["kind", "_k", "start_us", "end_us", "n", "total", "head_n", "head_sum", "entry_us"]
-_SCAN_SCHEMA = ("kind string, _k bigint, start_us bigint, end_us bigint, n bigint, total decimal(20,2), "
-                "head_n bigint, head_sum decimal(20,2), entry_us bigint")
+_SCAN_NUMBERS = ["_k", "start_us", "end_us", "n", "cents", "head_n", "head_cents", "entry_us"]
+_SCAN_SCHEMA = "kind string, " + ", ".join(f"{name} bigint" for name in _SCAN_NUMBERS)
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -137,25 +105,26 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _block_length(ev: DataFrame, size_us: int, events: int) -> int | None:
+def _block_length(ev: DataFrame, size_us: int, moments: int) -> int | None:
     """The time in microseconds, in multiples of ``size_us``, in which at most
-    ``events`` come (unless a single one holds more); None without events."""
+    ``moments`` have events (unless a single one holds more); None without events."""
     stretch = F.floor(F.col("_us") / F.lit(size_us))
     peak = ev.groupBy(stretch.alias("stretch")).count().agg(F.max("count")).first()[0]
-    return None if peak is None else size_us * max(1, events // peak)
+    return None if peak is None else size_us * max(1, moments // peak)
 
 
 def anchored_windows(rows: DataFrame, size_seconds: int = 60, block_seconds: int | None = None,
-                     events_per_block: int = 2_000_000) -> DataFrame:
+                     moments_per_block: int = 2_000_000) -> DataFrame:
     """Closed event-anchored windows: start, end, duration, count and sales."""
     from tillguard.session import shared_dir
 
     shared_dir(rows.sparkSession)
     size_us = size_seconds * 1_000_000
-    ev = _materialize(rows.select("transaction_id", "amount",
-                                  F.unix_micros("transaction_timestamp").alias("_us")))
+    ev = _materialize(rows.groupBy(F.unix_micros("transaction_timestamp").alias("_us")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum((F.col("amount").cast("decimal(20,2)") * 100).cast("bigint")), F.lit(0)).alias("cents")))
     if block_seconds is None:
-        block_us = _block_length(ev, size_us, events_per_block)
+        block_us = _block_length(ev, size_us, moments_per_block)
         if block_us is None:
             return rows.sparkSession.createDataFrame([], _OUTPUT_SCHEMA)
     else:
@@ -180,19 +149,19 @@ def anchored_windows(rows: DataFrame, size_seconds: int = 60, block_seconds: int
     ahead = order.rowsBetween(1, Window.unboundedFollowing)
     tails = (
         summary.withColumn("_pn", F.sum("head_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_ps", F.sum("head_sum").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_ps", F.sum("head_cents").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_next_k", F.first(F.when(F.col("entry_us").isNotNull(), F.col("_k")), True).over(ahead))
     )
     nxt = tails.select(F.col("_k").alias("_next_k"), F.col("entry_us").alias("end_us"),
                        F.col("_pn").alias("_pn2"), F.col("_ps").alias("_ps2"))
     closed = tails.where(F.col("start_us").isNotNull()).drop("end_us").join(nxt, "_next_k").select(
         "start_us", "end_us", (F.col("n") + F.col("_pn2") - F.col("_pn")).alias("n"),
-        (F.col("total") + F.col("_ps2") - F.col("_ps")).cast("decimal(20,2)").alias("total"))
-    result = inside.select("start_us", "end_us", "n", "total").unionByName(closed)
+        (F.col("cents") + F.col("_ps2") - F.col("_ps")).alias("cents"))
+    result = inside.select("start_us", "end_us", "n", "cents").unionByName(closed)
     return result.select(
         F.timestamp_micros("start_us").alias("window_start"), F.timestamp_micros("end_us").alias("window_end"),
         ((F.col("end_us") - F.col("start_us")) / 1e6).alias("duration_seconds"),
-        F.col("n").alias("transaction_count"), F.col("total").alias("total_sales"))
+        F.col("n").alias("transaction_count"), (F.col("cents").cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(20,2)").alias("total_sales"))
 
 
 def _resolve_entries(ev: DataFrame, ranks: DataFrame, blocks: int, size_us: int, block_us: int,
