@@ -114,8 +114,8 @@ def start_alerts(messages: DataFrame, paths: StreamPaths, cfg: RuleConfig = Rule
                  F.struct("kafka_timestamp", "partition", "offset")).alias("first"),
         F.collect_set(F.struct(F.col("user_id").alias("place_user"), "place_start")).alias("places"))
     rows_path, alerts_path = paths.sink("alert_rows"), paths.sink("rule_alerts")
-    rows_log = changelog_writer(rows_path, hour_of="place_start")
-    alerts_log = changelog_writer(alerts_path, hour_of="place_start")
+    rows_log = changelog_writer(spark, rows_path, hour_of="place_start")
+    alerts_log = changelog_writer(spark, alerts_path, hour_of="place_start")
     create_changelog(spark, alerts_path, ALERT_LOG_SCHEMA, hourly=True)
     place = ["hour", "place_user", "place_start"]
 
@@ -168,7 +168,7 @@ def start_live_metrics(messages: DataFrame, paths: StreamPaths, cfg: WindowConfi
              "unique_users", "unique_products")
     create_changelog(messages.sparkSession, paths.sink("live_metrics"), agg.schema)
     return start_query(agg, "live_metrics", paths, "update", trigger_once, interval=interval,
-                       foreach=changelog_writer(paths.sink("live_metrics")))
+                       foreach=changelog_writer(messages.sparkSession, paths.sink("live_metrics")))
 
 
 def final_live_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -251,7 +251,7 @@ def start_risk_scores(messages: DataFrame, paths: StreamPaths, trigger_once: boo
     transaction is always right.
     """
     spark, path, events_path = messages.sparkSession, paths.sink("risk_scores"), paths.sink("risk_events")
-    events_log = changelog_writer(events_path)
+    events_log = changelog_writer(spark, events_path)
     create_changelog(spark, events_path, PLACED_EVENT)
     settled = start_query(placed_deliveries(parse_transactions(messages)), "risk_events", paths, "update", trigger_once,
                           interval=interval, foreach=lambda batch, batch_id: events_log(placed_events(batch), batch_id))
@@ -259,7 +259,7 @@ def start_risk_scores(messages: DataFrame, paths: StreamPaths, trigger_once: boo
         settled.awaitTermination()
     scores = score_stream(read_files_stream(spark, events_path, PLACED_EVENT + ", batch bigint"))
     create_changelog(spark, path, scores.schema, hourly=True)
-    log = changelog_writer(path, hour_of="transaction_timestamp")
+    log = changelog_writer(spark, path, hour_of="transaction_timestamp")
     alert = F.struct(*RISK_ALERT_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:

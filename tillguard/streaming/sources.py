@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillguard.sources.lake import clustered
+
 TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                 "timestamp timestamp, timestampType int")
 
@@ -30,18 +32,25 @@ def read_topic_stream(spark: SparkSession, path: str, max_files: int | None = No
     return read_files_stream(spark, path, TOPIC_SCHEMA, max_files)
 
 
-def changelog_writer(path: str, hour_of: str | None = None):
+def changelog_writer(spark: SparkSession, path: str, hour_of: str | None = None):
     """A ``foreachBatch`` function appending each micro-batch under
     ``batch=<id>``; a replayed batch overwrites its own folder, so the log is
     exactly-once across restarts. With ``hour_of``, rows are further
     partitioned by the hour of that timestamp column (``hour=``), so readers
-    interested in some hours prune the rest."""
+    interested in some hours prune the rest.
+
+    The rows of an hour are brought together first, else every task would
+    write a file for every hour. ``spark`` does that, since the session of a
+    stateful micro-batch cannot split an hour that is too big for one task."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.write.mode("overwrite")
-        if hour_of is not None:
-            batch = batch.withColumn("hour", F.date_trunc("hour", hour_of))
-            out = batch.write.mode("overwrite").partitionBy("hour")
-        out.parquet(f"{path}/batch={batch_id}")
+        folder = f"{path}/batch={batch_id}"
+        if hour_of is None:
+            batch.write.mode("overwrite").parquet(folder)
+            return
+        arrived = f"{path}_arrived/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(arrived)
+        rows = spark.read.parquet(arrived).withColumn("hour", F.date_trunc("hour", hour_of))
+        clustered(rows, ["hour"]).write.mode("overwrite").partitionBy("hour").parquet(folder)
     return write
 
 

@@ -88,7 +88,7 @@ def start_window_summaries(spark: SparkSession, messages: DataFrame, paths: Stre
     by_window = ["transaction_id", "first", F.explode("windows").alias("window_start")]
 
     rows_path = paths.sink("window_rows")
-    rows_log = changelog_writer(rows_path, hour_of="window_start")
+    rows_log = changelog_writer(spark, rows_path, hour_of="window_start")
     create_changelog(spark, rows_path, rows.select(by_window).schema, hourly=True)
     create_changelog(spark, f"{touched}/source=rows", "window_start timestamp")
 
