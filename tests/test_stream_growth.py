@@ -1,9 +1,11 @@
-"""What keeps long streams affordable: few files."""
+"""What keeps long streams affordable: few files, messages parsed once."""
 
 import glob
 
 from pyspark.sql import functions as F
 
+from tests.helpers import TOPIC_SCHEMA, event, message, wire_payload
+from tillguard.streaming.jobs import scorable
 from tillguard.streaming.sources import changelog_writer
 
 
@@ -14,3 +16,9 @@ def test_an_hour_of_a_log_is_one_file(spark, tmp_path):
     assert len(glob.glob(f"{path}/batch=0/hour=*/*.parquet")) == 5
     stored = spark.read.parquet(path)
     assert stored.select("id", "at").exceptAll(rows).isEmpty() and stored.count() == 400
+
+
+def test_filters_do_not_parse_a_message_again(spark):
+    rows = spark.createDataFrame([message(1, wire_payload(event(1)), key="t1")], TOPIC_SCHEMA)
+    plan = scorable(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") == 1

@@ -97,8 +97,13 @@ def decode_wire(value: Column, parsed: bool = False) -> Column:
 
 
 def _with_object(messages: DataFrame) -> DataFrame:
-    """Adds ``_obj``: the value parsed once into a VARIANT object."""
-    return messages.withColumn("_obj", message_object(F.col("value")))
+    """Adds ``_obj``: the value parsed into a VARIANT object, once for all fields and filters that use it.
+
+    A plain column would be moved into each later filter, which then parses the message for every field it looks at.
+    """
+    parsed = F.array(F.try_parse_json(F.col("value").cast("string")))
+    objects = F.filter(parsed, lambda v: F.schema_of_variant(v).startswith("OBJECT"))
+    return messages.select("*", F.explode_outer(objects).alias("_obj"))
 
 
 def parse_transactions(messages: DataFrame) -> DataFrame:
