@@ -1,10 +1,11 @@
-"""What keeps long streams affordable: few files, messages parsed once."""
+"""What keeps long streams affordable: few files, messages parsed once, few state entries."""
 
 import glob
 
 from pyspark.sql import functions as F
 
 from tests.helpers import TOPIC_SCHEMA, event, message, wire_payload
+from tillguard.streaming import risk_state
 from tillguard.streaming.jobs import scorable
 from tillguard.streaming.sources import changelog_writer
 
@@ -22,3 +23,62 @@ def test_filters_do_not_parse_a_message_again(spark):
     rows = spark.createDataFrame([message(1, wire_payload(event(1)), key="t1")], TOPIC_SCHEMA)
     plan = scorable(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parse_json") + plan.count("parseJson") == 1
+
+
+class _Entries(dict):
+    """State of one user in memory."""
+
+    def containsKey(self, key):
+        return key in self
+
+    getValue, updateValue, removeKey = dict.__getitem__, dict.__setitem__, dict.__delitem__
+
+
+class _Total:
+    value = None
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+class _Handle:
+    def __init__(self):
+        self.entries, self.total = _Entries(), _Total()
+
+    def getMapState(self, *_):
+        return self.entries
+
+    def getValueState(self, *_):
+        return self.total
+
+
+def _placed(i, seconds, cents):
+    return {"user_id": "u1", "hour": seconds // 3600, "ts": seconds * 1_000_000, "transaction_id": f"t{i:04d}", "cents": cents,
+            "latitude": 1.0, "longitude": 2.0, "device": "a" if i % 3 else "b", "pattern": 10, "product_id": "p",
+            "product_name": "n", "product_category": "c", "batch": 0}
+
+
+def _scores(batches):
+    handle, scorer, last, sizes = _Handle(), risk_state.RiskHistory(), {}, []
+    scorer.init(handle)
+    for rows in batches:
+        last |= {row["transaction_id"]: tuple(row) for row in scorer.handleInputRows(("u1",), iter(rows), None)}
+        sizes.append(len(handle.entries))
+    return last, sizes
+
+
+def test_a_short_history_is_one_state_entry(monkeypatch):
+    # Invented payments every half hour; every third arrives with the second batch, some only with the last.
+    rows = [_placed(i, 1800 * i, 1000 + i * 37 % 900) for i in range(700)]
+    batches = [[r for i, r in enumerate(rows[:400]) if i % 3], rows[:400:3], rows[400:]]
+    scores, sizes = _scores(batches)
+    assert sizes == [1, 1, 350] and len(scores) == 700
+    monkeypatch.setattr(risk_state, "TOGETHER", 0)
+    by_hour, sizes = _scores(batches)
+    assert by_hour == scores and sizes[0] > 100

@@ -1,9 +1,10 @@
 """Streaming risk score with each user's history kept as state, hour by hour.
 
 Events are scored as soon as they arrive, against the user's earlier events
-in (event time, id) order. State holds a user's events in one entry per hour
-and a small table of hourly totals, so that a batch reads only the hours of its
-own events and of the last hundred before them. A late event is put in its
+in (event time, id) order. State holds a short history in one entry. From
+``TOGETHER`` events on, it has one entry per hour, so that a batch reads only
+the hours of its own events and of the last hundred before them. Hourly totals
+are in a small table beside it. A late event is put in its
 place, and the events whose score it can change are scored again: the next
 hundred, and the rest of its day. The output is a changelog in which the last
 row per transaction is its final score.
@@ -16,11 +17,10 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -42,7 +42,11 @@ OUTPUT = {
     "user_transaction_count_today": "bigint", "user_total_spent_today": "decimal(15,2)",
     "product_id": "string", "product_name": "string", "product_category": "string",
 }
+_SCORED = Row(*OUTPUT)
 _HOUR_US = 3_600_000_000
+#: The most events of a user that are kept in one entry, under a key that is no hour.
+TOGETHER = 500
+_ALL_HOURS = -(1 << 63)
 
 
 def _amount(a: int, hist: list[int], first: bool) -> int:
@@ -110,6 +114,33 @@ class RiskHistory(StatefulProcessor):
     def close(self) -> None:
         pass
 
+    def _open(self) -> None:
+        """Read the hourly totals, and the events if they are in one entry."""
+        stored = self.totals.get() if self.totals.exists() else ([], [], [])
+        self.known = {hour: (n, cents) for hour, n, cents in zip(*stored)}
+        self.read = {}
+        self.together = not self.known
+        if self.known and sum(stored[1]) <= TOGETHER and self.hours.containsKey((_ALL_HOURS,)):
+            self.together = True
+            for event in zip(*self.hours.getValue((_ALL_HOURS,))):
+                self.read.setdefault(event[0] // _HOUR_US, []).append(event)
+
+    def _save(self, changed: Iterable[int], new: bool) -> list[int]:
+        """Store the changed hours and all totals; returns the user's hours in order."""
+        hours = sorted(self.known)
+        entries = {hour: self.read[hour] for hour in changed if hour in self.known}
+        gone = [hour for hour in changed if hour not in self.known]
+        if self.together:
+            entries, gone = {hour: self.read[hour] for hour in hours}, [] if new else [_ALL_HOURS]
+            if 0 < sum(map(len, entries.values())) <= TOGETHER:
+                entries, gone = {_ALL_HOURS: [event for hour in hours for event in self.read[hour]]}, []
+        for key, events in entries.items():
+            self.hours.updateValue((key,), tuple(map(list, zip(*events))))
+        for key in gone:
+            self.hours.removeKey((key,))
+        self.totals.update((hours, *map(list, zip(*[self.known[h] for h in hours]))) if hours else ([], [], []))
+        return hours
+
     def _load(self, hour: int) -> list[tuple]:
         """The events of an hour in order, each as the values of ``EVENT``."""
         if hour not in self.read:
@@ -130,10 +161,9 @@ class RiskHistory(StatefulProcessor):
             return None
         self.read[hour] = kept = sorted(events.values(), key=lambda e: e[:2])
         if kept:
-            self.hours.updateValue((hour,), tuple(map(list, zip(*kept))))
             self.known[hour] = (len(kept), sum(e[2] for e in kept))
-        elif self.known.pop(hour, None):
-            self.hours.removeKey((hour,))
+        else:
+            self.known.pop(hour, None)
         return min(changed)
 
     def _before(self, hours: list[int], at: int) -> list[tuple]:
@@ -144,22 +174,17 @@ class RiskHistory(StatefulProcessor):
             events = self._load(hours[at]) + events
         return events[-self.depth :]
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        self.read = {}
-        stored = self.totals.get() if self.totals.exists() else ([], [], [])
-        self.known = {hour: (n, cents) for hour, n, cents in zip(*stored)}
-        given = pd.concat(list(rows)).sort_values("batch", kind="stable")
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        self._open()
+        new = not self.known
         changes = {}
-        for hour, *event in given[["hour", *EVENT]].itertuples(index=False, name=None):
-            event = [None if _null(x) else x for x in event]
-            whole = event[0] is not None
-            changes.setdefault(int(hour), {})[event[1]] = (
-                (int(event[0]), event[1], int(event[2]), *event[3:6], int(event[6]), *event[7:]) if whole else None)
+        for row in sorted(rows, key=lambda row: row["batch"]):
+            event = tuple(None if _null(x := row[name]) else x for name in EVENT)
+            changes.setdefault(row["hour"], {})[event[1]] = event if event[0] is not None else None
         first = {hour: place for hour in changes if (place := self._apply(hour, changes[hour])) is not None}
         if not first:
             return
-        hours = sorted(self.known)
-        self.totals.update((hours, *map(list, zip(*[self.known[h] for h in hours]))) if hours else ([], [], []))
+        hours = self._save(first, new)
         out = []
         day, since = None, self.depth  # of the last change: its day, and the events after it
         for hour in sorted({*first, *hours[bisect_left(hours, min(first)) :]}):
@@ -170,8 +195,7 @@ class RiskHistory(StatefulProcessor):
                 out += self._score(key[0], hours, hour, events, 0 if touched else bisect_left(
                     [e[:2] for e in events], first[hour]))
             day, since = (hour // 24, 0) if hour in first else (day, since + count)
-        if out:
-            yield pd.DataFrame(out, columns=list(OUTPUT))
+        yield from out
 
     def _score(self, user: str, hours: list[int], hour: int, events: list[tuple], begin: int) -> list[tuple]:
         """Scores of the events of an hour from number ``begin`` on."""
@@ -192,8 +216,8 @@ class RiskHistory(StatefulProcessor):
                 pattern]
             total = sum(p * w for p, w in zip(points, self.weights))
             fired = [text for p, text in zip(points, REASONS) if p > self.cut]
-            out.append((
-                name, user, Decimal(cents).scaleb(-2), pd.Timestamp(t, unit="us"), total / 10000.0, _level(total),
+            out.append(_SCORED(
+                name, user, Decimal(cents).scaleb(-2), t, total / 10000.0, _level(total),
                 "; ".join(fired) or NO_REASON, *[p / 100.0 for p in points], count, Decimal(spent).scaleb(-2), *product))
             count, spent = count + 1, spent + cents
         return out
@@ -231,5 +255,6 @@ def placed_events(deliveries: DataFrame) -> DataFrame:
 
 def score_stream(events: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     """Changelog of risk scores, one row per (re)scored transaction, from a stream of placed events with their ``batch``."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in OUTPUT.items())
-    return events.groupBy("user_id").transformWithStateInPandas(RiskHistory(cfg), schema, "append", "none")
+    schema = ", ".join(f"{name} {'bigint' if kind == 'timestamp' else kind}" for name, kind in OUTPUT.items())
+    scores = events.groupBy("user_id").transformWithState(RiskHistory(cfg), schema, "append", "none")
+    return scores.withColumn("transaction_timestamp", F.timestamp_micros("transaction_timestamp"))
