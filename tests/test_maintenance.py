@@ -69,6 +69,14 @@ def test_large_partitions_keep_several_files(spark, folder):
     assert versioned.current_folders(spark, path) == folders
 
 
+def test_whole_partitions_are_merged_without_looking_up_files(spark, folder, monkeypatch):
+    path = _lake(spark, folder)
+    before = _rows(versioned.read_current(spark, path))
+    monkeypatch.delattr(maintenance, "_place")
+    assert all(r.files_after == 1 for r in maintenance.compact(spark, path).collect())
+    assert _rows(versioned.read_current(spark, path)) == before
+
+
 def test_retention_changes_the_stored_tables(spark, folder, monkeypatch):
     as_of = dt.datetime(2026, 3, 20, 12)
     cutoff = as_of - dt.timedelta(days=5)

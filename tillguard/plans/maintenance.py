@@ -45,13 +45,20 @@ def compact(spark: SparkSession, path: str, by: list[str] = HOURS, target_bytes:
     so_far = partition.orderBy("folder", "file").rowsBetween(Window.unboundedPreceding, -1)
     merged_once = F.col("run").startswith(_MERGED) & (F.min("run").over(partition) == F.max("run").over(partition))
     due = files.withColumn("settled", (F.count("*").over(partition) == 1) | merged_once).withColumn(
-        "bin", F.floor(F.coalesce(F.sum("length").over(so_far), F.lit(0)) / target_bytes)).where("not settled")
-    folders = [r.folder for r in due.select("folder").distinct().collect()]
+        "bin", F.floor(F.coalesce(F.sum("length").over(so_far), F.lit(0)) / target_bytes)).withColumn(
+        "bins", F.max("bin").over(partition) + 1).where("not settled")
+    found = due.groupBy("folder").agg(F.max("bins").alias("bins")).collect()
+    folders = [r.folder for r in found]
     if folders:
-        rows = versioned.read_folders(spark, path, folders)
-        columns = [c for c in rows.columns if c != "run"]
-        binned = rows.select(*columns, *_place("file", "folder")).join(due.select("folder", "file", "bin"), ["folder", "file"])
-        new = versioned.write_run(binned.repartition(*by, "bin").select(columns), path, by, kind=_MERGED)
+        columns = versioned.table_schema(spark, path).names
+        # Only the rows of partitions that become several files need to know the file they are from.
+        whole = versioned.read_folders(spark, path, [r.folder for r in found if r.bins == 1]).select(
+            *columns, F.lit(0).cast("long").alias("bin"))
+        parted = [r.folder for r in found if r.bins > 1]
+        if parted:
+            whole = whole.union(versioned.read_folders(spark, path, parted).select(*columns, *_place("file", "folder")).join(
+                due.select("folder", "file", "bin"), ["folder", "file"]).select(*columns, "bin"))
+        new = versioned.write_run(whole.repartition(*by, "bin").select(columns), path, by, kind=_MERGED)
         versioned.publish(spark, path, new, folders, versioned.table_schema(spark, path))
 
     none = F.lit(0).cast("long")
