@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, event, events_df
-from tillguard.operators import windows
+from tillguard.operators import risk, windows
+from tillguard.operators.cleaning import history_rows
 
 
 def test_a_period_is_scored_with_the_history_before_it(spark):
@@ -25,3 +26,21 @@ def test_a_period_is_scored_with_the_history_before_it(spark):
     assert flags(windows.flagged_between(events, start, end)) == want
     assert want["twice"] and want["t0901"] and not want["t0911"] and not all(want.values())
     assert flags(windows.flagged_between(events.limit(0), start, end)) == {}
+
+
+def test_a_busy_user_is_spread_over_tasks(spark):
+    # Made-up purchases of one user, of which the last hundred are in the period.
+    rows = history_rows(events_df(spark, [event(i, i, user="busy") for i in range(400)]))
+    start, end = (F.lit(T0 + dt.timedelta(seconds=s)) for s in (300, 390))
+    spans = spark.createDataFrame([("busy",)], "user_id string").select("user_id", start.alias("_from"), end.alias("_to"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = risk.rows_in_spans(rows, spans, 50).select("transaction_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.transaction_id for r in found) == [f"t{i:04d}" for i in range(250, 391)]
+    assert len({r.task for r in found if r.transaction_id >= "t0300"}) > 2

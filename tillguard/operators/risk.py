@@ -38,6 +38,9 @@ HIGH_RISK_METHODS = ("cryptocurrency", "wire_transfer")
 HIGH_RISK_CATEGORIES = ("gift_cards", "prepaid_cards")
 ROUND_AMOUNTS = (1, 10, 100, 1000)
 
+#: Into how many parts a user's rows are dealt where the latest of them are sought.
+USER_PARTS = 16
+
 
 def pattern_points(method: Column, category: Column, amount: Column) -> Column:
     """Pattern factor in hundredths: method, then category, then amount shape."""
@@ -212,6 +215,24 @@ def risk_alerts(events: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     return risk_scores(events, cfg).where(F.col("fraud_score") >= F.lit(cfg.alert_threshold))
 
 
+def rows_in_spans(rows: DataFrame, spans: DataFrame, depth: int) -> DataFrame:
+    """History rows of each user of ``spans`` from time ``_from`` to ``_to``, and the last ``depth`` before them.
+
+    The rows of a user are dealt to ``USER_PARTS`` parts and only the latest of each part meet, so that no task
+    holds all rows of a busy user.
+    """
+    ts = F.col("transaction_timestamp")
+    dealt = rows.withColumn("_part", F.pmod(F.hash("transaction_id"), F.lit(USER_PARTS))).join(
+        spans.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1)))), ["user_id", "_part"])
+
+    def latest(some: DataFrame, *group: str) -> DataFrame:
+        newest_first = Window.partitionBy(*group).orderBy(F.desc("transaction_timestamp"), F.desc("transaction_id"))
+        return some.withColumn("_back", F.row_number().over(newest_first)).where(F.col("_back") <= depth).drop("_back")
+
+    before = latest(latest(dealt.where(ts < F.col("_from")), "user_id", "_part"), "user_id")
+    return dealt.where(ts.between(F.col("_from"), F.col("_to"))).unionByName(before).select(rows.columns)
+
+
 def alerts_among(events: DataFrame, ids: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     """Those of the transactions ``ids`` (``transaction_id``) that are risk alerts.
 
@@ -222,15 +243,9 @@ def alerts_among(events: DataFrame, ids: DataFrame, cfg: RiskConfig = RiskConfig
     # The first delivery of a transaction is chosen among its own deliveries only.
     theirs = history_rows(events.join(ids, "transaction_id", "left_semi"))
     spans = theirs.groupBy("user_id").agg(F.min(ts).alias("_from"), F.max(ts).alias("_to"))
-    rows = history_rows(events).join(spans, "user_id").where(ts <= F.col("_to"))
-    newest_first = Window.partitionBy("user_id").orderBy(F.desc("transaction_timestamp"), F.desc("transaction_id"))
-    before = (
-        rows.where(ts < F.col("_from")).withColumn("_back", F.row_number().over(newest_first))
-        .where(F.col("_back") <= max(cfg.amount_history, cfg.device_history, 1)).drop("_back")
-    )
     spark = events.sparkSession
     path = run_dir(spark, "scored-rows")
-    rows.where(ts >= F.col("_from")).unionByName(before).drop("_from", "_to").write.parquet(path)
+    rows_in_spans(history_rows(events), spans, max(cfg.amount_history, cfg.device_history, 1)).write.parquet(path)
     scores = score_history(spark.read.parquet(path), cfg)
     return scores.where(F.col("fraud_score") >= F.lit(cfg.alert_threshold)).select("transaction_id").join(
         ids, "transaction_id", "left_semi")
