@@ -5,6 +5,7 @@ import glob
 from pyspark.sql import functions as F
 
 from tests.helpers import TOPIC_SCHEMA, event, message, wire_payload
+from tillguard.sources.topic import wire_events
 from tillguard.streaming import risk_state
 from tillguard.streaming.jobs import scorable
 from tillguard.streaming.sources import changelog_writer
@@ -25,6 +26,28 @@ def test_filters_do_not_parse_a_message_again(spark):
     assert plan.count("parse_json") + plan.count("parseJson") == 1
 
 
+def test_all_fields_are_read_in_one_pass(spark):
+    # Made-up messages: a good one, one with every field of another JSON type, one that is no object.
+    good = wire_payload(event(1))
+    wrong = {name: True if name == "amount" else 7 for name in good} | {"location": {"country": 1, "latitude": "2", "longitude": 3}}
+    rows = spark.createDataFrame([message(i, m) for i, m in enumerate([good, wrong, "[1]"])], TOPIC_SCHEMA)
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for setting in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", setting)
+            fields = wire_events(rows).orderBy("offset").select(*good)
+            first, second, third = (r.asDict(recursive=True) for r in fields.collect())
+            assert first == good
+            assert {k: v for k, v in second.items() if v is not None} == {
+                "location": dict.fromkeys(good["location"]) | {"longitude": 3.0}}
+            assert set(third.values()) == {None}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    # One look at the message for all fields, and one at the number in it.
+    plan = fields.select("user_id", "status", "amount")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("variant_get(") == 2
+
+
 class _Entries(dict):
     """State of one user in memory."""
 

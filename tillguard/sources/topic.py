@@ -64,57 +64,40 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
 
 
-def typed_string(obj: Column, path: str) -> Column:
-    return F.when(json_type(obj, path) == "STRING", F.try_variant_get(obj, path, "string"))
+def _raw_type(kind: T.DataType) -> str:
+    """What a field is first read as: text as BINARY, which only a JSON string can become, numbers as VARIANT."""
+    if isinstance(kind, T.StructType):
+        return f"struct<{','.join(f'{f.name}:{_raw_type(f.dataType)}' for f in kind.fields)}>"
+    return "variant" if isinstance(kind, T.DoubleType) else "binary"
 
 
-def typed_double(obj: Column, path: str) -> Column:
-    return F.when(_is_number(json_type(obj, path)), F.try_variant_get(obj, path, "double"))
+def _typed(raw: Column, kind: T.DataType) -> Column:
+    """A field read as ``_raw_type`` in its own type; null if the message has another JSON type there."""
+    if isinstance(kind, T.StructType):
+        return F.when(raw.isNotNull(), F.struct(*[_typed(raw[f.name], f.dataType).alias(f.name) for f in kind.fields]))
+    if isinstance(kind, T.DoubleType):
+        return F.when(_is_number(F.schema_of_variant(raw)), F.try_variant_get(raw, "$", "double"))
+    return raw.cast("string")
 
 
-def decode_wire(value: Column, parsed: bool = False) -> Column:
-    """Struct of the 18 wire fields; a missing, null or wrongly typed field is null.
+def _decoded(messages: DataFrame) -> DataFrame:
+    """Broker columns and ``w``, the struct of the 18 wire fields; a missing, null or wrongly typed field is null.
 
-    ``value`` is the raw message, or with ``parsed`` its VARIANT object.
+    All fields are read in one pass over the message. The explode keeps that pass in one place: a plain column
+    would be moved into each later filter, which then parses the message for every field it looks at.
     """
-    obj = value if parsed else message_object(value)
-    parts = []
-    for field in WIRE_SCHEMA.fields:
-        path = f"$.{field.name}"
-        if field.name == "location":
-            loc = []
-            for sub in LOCATION_TYPE.fields:
-                sub_path = f"{path}.{sub.name}"
-                getter = typed_double if isinstance(sub.dataType, T.DoubleType) else typed_string
-                loc.append(getter(obj, sub_path).alias(sub.name))
-            col = F.when(json_type(obj, path).startswith("OBJECT"), F.struct(*loc))
-        elif isinstance(field.dataType, T.DoubleType):
-            col = typed_double(obj, path)
-        else:
-            col = typed_string(obj, path)
-        parts.append(col.alias(field.name))
-    return F.struct(*parts)
-
-
-def _with_object(messages: DataFrame) -> DataFrame:
-    """Adds ``_obj``: the value parsed into a VARIANT object, once for all fields and filters that use it.
-
-    A plain column would be moved into each later filter, which then parses the message for every field it looks at.
-    """
-    parsed = F.array(F.try_parse_json(F.col("value").cast("string")))
-    objects = F.filter(parsed, lambda v: F.schema_of_variant(v).startswith("OBJECT"))
-    return messages.select("*", F.explode_outer(objects).alias("_obj"))
-
-
-def parse_transactions(messages: DataFrame) -> DataFrame:
-    """One typed row per broker record; malformed messages keep null fields."""
-    wire = _with_object(messages).select(
+    fields = F.try_variant_get(F.try_parse_json(F.col("value").cast("string")), "$", _raw_type(WIRE_SCHEMA))
+    return messages.select("*", F.explode_outer(F.array(fields)).alias("_raw")).select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("kafka_key"),
         F.col("timestamp").alias("kafka_timestamp"),
-        decode_wire(F.col("_obj"), parsed=True).alias("w"),
+        _typed(F.col("_raw"), WIRE_SCHEMA).alias("w"),
     )
-    return wire.select(
+
+
+def parse_transactions(messages: DataFrame) -> DataFrame:
+    """One typed row per broker record; malformed messages keep null fields."""
+    return _decoded(messages).select(
         "topic", "partition", "offset", "kafka_key", "kafka_timestamp",
         *[F.col(f"w.{n}").alias(n) for n in (
             "transaction_id", "user_id", "user_email", "product_id", "product_name",
@@ -130,14 +113,8 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
 
 def wire_events(messages: DataFrame, processing_time: Column | None = None) -> DataFrame:
     """Broker records in the lake's event layout: the 18 wire fields, key and times."""
-    decoded = _with_object(messages).select(
-        "topic", "partition", "offset",
-        F.col("key").cast("string").alias("kafka_key"),
-        F.col("timestamp").alias("kafka_timestamp"),
-        decode_wire(F.col("_obj"), parsed=True).alias("w"),
-    )
     stamp = processing_time if processing_time is not None else F.col("kafka_timestamp")
-    return decoded.select(
+    return _decoded(messages).select(
         "topic", "partition", "offset", "w.*", "kafka_key", "kafka_timestamp",
         stamp.alias("processing_timestamp"),
     )
