@@ -28,6 +28,20 @@ def test_a_period_is_scored_with_the_history_before_it(spark):
     assert flags(windows.flagged_between(events.limit(0), start, end)) == {}
 
 
+def test_only_what_a_score_reads_is_shuffled(spark):
+    # Made-up copies of one purchase that arrive at the same instant.
+    copies = [event(1, browser=b, status=s, session_id=x, user_email=x) for b, s, x in
+              [("edge", "failed", "z"), ("chrome", "pending", "a"), ("safari", "failed", "b"), ("edge", "failed", "c")]]
+    events = events_df(spark, copies)
+    kept = history_rows(events, risk.SCORED_COLUMNS)
+    assert kept.collect() == history_rows(events).select(kept.columns).collect()
+    assert kept.first().browser == "edge"
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    # The input relation in the last line has all columns.
+    window = plan[:plan.rindex("LogicalRDD")]
+    assert "longitude" in window and "session_id" not in window and "user_email" not in window
+
+
 def test_a_busy_user_is_spread_over_tasks(spark):
     # Made-up purchases of one user, of which the last hundred are in the period.
     rows = history_rows(events_df(spark, [event(i, i, user="busy") for i in range(400)]))

@@ -67,32 +67,39 @@ ARRIVAL_TIE_BREAK = (
 )
 
 
-def first_arrivals(clean: DataFrame, required: Iterable[str] = ()) -> DataFrame:
+def first_arrivals(clean: DataFrame, required: Iterable[str] = (), keep: Iterable[str] = ()) -> DataFrame:
     """One row per non-empty ``transaction_id``: its earliest delivery.
 
     Rows missing any ``required`` column are dropped first. The ranking is a
     ``row_number() == 1`` filter, which Spark plans as a group limit applied
     before and after the shuffle, so duplicates collapse map-side.
+
+    With ``keep`` (columns of ``ARRIVAL_TIE_BREAK``), only the id and these
+    columns are returned, and no column after the last of them is shuffled:
+    copies that are told apart only there are alike in all that is kept.
     """
+    keep = tuple(keep)
+    tie_break = ARRIVAL_TIE_BREAK[:1 + max(map(ARRIVAL_TIE_BREAK.index, keep))] if keep else ARRIVAL_TIE_BREAK
     cond = F.col("transaction_id") != ""
     for name in required:
         cond = cond & F.col(name).isNotNull()
     order = Window.partitionBy("transaction_id").orderBy(
         F.col("processing_timestamp").asc_nulls_last(),
         F.col("kafka_timestamp").asc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in ARRIVAL_TIE_BREAK],
+        *[F.col(c).asc_nulls_first() for c in tie_break],
     )
-    return (
+    first = (
         clean.where(cond)
         .withColumn("_arrival", F.row_number().over(order))
         .where(F.col("_arrival") == 1)
         .drop("_arrival")
     )
+    return first.select("transaction_id", *keep) if keep else first
 
 
-def history_rows(events: DataFrame) -> DataFrame:
-    """Rows a user's history is built from: clean, first arrival, with user and time."""
-    return first_arrivals(clean_events(events), ("user_id", "transaction_timestamp"))
+def history_rows(events: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Rows a user's history is built from: clean, first arrival, with user and time (see ``first_arrivals``)."""
+    return first_arrivals(clean_events(events), ("user_id", "transaction_timestamp"), keep)
 
 
 # DuckDB statements stating the same row sets over the raw tables. Amounts go

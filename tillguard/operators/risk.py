@@ -38,6 +38,10 @@ HIGH_RISK_METHODS = ("cryptocurrency", "wire_transfer")
 HIGH_RISK_CATEGORIES = ("gift_cards", "prepaid_cards")
 ROUND_AMOUNTS = (1, 10, 100, 1000)
 
+#: What a score reads of a transaction, besides its id.
+SCORED_COLUMNS = ("user_id", "transaction_timestamp", "amount", "product_category", "payment_method", "device_type",
+                  "browser", "latitude", "longitude")
+
 #: Into how many parts a user's rows are dealt where the latest of them are sought.
 USER_PARTS = 16
 
@@ -241,11 +245,12 @@ def alerts_among(events: DataFrame, ids: DataFrame, cfg: RiskConfig = RiskConfig
     """
     ts = F.col("transaction_timestamp")
     # The first delivery of a transaction is chosen among its own deliveries only.
-    theirs = history_rows(events.join(ids, "transaction_id", "left_semi"))
+    theirs = history_rows(events.join(ids, "transaction_id", "left_semi"), ("user_id", "transaction_timestamp"))
     spans = theirs.groupBy("user_id").agg(F.min(ts).alias("_from"), F.max(ts).alias("_to"))
     spark = events.sparkSession
     path = run_dir(spark, "scored-rows")
-    rows_in_spans(history_rows(events), spans, max(cfg.amount_history, cfg.device_history, 1)).write.parquet(path)
+    history = history_rows(events, SCORED_COLUMNS)
+    rows_in_spans(history, spans, max(cfg.amount_history, cfg.device_history, 1)).write.parquet(path)
     scores = score_history(spark.read.parquet(path), cfg)
     return scores.where(F.col("fraud_score") >= F.lit(cfg.alert_threshold)).select("transaction_id").join(
         ids, "transaction_id", "left_semi")

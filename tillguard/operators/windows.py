@@ -3,6 +3,8 @@ KPI series, event-anchored windows and historical summaries."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,14 @@ from tillguard.operators.risk import RISK_ALERTS_SQL, alerts_among, risk_alerts
 from tillguard.session import run_dir
 
 
-def window_rows(events: DataFrame) -> DataFrame:
-    """First arrivals with an event time."""
-    return first_arrivals(clean_events(events), ("transaction_timestamp",))
+#: What the window analytics read of a transaction, besides its id.
+WINDOW_COLUMNS = ("user_id", "transaction_timestamp", "amount", "product_id", "product_name", "product_category",
+                  "payment_method", "device_type", "country")
+
+
+def window_rows(events: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """First arrivals with an event time (see ``first_arrivals``)."""
+    return first_arrivals(clean_events(events), ("transaction_timestamp",), keep)
 
 
 def flag_fraud(rows: DataFrame, events: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
@@ -27,11 +34,11 @@ def flag_fraud(rows: DataFrame, events: DataFrame, cfg: RiskConfig = RiskConfig(
 
 
 def flagged_between(events: DataFrame, start: Column, end: Column, cfg: RiskConfig = RiskConfig()) -> DataFrame:
-    """Window rows of ``[start, end]`` with ``is_fraud``, without scoring the rest of the lake."""
+    """``WINDOW_COLUMNS`` of the window rows of ``[start, end]`` with ``is_fraud``, without scoring the rest of the lake."""
     spark = events.sparkSession
     seen = events.where(parse_event_time(F.col("timestamp")).between(start, end)).select("transaction_id").distinct()
     path = run_dir(spark, "period")
-    window_rows(events.join(seen, "transaction_id", "left_semi")).where(
+    window_rows(events.join(seen, "transaction_id", "left_semi"), WINDOW_COLUMNS).where(
         F.col("transaction_timestamp").between(start, end)).write.parquet(path)
     rows = spark.read.parquet(path)
     alerts = alerts_among(events, rows.select("transaction_id"), cfg).withColumn("_fraud", F.lit(True))
