@@ -52,7 +52,7 @@ def before(as_of, hours: int = 0, windows: int = 1, cfg: WindowConfig = WindowCo
 
 def start_of_latest(events: DataFrame, as_of, count: int, cfg: WindowConfig = WindowConfig()) -> Column:
     """When the ``count``-th latest non-empty window up to ``as_of`` begins, or the first if there are fewer."""
-    starts = window_rows(events).select(_minute(cfg).start.alias("start")).where(F.col("start") <= as_time(as_of))
+    starts = window_rows(events, ("transaction_timestamp",)).select(_minute(cfg).start.alias("start")).where(F.col("start") <= as_time(as_of))
     latest = starts.distinct().orderBy(F.desc("start")).limit(count)
     return as_time(latest.agg(F.unix_micros(F.min("start"))).first()[0] or 0)
 
