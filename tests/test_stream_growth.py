@@ -5,7 +5,7 @@ import glob
 from pyspark.sql import functions as F
 
 from tests.helpers import TOPIC_SCHEMA, event, message, wire_payload
-from tillguard.sources.topic import wire_events
+from tillguard.sources.topic import parse_transactions, wire_events
 from tillguard.streaming import risk_state
 from tillguard.streaming.jobs import scorable
 from tillguard.streaming.sources import changelog_writer
@@ -14,10 +14,23 @@ from tillguard.streaming.sources import changelog_writer
 def test_an_hour_of_a_log_is_one_file(spark, tmp_path):
     rows = spark.range(0, 400, 1, 8).select("id", F.timestamp_micros(F.col("id") % 5 * 3_600_000_000).alias("at"))
     path = str(tmp_path / "log")
-    changelog_writer(spark, path, hour_of="at")(rows, 0)
+    written = changelog_writer(spark, path, hour_of="at")(rows, 0)
     assert len(glob.glob(f"{path}/batch=0/hour=*/*.parquet")) == 5
     stored = spark.read.parquet(path)
     assert stored.select("id", "at").exceptAll(rows).isEmpty() and stored.count() == 400
+    assert written.select("id", "at", "hour").exceptAll(stored.select("id", "at", "hour")).isEmpty() and written.count() == 400
+
+
+def test_what_was_written_is_read_from_few_files(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 2).select("id", F.timestamp_micros(F.col("id") * 3_600_000_000).alias("at"))
+    written = changelog_writer(spark, str(tmp_path / "log"), hour_of="at")(rows, 0)
+    assert len(written.inputFiles()) <= 2 and written.count() == 400
+
+
+def test_a_history_holds_only_what_a_score_reads(spark):
+    rows = spark.createDataFrame([message(1, wire_payload(event(1)), key="t1")], TOPIC_SCHEMA)
+    first = risk_state.placed_deliveries(parse_transactions(rows)).schema["first"].dataType
+    assert set(first.names) == {"place", "ts", "cents", "latitude", "longitude", "device", "pattern"}
 
 
 def test_filters_do_not_parse_a_message_again(spark):
@@ -83,8 +96,7 @@ class _Handle:
 
 def _placed(i, seconds, cents):
     return {"user_id": "u1", "hour": seconds // 3600, "ts": seconds * 1_000_000, "transaction_id": f"t{i:04d}", "cents": cents,
-            "latitude": 1.0, "longitude": 2.0, "device": "a" if i % 3 else "b", "pattern": 10, "product_id": "p",
-            "product_name": "n", "product_category": "c", "batch": 0}
+            "latitude": 1.0, "longitude": 2.0, "device": "a" if i % 3 else "b", "pattern": 10, "batch": 0}
 
 
 def _scores(batches):
@@ -105,3 +117,13 @@ def test_a_short_history_is_one_state_entry(monkeypatch):
     monkeypatch.setattr(risk_state, "TOGETHER", 0)
     by_hour, sizes = _scores(batches)
     assert by_hour == scores and sizes[0] > 100
+
+
+def test_scores_do_not_depend_on_how_events_arrive():
+    # Invented payments with gaps of hours and days, some without a place, in one batch, one by one and backwards.
+    rows = [_placed(i, 700 * i + i // 40 * 90_000, 1000 + i * i % 9000) for i in range(260)]
+    for i, row in enumerate(rows):
+        row["latitude"] = None if i % 7 == 0 else float("nan") if i % 7 == 1 else float(i % 5)
+    at_once, _ = _scores([rows])
+    assert _scores([[row] for row in rows])[0] == at_once
+    assert _scores([[row] for row in rows[::-1]])[0] == at_once

stream_risk_alerts: keep and move only what a score reads

Symptom: Scoring streamed payments took 2,200 CPU seconds per GB of messages, almost half of them in Python.
Evidence: Each event carried product columns that no reader uses through two states, Python and the log; Python summed up to 100 earlier amounts per event and built texts and decimals; alerts were then found by opening the files of every hour twice.
Fix: Product columns are gone from the state and the score log, running sums replace the repeated ones, Spark makes levels and reasons from whole numbers as for stored events, and alerts are found in the few files written first. State kept by earlier versions cannot be continued; start with a new checkpoint folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 822 s, shuffle 0.70 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.52 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2812 -> 2154 s, shuffle 4.22 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.95 GB, longest task 88 -> 49 s, peak JVM execution memory of a task 218 -> 185 MB; with hot keys, at 1 GB of input CPU 930 -> 799 s, shuffle 0.70 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.52 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -171,7 +171,8 @@ def history_features(rows: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFra
     )
 
 
-def _score(points: list[Column], cfg: RiskConfig) -> tuple[Column, Column, Column]:
+def explained(points: list[Column], cfg: RiskConfig = RiskConfig()) -> list[Column]:
+    """Score, level, reason text and the factors themselves, from the points (hundredths) of each factor."""
     total = sum((p * F.lit(wt) for p, wt in zip(points, cfg.weights)), F.lit(0))
     score = total.cast("double") / F.lit(10000.0)
     level = (
@@ -183,7 +184,8 @@ def _score(points: list[Column], cfg: RiskConfig) -> tuple[Column, Column, Colum
         F.when(p > cut, F.lit(text)) for p, text in zip(points, REASONS)
     ]))
     reason = F.when(F.size(fired) > 0, F.array_join(fired, "; ")).otherwise(F.lit(NO_REASON))
-    return score, level, reason
+    factors = [(p.cast("double") / F.lit(100.0)).alias(name) for p, name in zip(points, FACTORS)]
+    return [score.alias("fraud_score"), level.alias("alert_level"), reason.alias("fraud_reason"), *factors]
 
 
 RISK_COLUMNS = [
@@ -205,12 +207,9 @@ def score_history(rows: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
         F.col("_amount_pts"), F.col("_velocity_pts"), F.col("_geo_pts"), F.col("_device_pts"),
         pattern_points(F.col("payment_method"), F.col("product_category"), F.col("amount")),
     ]
-    score, level, reason = _score(points, cfg)
-    factor_cols = [(p.cast("double") / F.lit(100.0)).alias(name) for p, name in zip(points, FACTORS)]
     return feats.select(
         "transaction_id", "user_id", "amount", "transaction_timestamp",
-        score.alias("fraud_score"), level.alias("alert_level"), reason.alias("fraud_reason"),
-        *factor_cols, "user_transaction_count_today", "user_total_spent_today",
+        *explained(points, cfg), "user_transaction_count_today", "user_total_spent_today",
     )
 
 

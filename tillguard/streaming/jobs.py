@@ -263,10 +263,8 @@ def start_risk_scores(messages: DataFrame, paths: StreamPaths, trigger_once: boo
     alert = F.struct(*RISK_ALERT_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log(batch, batch_id)
-        stored = spark.read.parquet(path)
-        new = stored.where(F.col("batch") == batch_id)
-        before = stored.where(F.col("batch") < batch_id).join(
+        new = log(batch, batch_id)
+        before = spark.read.parquet(path).where(F.col("batch") < batch_id).join(
             new.select("hour", "transaction_id"), ["hour", "transaction_id"], "left_semi").groupBy(
             "transaction_id").agg(F.max_by(alert, "batch").alias("before"))
         changed = new.select("transaction_id", alert.alias("now")).join(before, "transaction_id", "left").where(

@@ -9,6 +9,9 @@ place, and the events whose score it can change are scored again: the next
 hundred, and the rest of its day. The output is a changelog in which the last
 row per transaction is its final score.
 
+State holds only what a score reads, and the processor returns only whole numbers.
+Spark turns them into scores, levels and reasons, as it does for stored events.
+
 A transaction counts by its first delivery. If that is read after a later one,
 the event is replaced, or moves to the user and hour that the first one names.
 """
@@ -19,41 +22,43 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
+from itertools import accumulate
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tillguard.config import RiskConfig
 from tillguard.functions import to_cents
-from tillguard.operators.risk import NO_REASON, REASONS, device_key, pattern_points
+from tillguard.operators.risk import device_key, explained, pattern_points
 
-#: What the score needs to know of an event, and its product for those who read the scores.
+#: What the score needs to know of an event.
 EVENT = {
     "ts": "bigint", "transaction_id": "string", "cents": "bigint", "latitude": "double", "longitude": "double",
-    "device": "string", "pattern": "int", "product_id": "string", "product_name": "string", "product_category": "string",
+    "device": "string", "pattern": "int",
 }
 #: An event of a user in an hour; without ``ts``, the transaction is no longer there.
 PLACED_EVENT = "user_id string, hour bigint, " + ", ".join(f"{name} {kind}" for name, kind in EVENT.items())
+#: The points of each factor, in factor order.
+POINTS = ("amount_points", "velocity_points", "geographic_points", "device_points", "pattern_points")
+#: What the processor returns of an event; the last two tell of the user's earlier events of the day.
 OUTPUT = {
-    "transaction_id": "string", "user_id": "string", "amount": "decimal(10,2)", "transaction_timestamp": "timestamp",
-    "fraud_score": "double", "alert_level": "string", "fraud_reason": "string", "amount_risk": "double",
-    "velocity_risk": "double", "geographic_risk": "double", "device_risk": "double", "pattern_risk": "double",
-    "user_transaction_count_today": "bigint", "user_total_spent_today": "decimal(15,2)",
-    "product_id": "string", "product_name": "string", "product_category": "string",
+    "transaction_id": "string", "user_id": "string", "cents": "bigint", "ts": "bigint", **dict.fromkeys(POINTS, "int"),
+    "count_today": "bigint", "cents_today": "bigint",
 }
 _SCORED = Row(*OUTPUT)
+_event_values = itemgetter(*EVENT)
 _HOUR_US = 3_600_000_000
 #: The most events of a user that are kept in one entry, under a key that is no hour.
 TOGETHER = 500
 _ALL_HOURS = -(1 << 63)
 
 
-def _amount(a: int, hist: list[int], first: bool) -> int:
+def _amount(a: int, n: int, s: int, q: int, first: bool) -> int:
+    # ``n`` earlier amounts have the sum ``s`` and the sum of squares ``q``.
     if first:
         return 80 if a > 500_000 else 50 if a > 200_000 else 10
-    n, s = len(hist), sum(hist)
-    q = sum(x * x for x in hist)
     v, d = n * q - s * s, n * a - s
     if v == 0:
         return 90 if n * a > 2 * s else 60 if 2 * n * a > 3 * s else 20
@@ -88,22 +93,17 @@ def _device(dev, prev, recent: list, first: bool) -> int:
         return 20
     if dev == prev:
         return 10
-    return 40 if len(set(recent)) * 2 > len(recent) else 70
+    return 40 if len({e[5] for e in recent}) * 2 > len(recent) else 70
 
 
 def _null(x) -> bool:
     return x is None or (isinstance(x, float) and math.isnan(x))
 
 
-def _level(total: int) -> str:
-    return "CRITICAL" if total >= 8000 else "HIGH" if total >= 6000 else "MEDIUM" if total >= 4000 else "LOW"
-
-
 class RiskHistory(StatefulProcessor):
     """Scores the events of one user; see the module for what it keeps."""
 
     def __init__(self, cfg: RiskConfig = RiskConfig()):
-        self.weights, self.cut = tuple(cfg.weights), int(round(cfg.reason_cutoff * 100))
         self.amounts, self.devices = cfg.amount_history, cfg.device_history
         self.depth = max(self.amounts, self.devices, 1)
 
@@ -179,48 +179,50 @@ class RiskHistory(StatefulProcessor):
         new = not self.known
         changes = {}
         for row in sorted(rows, key=lambda row: row["batch"]):
-            event = tuple(None if _null(x := row[name]) else x for name in EVENT)
-            changes.setdefault(row["hour"], {})[event[1]] = event if event[0] is not None else None
+            ts, name, cents, lat, lon, device, pattern = _event_values(row)
+            event = (ts, name, cents, None if _null(lat) else lat, None if _null(lon) else lon, device, pattern)
+            changes.setdefault(row["hour"], {})[name] = event if ts is not None else None
         first = {hour: place for hour in changes if (place := self._apply(hour, changes[hour])) is not None}
         if not first:
             return
-        hours = self._save(first, new)
-        out = []
+        yield from self._scores(key[0], self._save(first, new), first)
+
+    def _scores(self, user: str, hours: list[int], first: dict[int, tuple]) -> Iterator[Row]:
+        """Scores of the changed events, from the ``first`` of each hour on, and of those that a change can reach."""
         day, since = None, self.depth  # of the last change: its day, and the events after it
+        # Events in a row up to the hour of number ``end``, and the running sums of their amounts.
+        line, sums, squares, end = [], [0], [0], None
         for hour in sorted({*first, *hours[bisect_left(hours, min(first)) :]}):
             touched = hour // 24 == day or since < self.depth
-            count = self.known.get(hour, (0, 0))[0]
-            if count and (touched or hour in first):
-                events = self._load(hour)
-                out += self._score(key[0], hours, hour, events, 0 if touched else bisect_left(
-                    [e[:2] for e in events], first[hour]))
-            day, since = (hour // 24, 0) if hour in first else (day, since + count)
-        yield from out
-
-    def _score(self, user: str, hours: list[int], hour: int, events: list[tuple], begin: int) -> list[tuple]:
-        """Scores of the events of an hour from number ``begin`` on."""
-        at = bisect_left(hours, hour)
-        before = self._before(hours, at)
-        today = [self.known[h] for h in hours[bisect_left(hours, hour // 24 * 24) : at]]
-        count, spent = sum(n for n, _ in today) + begin, sum(c for _, c in today) + sum(e[2] for e in events[:begin])
-        line, out = before + events, []
-        for j in range(len(before) + begin, len(line)):
-            t, name, cents, lat, lon, device, pattern, *product = line[j]
-            prev = line[j - 1] if j else None
-            gap = None if prev is None else t - prev[0]
-            points = [
-                _amount(cents, [e[2] for e in line[max(0, j - self.amounts) : j]], prev is None),
-                _velocity(cents, gap),
-                _geo(lat, lon, *(prev[3:5] if prev else (None, None)), gap, prev is None),
-                _device(device, prev and prev[5], [e[5] for e in line[max(0, j - self.devices) : j]], prev is None),
-                pattern]
-            total = sum(p * w for p, w in zip(points, self.weights))
-            fired = [text for p, text in zip(points, REASONS) if p > self.cut]
-            out.append(_SCORED(
-                name, user, Decimal(cents).scaleb(-2), t, total / 10000.0, _level(total),
-                "; ".join(fired) or NO_REASON, *[p / 100.0 for p in points], count, Decimal(spent).scaleb(-2), *product))
-            count, spent = count + 1, spent + cents
-        return out
+            size = self.known.get(hour, (0, 0))[0]
+            if size and (touched or hour in first):
+                at, events = bisect_left(hours, hour), self._load(hour)
+                added = events
+                if at != end:
+                    added = self._before(hours, at) + events
+                    line, sums, squares = [], [0], [0]
+                line += added
+                sums += accumulate((e[2] for e in added), initial=sums.pop())
+                squares += accumulate((e[2] * e[2] for e in added), initial=squares.pop())
+                end = at + 1
+                begin = 0 if touched else bisect_left([e[:2] for e in events], first[hour])
+                today = [self.known[h] for h in hours[bisect_left(hours, hour // 24 * 24) : at]]
+                count = sum(n for n, _ in today) + begin
+                spent = sum(cents for _, cents in today) + sum(e[2] for e in events[:begin])
+                for j in range(len(line) - size + begin, len(line)):
+                    t, name, cents, lat, lon, device, pattern = line[j]
+                    prev = line[j - 1] if j else None
+                    gap = None if prev is None else t - prev[0]
+                    i = max(0, j - self.amounts)
+                    yield _SCORED(
+                        name, user, cents, t,
+                        _amount(cents, j - i, sums[j] - sums[i], squares[j] - squares[i], prev is None),
+                        _velocity(cents, gap),
+                        _geo(lat, lon, *(prev[3:5] if prev else (None, None)), gap, prev is None),
+                        _device(device, prev and prev[5], line[max(0, j - self.devices) : j], prev is None),
+                        pattern, count, spent)
+                    count, spent = count + 1, spent + cents
+            day, since = (hour // 24, 0) if hour in first else (day, since + size)
 
 
 def placed_deliveries(parsed: DataFrame) -> DataFrame:
@@ -233,8 +235,7 @@ def placed_deliveries(parsed: DataFrame) -> DataFrame:
     values = {
         "ts": F.unix_micros("event_time"), "cents": (amount * 100).cast("bigint"), "latitude": F.col("latitude"),
         "longitude": F.col("longitude"), "device": device_key(F.col("device_type"), F.col("browser")),
-        "pattern": pattern_points(F.col("payment_method"), F.col("product_category"), amount),
-        **{name: F.col(name) for name in ("product_id", "product_name", "product_category")}}
+        "pattern": pattern_points(F.col("payment_method"), F.col("product_category"), amount)}
     place = F.struct("user_id", F.floor(F.unix_micros("event_time") / F.lit(_HOUR_US)).cast("bigint").alias("hour"))
     return parsed.where(
         (F.col("transaction_id") != "") & F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & (amount > 0)
@@ -255,6 +256,14 @@ def placed_events(deliveries: DataFrame) -> DataFrame:
 
 def score_stream(events: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     """Changelog of risk scores, one row per (re)scored transaction, from a stream of placed events with their ``batch``."""
-    schema = ", ".join(f"{name} {'bigint' if kind == 'timestamp' else kind}" for name, kind in OUTPUT.items())
-    scores = events.groupBy("user_id").transformWithState(RiskHistory(cfg), schema, "append", "none")
-    return scores.withColumn("transaction_timestamp", F.timestamp_micros("transaction_timestamp"))
+    schema = ", ".join(f"{name} {kind}" for name, kind in OUTPUT.items())
+    points = events.groupBy("user_id").transformWithState(RiskHistory(cfg), schema, "append", "none")
+
+    def money(cents: str, kind: str) -> Column:
+        return (F.col(cents) * F.lit(Decimal("0.01"))).cast(kind)
+
+    return points.select(
+        "transaction_id", "user_id", money("cents", "decimal(10,2)").alias("amount"),
+        F.timestamp_micros("ts").alias("transaction_timestamp"), *explained([F.col(name) for name in POINTS], cfg),
+        F.col("count_today").alias("user_transaction_count_today"),
+        money("cents_today", "decimal(15,2)").alias("user_total_spent_today"))

@@ -37,20 +37,22 @@ def changelog_writer(spark: SparkSession, path: str, hour_of: str | None = None)
     ``batch=<id>``; a replayed batch overwrites its own folder, so the log is
     exactly-once across restarts. With ``hour_of``, rows are further
     partitioned by the hour of that timestamp column (``hour=``), so readers
-    interested in some hours prune the rest.
+    interested in some hours prune the rest. It then returns the stored
+    rows of the batch, from few files and not from those of every hour.
 
     The rows of an hour are brought together first, else every task would
     write a file for every hour. ``spark`` does that, since the session of a
     stateful micro-batch cannot split an hour that is too big for one task."""
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> DataFrame | None:
         folder = f"{path}/batch={batch_id}"
         if hour_of is None:
             batch.write.mode("overwrite").parquet(folder)
-            return
+            return None
         arrived = f"{path}_arrived/batch={batch_id}"
         batch.write.mode("overwrite").parquet(arrived)
         rows = spark.read.parquet(arrived).withColumn("hour", F.date_trunc("hour", hour_of))
         clustered(rows, ["hour"]).write.mode("overwrite").partitionBy("hour").parquet(folder)
+        return rows
     return write
 
 
