@@ -14,7 +14,7 @@ from tillguard.llm.main_text import main_text
 from tillguard.llm.personal_data import KINDS, find_personal_data, masked
 from tillguard.llm.similarity_join import similar_texts
 from tillguard.llm.substring_dedup import remove_repeats
-from tillguard.llm.vector_search import nearest_vectors
+from tillguard.llm.vector_search import nearest_vectors, search_lists
 
 DOCS = "doc_id long, text string, passages string, row int"
 
@@ -257,3 +257,31 @@ def test_main_text_without_its_surroundings():
     assert main_text(f"<div><a href=1>One</a> <a href=2>Two</a></div><p>{story}</p><p>So.</p><p>{story}</p>") == (
         f"{story.strip()} So. {story.strip()}")
     assert main_text(None) == main_text("") == main_text("<nav>x") == ""
+
+
+class _Lists:
+    """Sorted lists that count the entries looked at."""
+
+    def __init__(self, order):
+        self.order, self.looked_at = order, 0
+
+    def __getitem__(self, at):
+        part = self.order[at]
+        self.looked_at += part.size
+        return part
+
+
+def test_a_search_leaves_lists_that_tell_little():
+    # Made-up vectors: of 64 like components, whose lists rule nothing out, and of few large ones, whose lists do.
+    draw = np.random.default_rng(5)
+    alike = draw.integers(-40, 41, (4000, 64)).astype(np.float32)
+    alike[::9] = alike[0]
+    ids = np.arange(4000) * 3
+    for values in (alike, np.floor(alike * 0.3 ** np.arange(64)).astype(np.float32)):
+        order = np.argsort(values, axis=0, kind="stable").T
+        for row in (0, 1, 2):
+            lists = _Lists(order)
+            found = search_lists(values, lists, ids, values[row], ids[row], 20)
+            scores = values @ values[row]
+            best = [i for i in np.lexsort((ids, -scores)) if i != row][:20]
+            assert found.tolist() == best and lists.looked_at < 2 * len(values)

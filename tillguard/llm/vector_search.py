op5_vector_search: leave the sorted lists when they rule nothing out

Symptom: Exact search took 1,845 CPU seconds per GB of vectors, 1,585 of them in Python.
Evidence: Where no component stands out, the bound stays above the results. The walk then went on through 16 to 64 % of all 64 lists, long after it had met every vector.
Fix: The search still walks the lists and stops by their bound. Once the next step would look at more components than there are vectors left, it scores the rest in one multiplication.
Effect: at 0.6 GB of input CPU 195 -> 163 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7972 -> 3837 s, shuffle 6.06 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 100 -> 54 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 185 -> 147 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,7 +3,8 @@
 The components of each dimension form a sorted list. A query walks all lists
 together, from their best ends, and scores what it meets; the components
 where it stands bound every vector not met yet, so it can stop as soon as that
-bound is below the worst result it holds.
+bound is below the worst result it holds. A step never looks at more components
+than there are vectors left: from there on, the rest is scored without the lists.
 """
 
 from __future__ import annotations
@@ -32,15 +33,18 @@ def search_lists(values: np.ndarray, order: np.ndarray, ids: np.ndarray, query:
     done, depth = 0, max(4, 4 * k // max(len(used), 1))
     while True:
         depth = min(depth, count)
-        met = np.zeros(count, dtype=bool)
-        met[order[used[rising], done:depth]] = True
-        met[order[used[~rising], count - depth : count - done]] = True
         if depth == count:
-            met[:] = True
-        new = np.flatnonzero(met & ~seen)
+            new = np.flatnonzero(~seen)
+        else:
+            met = np.zeros(count, dtype=bool)
+            met[order[used[rising], done:depth]] = True
+            met[order[used[~rising], count - depth : count - done]] = True
+            new = np.flatnonzero(met & ~seen)
         seen[new] = True
         new = new[ids[new] != own]
-        rows, scores = np.concatenate([rows, new]), np.concatenate([scores, values[new] @ query])
+        # The rest is mostly large, and multiplying all vectors in order is faster than picking many of them.
+        products = (values @ query)[new] if depth == count else values[new] @ query
+        rows, scores = np.concatenate([rows, new]), np.concatenate([scores, products])
         if len(rows) > k:
             worst = np.partition(scores, len(scores) - k)[len(scores) - k]
             held = scores >= worst
@@ -52,6 +56,8 @@ def search_lists(values: np.ndarray, order: np.ndarray, ids: np.ndarray, query:
         if len(rows) >= k and query[used] @ values[ends, used] < scores.min():
             break
         done, depth = depth, depth * 2
+        if (depth - done) * len(used) >= count - np.count_nonzero(seen):
+            depth = count
     return rows[np.lexsort((ids[rows], -scores))[:k]]
 
 
