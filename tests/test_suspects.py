@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
 
 from tests.helpers import event, events_df
-from tillguard.operators import monitoring, suspects
+from tillguard.operators import monitoring, risk, rules, suspects
 
 
 def test_suspicious_users_rank_higher(spark):
@@ -43,3 +43,26 @@ def test_alerts_are_audited_by_counts(spark):
     assert {tuple(r) for r in audit.collect()} == {
         ("both", True, True, 500, "matched"), ("rule", True, False, 0, "missing"), ("risk", False, True, 1, "matched"),
         ("", True, False, 0, "missing"), ("plain", False, False, 1, "unexplained"), ("gone", False, False, 2, "unknown transaction")}
+
+
+def test_an_audit_shuffles_the_history_once_and_only_what_it_reads(spark, tmp_path):
+    # Made-up payments: copies that arrive together with other amounts or sessions, and rows without user, time or id.
+    rows = [event(1, user="a", amount=3000), event(1, user="a"), event(2, user="b", amount=3000),
+            event(2, user="b", amount=3000, session_id=None), event(3, user=None, amount=5000),
+            event(4, user="c", amount=2500, ts_text="?"), event(5, user="d", amount=9000), event(6, user="e", tid="", amount=9000),
+            {**event(7, amount=9000), "transaction_id": None}]
+    events_df(spark, rows).write.parquet(str(tmp_path / "events"))
+    events = spark.read.parquet(str(tmp_path / "events"))
+    stored = spark.createDataFrame([("t0001",), ("t0005",)], "transaction_id string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        audit = monitoring.alert_audit(rules.combined_alerts(events), risk.risk_alerts(events), stored, events)
+        assert {tuple(r) for r in audit.collect()} == {
+            ("t0001", False, False, 1, "unexplained"), ("t0002", True, False, 0, "missing"), ("t0003", True, False, 0, "missing"),
+            ("t0004", True, False, 0, "missing"), ("t0005", True, False, 1, "matched")}
+        plan = audit._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "session_id" not in plan and "user_email" not in plan
+    assert plan.count("ReusedExchange") >= 2

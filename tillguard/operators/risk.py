@@ -74,18 +74,14 @@ def history_features(rows: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFra
     ``rows`` are history rows (clean, first arrival, user and time present).
     """
     depth = max(cfg.amount_history, cfg.device_history, 1)
-    seq = user_sequence(rows, cfg.bucket_seconds)
-    cents = (F.col("amount") * 100).cast("decimal(12,0)")
-    expanded, w = chunked_history(
-        seq.withColumn("_cents", cents)
-        .withColumn("_dev", device_key(F.col("device_type"), F.col("browser")))
-        .withColumn("_micros", F.unix_micros("transaction_timestamp")),
-        depth,
-        cfg.chunk_rows,
-    )
+    # Rows are shuffled twice below, so they first shrink to what the factors read.
+    keyed = rows.withColumn("_dev", device_key(F.col("device_type"), F.col("browser")))
+    expanded, w = chunked_history(user_sequence(keyed, cfg.bucket_seconds), depth, cfg.chunk_rows)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     run = (
-        expanded.withColumn("_run_s", F.sum("_cents").over(upto))
+        expanded.withColumn("_cents", (F.col("amount") * 100).cast("decimal(12,0)"))
+        .withColumn("_micros", F.unix_micros("transaction_timestamp"))
+        .withColumn("_run_s", F.sum("_cents").over(upto))
         .withColumn("_run_q", F.sum(F.col("_cents") * F.col("_cents")).over(upto))
     )
     h = cfg.amount_history
@@ -197,16 +193,14 @@ RISK_COLUMNS = [
 
 def risk_scores(events: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     """Score, level, reason and context of every history row of the lake events."""
-    return score_history(history_rows(events), cfg)
+    return score_history(history_rows(events, SCORED_COLUMNS), cfg)
 
 
 def score_history(rows: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     """Score rows that already are one per transaction with user and time."""
-    feats = history_features(rows, cfg)
-    points = [
-        F.col("_amount_pts"), F.col("_velocity_pts"), F.col("_geo_pts"), F.col("_device_pts"),
-        pattern_points(F.col("payment_method"), F.col("product_category"), F.col("amount")),
-    ]
+    pattern = pattern_points(F.col("payment_method"), F.col("product_category"), F.col("amount"))
+    feats = history_features(rows.withColumn("_pattern_pts", pattern), cfg)
+    points = [F.col(f"_{name}_pts") for name in ("amount", "velocity", "geo", "device", "pattern")]
     return feats.select(
         "transaction_id", "user_id", "amount", "transaction_timestamp",
         *explained(points, cfg), "user_transaction_count_today", "user_total_spent_today",

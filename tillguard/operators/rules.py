@@ -17,11 +17,14 @@ from tillguard.operators.cleaning import (
     history_rows,
 )
 from tillguard.operators.history import chunked_history, global_sequence, user_sequence
+from tillguard.operators.risk import SCORED_COLUMNS
 
 ALERT_COLUMNS = [
     "transaction_id", "user_id", "amount", "fraud_reason", "fraud_score",
     "alert_level", "alert_timestamp",
 ]
+#: What an alert reads of a transaction, besides its id.
+ALERTED_COLUMNS = ("user_id", "transaction_timestamp", "amount")
 HIGH_AMOUNT_REASON = "High amount transaction"
 BURST_REASON = "Rapid transactions"
 
@@ -88,10 +91,13 @@ def burst_alerts(bursts: DataFrame) -> DataFrame:
 
 
 def combined_alerts(events: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
-    """Bag union of high-amount alerts (first arrivals) and burst member alerts."""
-    clean = clean_events(events)
-    high = high_amount_alerts(first_arrivals(clean), cfg)
-    bursts = burst_alerts(rapid_bursts(history_rows(events), cfg.burst_window, cfg))
+    """Bag union of high-amount alerts (first arrivals) and burst member alerts.
+
+    Bursts read the history columns of the risk score, so that a job with both
+    detectors shuffles the history once.
+    """
+    high = high_amount_alerts(first_arrivals(clean_events(events), keep=ALERTED_COLUMNS), cfg)
+    bursts = burst_alerts(rapid_bursts(history_rows(events, SCORED_COLUMNS), cfg.burst_window, cfg))
     return high.unionByName(bursts)
 
 
